@@ -119,13 +119,15 @@ def trip_fingerprint(columns=TRIP_COLUMNS):
     return F.xxhash64(*[F.col(c) for c in columns], *[F.col(c).isNull() for c in columns])
 
 
-def approx_distinct_trips(conformed: DataFrame, relative_sd: float = 0.005) -> DataFrame:
-    """Exact rows and a HyperLogLog++ estimate of distinct trips, per colour.
+def approx_distinct_trips(conformed: DataFrame, lg_config_k: int = 18) -> DataFrame:
+    """Exact rows and an HLL sketch estimate of distinct trips, per colour.
 
-    No shuffle of trip rows: each task keeps a fixed-size sketch per colour.
-    A standard error of 0.5% keeps estimates well within 2%.
+    No trip row is shuffled: each task folds its rows into one fixed-size
+    sketch per colour (2^lg_config_k buckets, a few hundred kilobytes) and
+    only the sketches are merged.  With 2^18 buckets the relative standard
+    error is about 0.2%, so estimates stay well within 2%.
     """
     return (conformed.groupBy("taxi_type")
             .agg(F.count(F.lit(1)).alias("rows"),
-                 F.approx_count_distinct(trip_fingerprint(), relative_sd).cast("double")
+                 F.hll_sketch_estimate(F.hll_sketch_agg(trip_fingerprint(), lg_config_k)).cast("double")
                  .alias("distinct_trips_est")))
