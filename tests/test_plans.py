@@ -27,6 +27,8 @@ def test_no_python_evaluation_in_any_table_job(spark, sf0001):
 
 def wide_exchanges(plan: str) -> int:
     """Shuffles keyed on more than ten columns: those that move whole trip rows."""
+    if "== Final Plan ==" in plan:
+        plan = plan.split("== Final Plan ==", 1)[1].split("== Initial Plan ==", 1)[0]
     count = 0
     for line in plan.splitlines():
         if "Exchange hashpartitioning(" in line and "ReusedExchange" not in line:
