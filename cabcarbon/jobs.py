@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cabcarbon.functions.names import month_name, weekday_name
 from cabcarbon.operators import audit, cleaning, enrich, export_analysis, report, stats, totals
 from cabcarbon.operators.conform import conform_trips, union_all
-from cabcarbon.plans.storage import store_clean_trips, store_quarantine, store_table
+from cabcarbon.plans.storage import store_clean_trips, store_table
 from cabcarbon.session import fresh_folder
 from cabcarbon.sources.exports import read_enriched_exports, write_enriched_exports
 from cabcarbon.sources.tables import EMISSIONS_TABLE, EXPORTS_TABLE, TRIP_TABLES, read_table
@@ -81,7 +81,7 @@ def drop_reversed_duration(spark, tables_dir):
 
 def clean_trips(spark, tables_dir):
     """Clean, replacing the stored cleaned-trip table and its before/after counts."""
-    cleaned, _ = store_clean_trips(conformed_trips(spark, tables_dir), fresh_folder(spark, "clean_trips"))
+    cleaned, _, _ = store_clean_trips(conformed_trips(spark, tables_dir), fresh_folder(spark, "clean_trips"))
     return cleaned
 
 
@@ -99,7 +99,8 @@ def removed_rows_by_rule(spark, tables_dir):
 
 def quarantine_removed_trips(spark, tables_dir):
     """Removed rows with reasons, stored beside the cleaned trips."""
-    _, quarantine = store_quarantine(conformed_trips(spark, tables_dir), fresh_folder(spark, "quarantine"))
+    _, _, quarantine = store_clean_trips(conformed_trips(spark, tables_dir), fresh_folder(spark, "quarantine"),
+                                         with_quarantine=True)
     return quarantine
 
 

@@ -203,23 +203,11 @@ def quarantine_removed_trips(conformed: DataFrame, rules: CleaningRules = DEFAUL
     appears again if a row rule removes it.  With the cleaned trips these rows
     make up the conformed rows exactly.
     """
-    groups = trip_copies(conformed, rules)
-    duplicates = repeat_rows(
-        groups.filter(F.col("copies") > 1).select(*TRIP_COLUMNS, "copies"),
-        F.col("copies") - 1,
-    ).select(*TRIP_COLUMNS, F.lit("duplicate").alias("reason"))
-    failed = (groups.filter(F.col("removed_by").isNotNull())
-              .select(*TRIP_COLUMNS, F.col("removed_by").alias("reason")))
-    return duplicates.unionByName(failed)
+    return quarantine_from_copies(trip_copies(conformed, rules))
 
 
-def cleaning_summary(conformed: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Rows before and after cleaning per colour, from one aggregation.
-
-    ``duplicates_removed`` is rows minus distinct trips; ``rows_removed``
-    counts every cause together.
-    """
-    groups = trip_copies(conformed, rules)
+def summary_from_copies(groups: DataFrame) -> DataFrame:
+    """Cleaning counts per colour from ``trip_copies`` output."""
     per_colour = groups.groupBy("taxi_type").agg(
         F.sum("copies").alias("rows_before"),
         F.count(F.lit(1)).alias("distinct_rows"),
@@ -234,3 +222,28 @@ def cleaning_summary(conformed: DataFrame, rules: CleaningRules = DEFAULT_RULES)
         F.col("rows_after").cast("bigint").alias("rows_after"),
         (F.col("rows_before") - F.col("rows_after")).cast("bigint").alias("rows_removed"),
     )
+
+
+def cleaning_summary(conformed: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Rows before and after cleaning per colour, from one aggregation.
+
+    ``duplicates_removed`` is rows minus distinct trips; ``rows_removed``
+    counts every cause together.
+    """
+    return summary_from_copies(trip_copies(conformed, rules))
+
+
+def kept_from_copies(groups: DataFrame) -> DataFrame:
+    """The cleaned trips from ``trip_copies`` output."""
+    return groups.filter(F.col("removed_by").isNull()).select(*TRIP_COLUMNS)
+
+
+def quarantine_from_copies(groups: DataFrame) -> DataFrame:
+    """The removed rows with their reasons from ``trip_copies`` output."""
+    duplicates = repeat_rows(
+        groups.filter(F.col("copies") > 1).select(*TRIP_COLUMNS, "copies"),
+        F.col("copies") - 1,
+    ).select(*TRIP_COLUMNS, F.lit("duplicate").alias("reason"))
+    failed = (groups.filter(F.col("removed_by").isNotNull())
+              .select(*TRIP_COLUMNS, F.col("removed_by").alias("reason")))
+    return duplicates.unionByName(failed)

@@ -7,12 +7,11 @@ to ``yellow_taxi`` and green to ``green_taxi``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabcarbon.functions.time import day_of_week, hour_of_day, iso_week, minute_boundaries, month_of_year
 from cabcarbon.functions.trip import average_mph, trip_co2_kgs
-from cabcarbon.operators.frames import literal_frame
 from cabcarbon.schema import COLOURS, ENRICHED_COLUMNS
 
 # The lookup's vehicle type for each taxi colour.
@@ -22,37 +21,48 @@ VEHICLE_TYPES = {"yellow": "yellow_taxi", "green": "green_taxi"}
 MAX_BROADCAST_LOOKUP_ROWS = 10_000
 
 
-def factor_per_colour(factors: DataFrame, vehicle_types: dict[str, str] = VEHICLE_TYPES) -> DataFrame:
-    """``taxi_type, co2_grams_per_mile`` for each mapped colour found in the lookup.
+class RepeatedVehicleTypeError(ValueError):
+    """A vehicle type used for a colour occurs more than once in the lookup."""
 
-    The result is aggregated by colour, so it never has more rows than
-    ``vehicle_types`` has entries and is safe to broadcast.  A vehicle type
-    that occurs twice fails the job with an error naming it, rather than
-    repeating trips.
+
+def factor_per_colour(factors: DataFrame, vehicle_types: dict[str, str] = VEHICLE_TYPES) -> dict[str, int]:
+    """Each mapped colour's ``co2_grams_per_mile``, read from the lookup now.
+
+    Only rows of the mapped vehicle types are fetched, and at most twice as
+    many as there are types, which is enough to see a repeat: the fetch is
+    bounded however large the lookup grows.  A repeated vehicle type raises
+    ``RepeatedVehicleTypeError`` naming it, rather than repeating trips.  A
+    colour whose type is absent gets no entry.
     """
-    spark = factors.sparkSession
-    mapping = literal_frame(spark, vehicle_types.items(), "taxi_type string, vehicle_type string")
-    matched = factors.select("vehicle_type", "co2_grams_per_mile").join(mapping, "vehicle_type")
-    per_colour = matched.groupBy("taxi_type").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.first("vehicle_type").alias("_vehicle_type"),
-        F.first("co2_grams_per_mile").alias("_factor"),
-    )
-    checked = F.when(
-        F.col("_n") > 1,
-        F.raise_error(F.concat(F.lit("vehicle_type occurs more than once in the emission factors: "),
-                               F.col("_vehicle_type"))),
-    ).otherwise(F.col("_factor").cast("bigint"))
-    return per_colour.select("taxi_type", checked.cast("bigint").alias("co2_grams_per_mile"))
+    wanted = sorted(set(vehicle_types.values()))
+    rows = (factors.filter(F.col("vehicle_type").isin(wanted))
+            .select("vehicle_type", F.col("co2_grams_per_mile").cast("bigint"))
+            .limit(2 * len(wanted)).collect())
+    seen: dict[str, int] = {}
+    for vehicle_type, grams in rows:
+        if vehicle_type in seen:
+            raise RepeatedVehicleTypeError(
+                f"vehicle_type occurs more than once in the emission factors: {vehicle_type}")
+        seen[vehicle_type] = grams
+    return {colour: seen[v] for colour, v in vehicle_types.items() if v in seen}
+
+
+def factor_column(per_colour: dict[str, int]) -> Column:
+    """``co2_grams_per_mile`` for the row's ``taxi_type``; null for other colours."""
+    expr = F.lit(None).cast("bigint")
+    for colour, grams in per_colour.items():
+        expr = F.when(F.col("taxi_type") == colour, F.lit(grams).cast("bigint")).otherwise(expr)
+    return expr
 
 
 def attach_emission_factor(trips: DataFrame, factors: DataFrame,
                            vehicle_types: dict[str, str] = VEHICLE_TYPES) -> DataFrame:
     """Every trip once, with its colour's ``co2_grams_per_mile`` (null if absent).
 
-    A broadcast hash join against at most one row per colour: no trip shuffles.
+    The lookup holds one value per colour, so it is resolved once and applied
+    as a column expression: no join, and no trip moves.
     """
-    return trips.join(F.broadcast(factor_per_colour(factors, vehicle_types)), "taxi_type", "left")
+    return trips.withColumn("co2_grams_per_mile", factor_column(factor_per_colour(factors, vehicle_types)))
 
 
 def bounded_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_LOOKUP_ROWS) -> DataFrame:

@@ -6,14 +6,16 @@ in shared storage, so a lost executor costs a re-read, not a recomputation.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from cabcarbon.operators.cleaning import (
     DEFAULT_RULES,
     CleaningRules,
-    clean_trips,
-    cleaning_summary,
-    quarantine_removed_trips,
+    kept_from_copies,
+    quarantine_from_copies,
+    summary_from_copies,
+    trip_copies,
 )
 from cabcarbon.schema import TRIP_COLUMNS
 
@@ -33,25 +35,25 @@ def read_stored(spark: SparkSession, path: str, columns=None) -> DataFrame:
     return stored.select(*columns) if columns else stored
 
 
-def store_clean_trips(conformed: DataFrame, root: str,
-                      rules: CleaningRules = DEFAULT_RULES) -> tuple[DataFrame, DataFrame]:
-    """Replace the stored cleaned-trip table and the cleaning counts under ``root``.
+def store_clean_trips(conformed: DataFrame, root: str, rules: CleaningRules = DEFAULT_RULES,
+                      with_quarantine: bool = False) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+    """Replace the stored cleaned trips and cleaning counts under ``root``, and
+    with ``with_quarantine`` the removed rows beside them.
 
-    Returns (cleaned trips, counts per colour), both read back from storage.
-    The table is partitioned by colour so per-colour reads skip the rest.
+    All outputs come from one aggregation of the conformed rows (each distinct
+    trip with its copy count and first failing rule), kept while they are
+    written, so the trips shuffle once.  The trip tables are partitioned by
+    colour.  Returns (cleaned trips, counts, quarantine or None) read back
+    from storage.
     """
-    cleaned = store_table(clean_trips(conformed, rules), f"{root}/clean_trips", ("taxi_type",))
-    summary = store_table(cleaning_summary(conformed, rules), f"{root}/cleaning_summary")
-    return cleaned.select(*TRIP_COLUMNS), summary
-
-
-def store_quarantine(conformed: DataFrame, root: str,
-                     rules: CleaningRules = DEFAULT_RULES) -> tuple[DataFrame, DataFrame]:
-    """Store the cleaned trips and, beside them, every removed row with its reason.
-
-    Returns (cleaned trips, quarantined rows), read back from storage.
-    """
-    cleaned, _ = store_clean_trips(conformed, root, rules)
-    quarantine = store_table(quarantine_removed_trips(conformed, rules), f"{root}/quarantine",
-                             ("taxi_type",))
-    return cleaned, quarantine.select(*TRIP_COLUMNS, "reason")
+    groups = trip_copies(conformed, rules).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        cleaned = store_table(kept_from_copies(groups), f"{root}/clean_trips", ("taxi_type",))
+        summary = store_table(summary_from_copies(groups), f"{root}/cleaning_summary")
+        quarantine = None
+        if with_quarantine:
+            quarantine = store_table(quarantine_from_copies(groups), f"{root}/quarantine",
+                                     ("taxi_type",)).select(*TRIP_COLUMNS, "reason")
+    finally:
+        groups.unpersist()
+    return cleaned.select(*TRIP_COLUMNS), summary, quarantine

@@ -1,4 +1,4 @@
-"""Physical plans: broadcast lookups, pushed-down filters, no Python in the hot path."""
+"""Physical plans: lookups without trip shuffles, pushed-down filters, no Python in the hot path."""
 
 from cabcarbon import jobs
 
@@ -7,10 +7,14 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_factor_join_is_a_broadcast_hash_join(spark, sf0001):
+def test_factor_lookup_moves_no_trip(spark, sf0001):
     text = plan_text(jobs.attach_emission_factor(spark, sf0001))
-    assert "BroadcastHashJoin" in text
-    assert "SortMergeJoin" not in text
+    assert "Join" not in text
+
+
+def test_literal_lookup_join_is_broadcast(spark, sf0001):
+    text = plan_text(jobs.attach_factor_by_literal(spark, sf0001))
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
 
 
 def test_rules_reach_the_parquet_scan(spark, sf0001):
@@ -42,4 +46,3 @@ def test_report_shuffles_trip_rows_once(spark, sf0001):
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert wide_exchanges(plan) == 1
-    assert "BroadcastHashJoin" in plan
