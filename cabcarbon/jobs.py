@@ -252,6 +252,10 @@ def co2_totals_by_year_month(spark, tables_dir):
     return totals.co2_totals_by_year_month(enriched_trips(spark, tables_dir))
 
 
+def pickup_zone_co2(spark, tables_dir):
+    return totals.pickup_zone_co2(enriched_trips(spark, tables_dir))
+
+
 def emissions_report(spark, tables_dir):
     return report.emissions_report(enriched_trips(spark, tables_dir))
 

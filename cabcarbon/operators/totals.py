@@ -68,3 +68,16 @@ def co2_totals_by_year_month(trips: DataFrame) -> DataFrame:
     return (trips.groupBy("taxi_type", calendar_year(p).alias("year"), pickup_month(p).alias("month"))
             .agg(F.count(F.lit(1)).alias("trips"),
                  F.coalesce(F.sum("trip_co2_kgs"), F.lit(0.0)).alias("total_kg")))
+
+
+def pickup_zone_co2(trips: DataFrame) -> DataFrame:
+    """Trips, total and mean kg of CO2 per colour and pickup zone.
+
+    Ranks the zones whose pickups emit most.  A busy zone (an airport can
+    hold a large share of all trips) is combined on the map side, so it sends
+    one partial row per task, not its trips.
+    """
+    co2 = F.col("trip_co2_kgs")
+    return (trips.filter(co2.isNotNull())
+            .groupBy("taxi_type", "PULocationID")
+            .agg(F.count(F.lit(1)).alias("trips"), F.sum(co2).alias("total_kg"), F.avg(co2).alias("avg_co2_kgs")))

@@ -25,3 +25,7 @@ CO2_TOTALS_BY_YEAR_MONTH_SQL = f"""WITH {ENRICHED_CHAIN}
 SELECT taxi_type, year(pickup_datetime) AS year, month(pickup_datetime) AS month, count(*) AS trips,
        coalesce(sum(trip_co2_kgs), 0.0)::DOUBLE AS total_kg
 FROM enriched GROUP BY ALL"""
+
+PICKUP_ZONE_CO2_SQL = f"""WITH {ENRICHED_CHAIN}
+SELECT taxi_type, PULocationID, count(*) AS trips, sum(trip_co2_kgs) AS total_kg, avg(trip_co2_kgs) AS avg_co2_kgs
+FROM enriched WHERE trip_co2_kgs IS NOT NULL GROUP BY taxi_type, PULocationID"""

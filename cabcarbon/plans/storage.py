@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cabcarbon.operators.cleaning import (
     DEFAULT_RULES,
@@ -29,6 +30,25 @@ def store_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     return read_stored(df.sparkSession, path, df.columns)
 
 
+def append_conformed(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Append ``df`` to the stored table at ``path``, cast to the table's types.
+
+    Columns are matched to the table's by name, ignoring case; a table column
+    ``df`` lacks is null and extra columns are dropped, so a reordered or
+    drifting batch lands in the right columns.  Returns the table.
+    """
+    spark = df.sparkSession
+    table = spark.read.parquet(path)
+    by_lower = {c.lower(): c for c in df.columns}
+    columns = [df[by_lower[f.name.lower()]].try_cast(f.dataType).alias(f.name) if f.name.lower() in by_lower
+               else F.lit(None).cast(f.dataType).alias(f.name) for f in table.schema.fields]
+    writer = df.select(*columns).write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return spark.read.parquet(path)
+
+
 def read_stored(spark: SparkSession, path: str, columns=None) -> DataFrame:
     """A stored table, columns in ``columns`` order when given."""
     stored = spark.read.parquet(path)

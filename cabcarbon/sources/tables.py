@@ -17,3 +17,10 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The table ``name`` stored as Parquet under ``tables_dir``."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def register_views(spark: SparkSession, tables_dir: str, names=(*TRIP_TABLES.values(), EMISSIONS_TABLE)) -> None:
+    """Register each stored table as a temporary view under its own name, so
+    SQL and ``spark.table`` can read it."""
+    for name in names:
+        read_table(spark, tables_dir, name).createOrReplaceTempView(name)

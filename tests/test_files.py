@@ -213,3 +213,18 @@ def test_colour_without_trips_has_no_extremes_and_zero_totals(spark):
     assert yellow_may[0].total_kg == pytest.approx(0.76)
     comparison = totals.monthly_comparison(totals.monthly_co2_totals(enriched)).collect()
     assert len(comparison) == 12 and sum(r.green_total_kg for r in comparison) == 0.0
+
+
+def test_append_conformed_aligns_by_name(spark, scratch):
+    from cabcarbon.plans.storage import append_conformed
+    path = f"{scratch}/table"
+    spark.createDataFrame([(1, 2.0, "a")], "VendorID bigint, trip_distance double, flag string").write.parquet(path)
+    batch = spark.createDataFrame([("b", 3.5, 2.0, "extra")], "FLAG string, Trip_Distance double, vendorid double, x string")
+    rows = sorted(append_conformed(batch, path).collect())
+    assert [tuple(r) for r in rows] == [(1, 2.0, "a"), (2, 3.5, "b")]
+
+
+def test_register_views(spark, sf0001):
+    from cabcarbon.sources.tables import register_views
+    register_views(spark, sf0001)
+    assert spark.sql("SELECT count(*) FROM vehicle_emissions").first()[0] == 8
