@@ -6,7 +6,6 @@ in shared storage, so a lost executor costs a re-read, not a recomputation.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +18,7 @@ from cabcarbon.operators.cleaning import (
     trip_copies,
 )
 from cabcarbon.schema import TRIP_COLUMNS
+from cabcarbon.session import ensure_checkpoint_dir
 
 
 def store_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
@@ -61,19 +61,18 @@ def store_clean_trips(conformed: DataFrame, root: str, rules: CleaningRules = DE
     with ``with_quarantine`` the removed rows beside them.
 
     All outputs come from one aggregation of the conformed rows (each distinct
-    trip with its copy count and first failing rule), kept while they are
-    written, so the trips shuffle once.  The trip tables are partitioned by
-    colour.  Returns (cleaned trips, counts, quarantine or None) read back
-    from storage.
+    trip with its copy count and first failing rule), checkpointed to the
+    session's shared checkpoint folder, so the trips shuffle once and a lost
+    executor costs a re-read rather than a second aggregation.  The trip
+    tables are partitioned by colour.  Returns (cleaned trips, counts,
+    quarantine or None) read back from storage.
     """
-    groups = trip_copies(conformed, rules).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        cleaned = store_table(kept_from_copies(groups), f"{root}/clean_trips", ("taxi_type",))
-        summary = store_table(summary_from_copies(groups), f"{root}/cleaning_summary")
-        quarantine = None
-        if with_quarantine:
-            quarantine = store_table(quarantine_from_copies(groups), f"{root}/quarantine",
-                                     ("taxi_type",)).select(*TRIP_COLUMNS, "reason")
-    finally:
-        groups.unpersist()
+    ensure_checkpoint_dir(conformed.sparkSession)
+    groups = trip_copies(conformed, rules).checkpoint()
+    cleaned = store_table(kept_from_copies(groups), f"{root}/clean_trips", ("taxi_type",))
+    summary = store_table(summary_from_copies(groups), f"{root}/cleaning_summary")
+    quarantine = None
+    if with_quarantine:
+        quarantine = store_table(quarantine_from_copies(groups), f"{root}/quarantine",
+                                 ("taxi_type",)).select(*TRIP_COLUMNS, "reason")
     return cleaned.select(*TRIP_COLUMNS), summary, quarantine
