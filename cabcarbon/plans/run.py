@@ -47,13 +47,21 @@ def mark_done(spark: SparkSession, out_root: str, stage: str) -> None:
 
 def run_trips_to_report(spark: SparkSession, files_root: str, lookup_csv: str, out_root: str,
                         colours=COLOURS, years=(2023, 2024), months=range(1, 13),
-                        layout: str = DEFAULT_LAYOUT, resume: bool = True) -> DataFrame:
-    """Run every stage not yet complete and return the stored report.
-
-    With ``resume=False`` every stage runs again, replacing its outputs.
+                        layout: str = DEFAULT_LAYOUT, resume: bool = True,
+                        stages=STAGES) -> DataFrame | None:
+    """Run every stage of ``stages`` not yet complete; return the stored report
+    once the last stage is complete, else None.
+
+    With ``resume=False`` the chosen stages run again, replacing their outputs.
+    Running only the first stages lets a scheduler spread them over time; a
+    later call picks up from there.
     """
+    unknown = set(stages) - set(STAGES)
+    if unknown:
+        raise ValueError(f"unknown stages: {sorted(unknown)}")
+
     def pending(stage):
-        return not (resume and stage_done(spark, out_root, stage))
+        return stage in stages and not (resume and stage_done(spark, out_root, stage))
 
     if pending("load"):
         load_trip_months(spark, files_root, lookup_csv, out_root, colours, years, months, layout)
@@ -74,4 +82,6 @@ def run_trips_to_report(spark: SparkSession, files_root: str, lookup_csv: str, o
         store_table(monthly_chart_series(monthly), f"{out_root}/monthly_chart_series")
         store_table(report_from_stats(stats), f"{out_root}/emissions_report")
         mark_done(spark, out_root, "analyse")
+    if not stage_done(spark, out_root, "analyse"):
+        return None
     return read_stored(spark, f"{out_root}/emissions_report")
