@@ -29,53 +29,65 @@ def conformed_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def emission_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The emission-factor lookup."""
     return read_table(spark, tables_dir, EMISSIONS_TABLE)
 
 
 def cleaned_trips(spark: SparkSession, tables_dir: str,
                   rules: cleaning.CleaningRules = cleaning.DEFAULT_RULES) -> DataFrame:
+    """Distinct conformed trips that pass every cleaning rule (not stored)."""
     return cleaning.clean_trips(conformed_trips(spark, tables_dir), rules)
 
 
 def enriched_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned trips that moved, with factor, CO2, duration, speed and calendar parts."""
     return enrich.enrich_trips(cleaned_trips(spark, tables_dir), emission_factors(spark, tables_dir))
 
 
 def trip_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The enriched-trip export as read back from CSV: every cell text."""
     return read_table(spark, tables_dir, EXPORTS_TABLE)
 
 
 # ---- conforming and cleaning ----------------------------------------------
 
 def conform_trip_schema(spark, tables_dir):
+    """Both colours' raw rows in one typed, name-aligned layout; no row dropped."""
     return conformed_trips(spark, tables_dir)
 
 
 def dedupe_trips(spark, tables_dir):
+    """One row per distinct trip, whichever monthly file carried it."""
     return cleaning.dedupe_trips(conformed_trips(spark, tables_dir))
 
 
 def drop_empty_trips(spark, tables_dir):
+    """Conformed rows with at least one non-null trip column."""
     return cleaning.drop_empty_trips(conformed_trips(spark, tables_dir))
 
 
 def drop_zero_passengers(spark, tables_dir):
+    """Conformed rows without a zero passenger count; unknown counts stay."""
     return cleaning.drop_zero_passengers(conformed_trips(spark, tables_dir))
 
 
 def drop_zero_distance(spark, tables_dir):
+    """Conformed rows without a zero distance; unknown and negative distances stay."""
     return cleaning.drop_zero_distance(conformed_trips(spark, tables_dir))
 
 
 def drop_long_distance(spark, tables_dir):
+    """Conformed rows of at most 100 miles; unknown distances stay."""
     return cleaning.drop_long_distance(conformed_trips(spark, tables_dir))
 
 
 def drop_long_duration(spark, tables_dir):
+    """Conformed rows lasting at most one day of elapsed time; reversed and unknown times stay."""
     return cleaning.drop_long_duration(conformed_trips(spark, tables_dir))
 
 
 def drop_reversed_duration(spark, tables_dir):
+    """The one-day rule as first coded: rows whose pickup is at most 24 hour boundaries after dropoff."""
     return cleaning.drop_reversed_duration(conformed_trips(spark, tables_dir))
 
 
@@ -86,14 +98,17 @@ def clean_trips(spark, tables_dir):
 
 
 def clean_trips_coded_duration(spark, tables_dir):
+    """Cleaning with the one-day rule as first coded (hour boundaries, dropoff to pickup)."""
     return cleaned_trips(spark, tables_dir, cleaning.CODED_RULES)
 
 
 def cleaning_summary(spark, tables_dir):
+    """Rows before and after cleaning, distinct rows and removals, per colour."""
     return cleaning.cleaning_summary(conformed_trips(spark, tables_dir))
 
 
 def removed_rows_by_rule(spark, tables_dir):
+    """Removed rows per colour and cause, each charged to its first cause."""
     return cleaning.removed_rows_by_rule(conformed_trips(spark, tables_dir))
 
 
@@ -105,38 +120,46 @@ def quarantine_removed_trips(spark, tables_dir):
 
 
 def quality_audit(spark, tables_dir):
+    """Rule violations left after cleaning (all zero when cleaning is right), plus kept passenger cases."""
     return audit.quality_audit(cleaned_trips(spark, tables_dir))
 
 
 def post_clean_checks(spark, tables_dir):
+    """The post-clean counts as first coded: zero, hundred and null passengers, long trips two ways."""
     return audit.post_clean_checks(cleaned_trips(spark, tables_dir))
 
 
 def approx_distinct_trips(spark, tables_dir):
+    """Rows and an HLL estimate of distinct trips per colour, without shuffling trips."""
     return audit.approx_distinct_trips(conformed_trips(spark, tables_dir))
 
 
 def trip_row_counts(spark, tables_dir):
+    """Raw row counts of both trip tables and the emission lookup."""
     tables = {name: read_table(spark, tables_dir, name)
               for name in (*TRIP_TABLES.values(), EMISSIONS_TABLE)}
     return audit.table_row_counts(tables)
 
 
 def pickup_month_mismatch(spark, tables_dir):
+    """Per monthly file, pickups inside, before and after the file's month: late and stray rows."""
     return audit.pickup_month_mismatch(conformed_trips(spark, tables_dir))
 
 
 # ---- enrichment -----------------------------------------------------------
 
 def attach_emission_factor(spark, tables_dir):
+    """Cleaned trips with their colour's CO2 factor from the lookup."""
     return enrich.attach_emission_factor(cleaned_trips(spark, tables_dir), emission_factors(spark, tables_dir))
 
 
 def attach_factor_by_literal(spark, tables_dir):
+    """Cleaned trips joined to the lookup on the literal colour name, as first coded."""
     return enrich.attach_factor_by_literal(cleaned_trips(spark, tables_dir), emission_factors(spark, tables_dir))
 
 
 def derive_trip_metrics(spark, tables_dir):
+    """CO2, duration, speed and calendar parts for every cleaned trip, before the moving-trip filter."""
     with_factor = enrich.attach_emission_factor(cleaned_trips(spark, tables_dir),
                                                 emission_factors(spark, tables_dir))
     return enrich.derive_trip_metrics(with_factor)
@@ -152,6 +175,7 @@ def enrich_trips(spark, tables_dir):
 
 
 def enrich_trips_as_coded(spark, tables_dir):
+    """Cleaning and enrichment exactly as first coded; CO2 comes out null with the shipped lookup."""
     return enrich.enrich_trips_as_coded(cleaned_trips(spark, tables_dir, cleaning.CODED_RULES),
                                         emission_factors(spark, tables_dir))
 
@@ -170,31 +194,37 @@ def _profile(spark, tables_dir, kind):
 
 
 def avg_co2_by_hour(spark, tables_dir):
+    """Trips and mean CO2 per pickup hour and colour."""
     return _profile(spark, tables_dir, "hour")
 
 
 def avg_co2_by_weekday(spark, tables_dir):
+    """Trips and mean CO2 per pickup weekday (Sunday 0) and colour, with names."""
     p = _profile(spark, tables_dir, "weekday")
     return p.select("taxi_type", "day_of_week", weekday_name(F.col("day_of_week")).alias("weekday_name"),
                     "trips", "avg_co2_kgs")
 
 
 def avg_co2_by_week(spark, tables_dir):
+    """Trips and mean CO2 per ISO week of pickup and colour, years pooled."""
     return _profile(spark, tables_dir, "week")
 
 
 def avg_co2_by_month(spark, tables_dir):
+    """Trips and mean CO2 per pickup month and colour, years pooled, with names."""
     p = _profile(spark, tables_dir, "month")
     return p.select("taxi_type", "month_of_year", month_name(F.col("month_of_year")).alias("month_name"),
                     "trips", "avg_co2_kgs")
 
 
 def co2_profiles_all_buckets(spark, tables_dir):
+    """All four mean-CO2 profiles from one pass over the enriched trips."""
     s = stats.co2_bucket_stats(enriched_trips(spark, tables_dir))
     return s.select("taxi_type", "bucket_kind", "bucket", "trips", "avg_co2_kgs")
 
 
 def extremes_all_buckets(spark, tables_dir):
+    """Heaviest and lightest bucket of every profile, per colour."""
     return stats.bucket_extremes(stats.co2_bucket_stats(enriched_trips(spark, tables_dir)))
 
 
@@ -212,69 +242,85 @@ def _extremes(spark, tables_dir, kind, name, label=None):
 
 
 def extreme_hours(spark, tables_dir):
+    """Heaviest and lightest pickup hour per colour by mean CO2."""
     return _extremes(spark, tables_dir, "hour", "hour")
 
 
 def extreme_weekdays(spark, tables_dir):
+    """Heaviest and lightest pickup weekday per colour by mean CO2, with names."""
     return _extremes(spark, tables_dir, "weekday", "weekday", weekday_name)
 
 
 def extreme_weeks(spark, tables_dir):
+    """Heaviest and lightest ISO week per colour by mean CO2."""
     return _extremes(spark, tables_dir, "week", "week")
 
 
 def extreme_months(spark, tables_dir):
+    """Heaviest and lightest pickup month per colour by mean CO2, with names."""
     return _extremes(spark, tables_dir, "month", "month", month_name)
 
 
 def largest_trip(spark, tables_dir):
+    """The trip with the most CO2 per colour, ties to the earliest pickup."""
     return stats.largest_trip(stats.co2_bucket_stats(enriched_trips(spark, tables_dir), kinds=(),
                                                      with_largest=True))
 
 
 def largest_trip_ties(spark, tables_dir):
+    """The highest CO2 per colour and how many trips share it."""
     return stats.largest_trip_ties(enriched_trips(spark, tables_dir))
 
 
 def monthly_co2_totals(spark, tables_dir):
+    """Total CO2 per colour and calendar month, all twelve months present."""
     return totals.monthly_co2_totals(enriched_trips(spark, tables_dir))
 
 
 def monthly_comparison(spark, tables_dir):
+    """Yellow and green monthly CO2 totals side by side."""
     return totals.monthly_comparison(totals.monthly_co2_totals(enriched_trips(spark, tables_dir)))
 
 
 def monthly_chart_series(spark, tables_dir):
+    """The monthly chart's data: colour, month, short label and total."""
     return totals.monthly_chart_series(totals.monthly_co2_totals(enriched_trips(spark, tables_dir)))
 
 
 def co2_totals_by_year_month(spark, tables_dir):
+    """Trips and total CO2 per colour and actual pickup year and month."""
     return totals.co2_totals_by_year_month(enriched_trips(spark, tables_dir))
 
 
 def pickup_zone_co2(spark, tables_dir):
+    """Trips, total and mean CO2 per colour and pickup zone."""
     return totals.pickup_zone_co2(enriched_trips(spark, tables_dir))
 
 
 def emissions_report(spark, tables_dir):
+    """The labelled answers per colour: largest trip and heaviest and lightest buckets."""
     return report.emissions_report(enriched_trips(spark, tables_dir))
 
 
 # ---- analysis of the enriched export --------------------------------------
 
 def check_export_columns(spark, tables_dir):
+    """Whether the export has each column the analysis needs; fails naming missing ones."""
     return export_analysis.export_column_check(trip_exports(spark, tables_dir))
 
 
 def coerce_export_values(spark, tables_dir):
+    """Export cells read as numbers and timestamps, junk as null, every row kept."""
     return export_analysis.coerce_export_values(trip_exports(spark, tables_dir))
 
 
 def prepare_for_analysis(spark, tables_dir):
+    """Export rows fit for analysis, after coercion."""
     return export_analysis.prepare_for_analysis(trip_exports(spark, tables_dir))
 
 
 def monthly_comparison_from_exports(spark, tables_dir):
+    """Yellow and green monthly CO2 totals from the export."""
     prepared = export_analysis.prepare_for_analysis(trip_exports(spark, tables_dir))
     return totals.monthly_comparison(totals.monthly_co2_totals(prepared))
 
