@@ -49,6 +49,18 @@ def append_conformed(df: DataFrame, path: str, partition_by: tuple[str, ...] = (
     return spark.read.parquet(path)
 
 
+def rewrite_table(path: str, transform, spark: SparkSession, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Replace the table at ``path`` with ``transform`` applied to it.
+
+    The result is first checkpointed to the shared checkpoint folder, so the
+    overwrite no longer reads the files it replaces; if the overwrite is
+    interrupted, rerunning it from the checkpoint completes it.
+    """
+    ensure_checkpoint_dir(spark)
+    result = transform(spark.read.parquet(path)).checkpoint()
+    return store_table(result, path, partition_by)
+
+
 def read_stored(spark: SparkSession, path: str, columns=None) -> DataFrame:
     """A stored table, columns in ``columns`` order when given."""
     stored = spark.read.parquet(path)
