@@ -49,7 +49,7 @@ def append_conformed(df: DataFrame, path: str, partition_by: tuple[str, ...] = (
     return spark.read.parquet(path)
 
 
-def rewrite_table(path: str, transform, spark: SparkSession, partition_by: tuple[str, ...] = ()) -> DataFrame:
+def rewrite_table(spark: SparkSession, path: str, transform, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Replace the table at ``path`` with ``transform`` applied to it.
 
     The result is first checkpointed to the shared checkpoint folder, so the

@@ -234,6 +234,6 @@ def test_rewrite_table_in_place(spark, scratch):
     from cabcarbon.plans.storage import rewrite_table
     path = f"{scratch}/t"
     spark.createDataFrame([(1,), (2,), (2,)], "n bigint").write.parquet(path)
-    out = rewrite_table(path, lambda df: df.distinct(), spark)
+    out = rewrite_table(spark, path, lambda df: df.distinct())
     assert sorted(r.n for r in out.collect()) == [1, 2]
     assert sorted(r.n for r in spark.read.parquet(path).collect()) == [1, 2]
