@@ -3,9 +3,8 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
-from cabcarbon.operators import cleaning, enrich, export_analysis
+from cabcarbon.operators import enrich, export_analysis
 from cabcarbon.plans import load as loading
 from cabcarbon.schema import CONFORMED_COLUMNS, ENRICHED_COLUMNS
 from cabcarbon.sources import exports, lookup, monthly
