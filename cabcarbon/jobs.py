@@ -261,6 +261,11 @@ def extreme_months(spark, tables_dir):
     return _extremes(spark, tables_dir, "month", "month", month_name)
 
 
+def speed_profile_by_hour(spark, tables_dir):
+    """Trips, mean speed and mean CO2 per colour and pickup hour."""
+    return stats.speed_profile_by_hour(enriched_trips(spark, tables_dir))
+
+
 def largest_trip(spark, tables_dir):
     """The trip with the most CO2 per colour, ties to the earliest pickup."""
     return stats.largest_trip(stats.co2_bucket_stats(enriched_trips(spark, tables_dir), kinds=(),

@@ -122,3 +122,15 @@ def largest_trip_ties(trips: DataFrame) -> DataFrame:
     return (measured.join(F.broadcast(maxima), "taxi_type")
             .groupBy("taxi_type", "max_co2_kgs")
             .agg(F.count_if(co2 == F.col("max_co2_kgs")).alias("tied_trips")))
+
+
+def speed_profile_by_hour(trips: DataFrame) -> DataFrame:
+    """Trips, mean speed and mean CO2 per colour and pickup hour.
+
+    Relates congestion (slow hours) to emissions per trip; trips without a
+    speed or an hour are left out.
+    """
+    return (trips.filter(F.col("avg_mph").isNotNull() & F.col("hour_of_day").isNotNull())
+            .groupBy("taxi_type", "hour_of_day")
+            .agg(F.count(F.lit(1)).alias("trips"), F.avg("avg_mph").alias("avg_mph"),
+                 F.avg("trip_co2_kgs").alias("avg_co2_kgs")))

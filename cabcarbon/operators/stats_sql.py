@@ -75,3 +75,7 @@ mx AS (SELECT taxi_type, max(trip_co2_kgs) AS max_co2_kgs FROM enriched GROUP BY
 SELECT mx.taxi_type, mx.max_co2_kgs, count(*) AS tied_trips
 FROM enriched e JOIN mx ON e.taxi_type = mx.taxi_type AND e.trip_co2_kgs = mx.max_co2_kgs
 GROUP BY mx.taxi_type, mx.max_co2_kgs"""
+
+SPEED_PROFILE_BY_HOUR_SQL = f"""WITH {ENRICHED_CHAIN}
+SELECT taxi_type, hour_of_day, count(*) AS trips, avg(avg_mph) AS avg_mph, avg(trip_co2_kgs) AS avg_co2_kgs
+FROM enriched WHERE avg_mph IS NOT NULL AND hour_of_day IS NOT NULL GROUP BY taxi_type, hour_of_day"""
