@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cabcarbon.operators.audit import table_row_counts
 from cabcarbon.plans.storage import store_table
-from cabcarbon.schema import COLOURS, CONFORMED_COLUMNS
+from cabcarbon.schema import COLOURS, CONFORMED_COLUMNS, CONFORMED_FIELDS, struct_type
 from cabcarbon.sources.lookup import load_emission_factors
 from cabcarbon.sources.monthly import (
     DEFAULT_LAYOUT,
@@ -43,8 +43,8 @@ class LoadResult:
 
 
 def read_trip_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The stored trip table in conformed column order."""
-    return spark.read.parquet(table_path).select(*CONFORMED_COLUMNS)
+    """The stored trip table in conformed column order (empty if nothing loaded)."""
+    return spark.read.schema(struct_type(CONFORMED_FIELDS)).parquet(table_path).select(*CONFORMED_COLUMNS)
 
 
 def load_trip_months(spark: SparkSession, files_root: str, lookup_csv: str, out_root: str,

@@ -23,12 +23,14 @@ from cabcarbon.operators.stats import co2_bucket_stats
 from cabcarbon.operators.totals import monthly_chart_series, monthly_comparison, monthly_totals_from_stats
 from cabcarbon.plans.load import load_trip_months, read_trip_table
 from cabcarbon.plans.storage import read_stored, store_clean_trips, store_table
-from cabcarbon.schema import COLOURS, TRIP_COLUMNS
+from cabcarbon.schema import COLOURS, EMISSION_FIELDS, TRIP_COLUMNS, TRIP_FIELDS, struct_type
 from cabcarbon.sources.exports import read_export_text, write_enriched_exports
 from cabcarbon.sources.monthly import DEFAULT_LAYOUT
 
 STAGES = ("load", "clean", "export", "analyse")
 
+REPORT_SCHEMA = "taxi_type string, metric string, bucket string, value double, value_text string"
+
 
 def _marker(out_root: str, stage: str) -> str:
     return f"{out_root}/_stages/{stage}"
@@ -70,8 +72,8 @@ def run_trips_to_report(spark: SparkSession, files_root: str, lookup_csv: str, o
         store_clean_trips(read_trip_table(spark, f"{out_root}/trips"), f"{out_root}/clean")
         mark_done(spark, out_root, "clean")
     if pending("export"):
-        cleaned = read_stored(spark, f"{out_root}/clean/clean_trips", TRIP_COLUMNS)
-        factors = read_stored(spark, f"{out_root}/vehicle_emissions")
+        cleaned = read_stored(spark, f"{out_root}/clean/clean_trips", TRIP_COLUMNS, struct_type(TRIP_FIELDS))
+        factors = read_stored(spark, f"{out_root}/vehicle_emissions", schema=struct_type(EMISSION_FIELDS))
         write_enriched_exports(enrich_trips(cleaned, factors), f"{out_root}/exports")
         mark_done(spark, out_root, "export")
     if pending("analyse"):
@@ -84,4 +86,4 @@ def run_trips_to_report(spark: SparkSession, files_root: str, lookup_csv: str, o
         mark_done(spark, out_root, "analyse")
     if not stage_done(spark, out_root, "analyse"):
         return None
-    return read_stored(spark, f"{out_root}/emissions_report")
+    return read_stored(spark, f"{out_root}/emissions_report", schema=REPORT_SCHEMA)

@@ -27,7 +27,8 @@ def store_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return read_stored(df.sparkSession, path, df.columns)
+    # Reading with the written schema also works when no row was written.
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def append_conformed(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
@@ -61,9 +62,14 @@ def rewrite_table(spark: SparkSession, path: str, transform, partition_by: tuple
     return store_table(result, path, partition_by)
 
 
-def read_stored(spark: SparkSession, path: str, columns=None) -> DataFrame:
-    """A stored table, columns in ``columns`` order when given."""
-    stored = spark.read.parquet(path)
+def read_stored(spark: SparkSession, path: str, columns=None, schema=None) -> DataFrame:
+    """A stored table, columns in ``columns`` order when given.
+
+    Give ``schema`` (a StructType or DDL string) to read a table that may
+    have no rows.
+    """
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    stored = reader.parquet(path)
     return stored.select(*columns) if columns else stored
 
 

@@ -21,15 +21,30 @@ def export_path(root: str, colour: str) -> str:
     return f"{root.rstrip('/')}/taxi_type={colour}"
 
 
-def write_enriched_exports(enriched: DataFrame, root: str) -> None:
+def _has_export(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.option("header", True).csv(path).columns
+        return True
+    except AnalysisException:
+        return False
+
+
+def write_enriched_exports(enriched: DataFrame, root: str, colours=COLOURS) -> None:
     """Write one headed CSV export per ``taxi_type`` under ``root``, replacing it.
 
     One job writes every colour: rows go to their colour's folder as each
-    task writes them, so nothing is collected or shuffled.
+    task writes them, so nothing is collected or shuffled.  A colour of
+    ``colours`` without rows gets an export with only the header.
     """
     (enriched.write.mode("overwrite").partitionBy("taxi_type")
      .option("header", True).option("timestampNTZFormat", TIMESTAMP_FORMAT)
      .csv(root))
+    spark = enriched.sparkSession
+    for colour in colours:
+        path = export_path(root, colour)
+        if not _has_export(spark, path):
+            empty = spark.createDataFrame([], enriched.drop("taxi_type").schema)
+            empty.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
 
 
 def read_export_text(spark: SparkSession, root: str, colours=COLOURS) -> DataFrame:

@@ -236,3 +236,16 @@ def test_rewrite_table_in_place(spark, scratch):
     out = rewrite_table(spark, path, lambda df: df.distinct())
     assert sorted(r.n for r in out.collect()) == [1, 2]
     assert sorted(r.n for r in spark.read.parquet(path).collect()) == [1, 2]
+
+
+def test_nothing_to_load_still_gives_tables_and_exports(spark, scratch):
+    from cabcarbon.plans.run import run_trips_to_report
+    csv = lookup_csv(spark, scratch, None)
+    out = f"{scratch}/run"
+    report = run_trips_to_report(spark, f"{scratch}/no-files", csv, out)
+    assert report.count() == 0
+    manifest = spark.read.parquet(f"{out}/ingest_manifest").collect()
+    assert len(manifest) == 48 and all(r.status == "skipped" and r.rows == 0 for r in manifest)
+    assert exports.read_enriched_exports(spark, f"{out}/exports").count() == 0
+    comparison = spark.read.parquet(f"{out}/monthly_comparison").collect()
+    assert len(comparison) == 12 and all(r.yellow_total_kg == 0.0 for r in comparison)
