@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the loading and cleaning checks."""
+"""Expected-result SQL (DuckDB dialect) for the loading and cleaning checks."""
 
 from cabcarbon.operators.cleaning_sql import (
     CLEAN_TRIPS_CTE,

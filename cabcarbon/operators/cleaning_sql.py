@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for deduplication and the cleaning rules."""
+"""Expected-result SQL (DuckDB dialect) for deduplication and the cleaning rules."""
 
 from cabcarbon.operators.conform_sql import CONFORMED_TRIPS_CTE
 from cabcarbon.schema import MEASURED_COLUMNS, TRIP_COLUMNS

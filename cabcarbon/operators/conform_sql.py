@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for conforming raw trips.
+"""Expected-result SQL (DuckDB dialect) for conforming raw trips.
 
 Tests run it over the stored tables, registered as views under their names,
 and compare the result with the Spark jobs.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for factor lookups and per-trip measures."""
+"""Expected-result SQL (DuckDB dialect) for factor lookups and per-trip measures."""
 
 from cabcarbon.operators.cleaning_sql import CLEAN_TRIPS_CODED_CTE, CLEAN_TRIPS_CTE, TRIP_COLUMN_LIST
 from cabcarbon.operators.conform_sql import CONFORMED_TRIPS_CTE

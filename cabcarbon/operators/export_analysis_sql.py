@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for analysing the enriched-trip export."""
+"""Expected-result SQL (DuckDB dialect) for analysing the enriched-trip export."""
 
 from cabcarbon.functions.numbers import DECIMAL_TEXT, TIMESTAMP_TEXT
 from cabcarbon.operators.report_sql import REPORT_BODY

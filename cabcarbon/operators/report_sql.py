@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the emissions report."""
+"""Expected-result SQL (DuckDB dialect) for the emissions report."""
 
 from cabcarbon.operators.enrich_sql import ENRICHED_CHAIN
 from cabcarbon.operators.stats_sql import ALL_PROFILES_CTE, EXTREMES_CTE, LARGEST_TRIP_CTE, MONTH_NAME, WEEKDAY_NAME

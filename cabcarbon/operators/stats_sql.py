@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for mean-CO2 profiles, extremes and the largest trip."""
+"""Expected-result SQL (DuckDB dialect) for mean-CO2 profiles, extremes and the largest trip."""
 
 from cabcarbon.operators.enrich_sql import ENRICHED_CHAIN
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for monthly and year-month CO2 totals."""
+"""Expected-result SQL (DuckDB dialect) for monthly and year-month CO2 totals."""
 
 from cabcarbon.operators.enrich_sql import ENRICHED_CHAIN
 
