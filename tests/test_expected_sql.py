@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns what the SQL returns, at sf0.01."""
+"""Every job with expected-result SQL returns what the SQL returns, at sf0.01."""
 
 import pytest
 
