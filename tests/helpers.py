@@ -31,6 +31,7 @@ def conformed_frame(spark, rows):
 
 def emission_frame(spark, rows=None):
     """A small emission lookup: yellow_taxi 380, green_taxi 350 and unused types."""
+    # Factors made up for the tests, not measured values.
     rows = rows or [
         ("yellow_taxi", "gasoline", 25, 32, 380, 2018),
         ("green_taxi", "gasoline", 28, 36, 350, 2019),
