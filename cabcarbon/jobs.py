@@ -302,6 +302,11 @@ def pickup_zone_co2(spark, tables_dir):
     return totals.pickup_zone_co2(enriched_trips(spark, tables_dir))
 
 
+def fleet_factor_scenarios(spark, tables_dir):
+    """Total CO2 per colour if its miles were driven in each vehicle type of the lookup."""
+    return totals.fleet_factor_scenarios(enriched_trips(spark, tables_dir), emission_factors(spark, tables_dir))
+
+
 def emissions_report(spark, tables_dir):
     """The labelled answers per colour: largest trip and heaviest and lightest buckets."""
     return report.emissions_report(enriched_trips(spark, tables_dir))

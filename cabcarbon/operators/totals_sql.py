@@ -29,3 +29,10 @@ FROM enriched GROUP BY ALL"""
 PICKUP_ZONE_CO2_SQL = f"""WITH {ENRICHED_CHAIN}
 SELECT taxi_type, PULocationID, count(*) AS trips, sum(trip_co2_kgs) AS total_kg, avg(trip_co2_kgs) AS avg_co2_kgs
 FROM enriched WHERE trip_co2_kgs IS NOT NULL GROUP BY taxi_type, PULocationID"""
+
+FLEET_FACTOR_SCENARIOS_SQL = f"""WITH {ENRICHED_CHAIN},
+miles AS (SELECT taxi_type, sum(trip_distance) AS total_miles FROM enriched
+          WHERE trip_distance IS NOT NULL GROUP BY taxi_type)
+SELECT m.taxi_type, v.vehicle_type, v.fuel_type, v.co2_grams_per_mile, m.total_miles,
+       m.total_miles * v.co2_grams_per_mile / 1000.0 AS total_kg
+FROM miles m, vehicle_emissions v"""

@@ -58,6 +58,7 @@ CASES = {
     "emissions_report": (jobs.emissions_report, report_sql.EMISSIONS_REPORT_SQL),
     "pickup_zone_co2": (jobs.pickup_zone_co2, totals_sql.PICKUP_ZONE_CO2_SQL),
     "speed_profile_by_hour": (jobs.speed_profile_by_hour, stats_sql.SPEED_PROFILE_BY_HOUR_SQL),
+    "fleet_factor_scenarios": (jobs.fleet_factor_scenarios, totals_sql.FLEET_FACTOR_SCENARIOS_SQL),
     "check_export_columns": (jobs.check_export_columns, export_analysis_sql.CHECK_EXPORT_COLUMNS_SQL),
     "coerce_export_values": (jobs.coerce_export_values, export_analysis_sql.COERCE_EXPORT_VALUES_SQL),
     "prepare_for_analysis": (jobs.prepare_for_analysis, export_analysis_sql.PREPARE_FOR_ANALYSIS_SQL),
