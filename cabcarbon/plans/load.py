@@ -61,9 +61,11 @@ def load_trip_months(spark: SparkSession, files_root: str, lookup_csv: str, out_
                             f"{out_root}/vehicle_emissions")
     emissions.createOrReplaceTempView("vehicle_emissions")
     manifest = store_table(ingest_manifest(probed, stored), f"{out_root}/ingest_manifest")
-    counts = {f"{c}_trips": stored.filter(F.col("taxi_type") == c) for c in colours}
-    counts["vehicle_emissions"] = emissions
-    row_counts = store_table(table_row_counts(counts), f"{out_root}/row_counts")
+    # The manifest already counts every stored row per file; sum it per colour.
+    trip_counts = manifest.groupBy(F.concat(F.col("taxi_type"), F.lit("_trips")).alias("table_name")).agg(
+        F.sum("rows").cast("bigint").alias("rows"))
+    lookup_count = table_row_counts({"vehicle_emissions": emissions})
+    row_counts = store_table(trip_counts.unionByName(lookup_count), f"{out_root}/row_counts")
     return LoadResult(stored, emissions, manifest, row_counts)
 
 
