@@ -104,12 +104,14 @@ def clean_trips_coded_duration(spark, tables_dir):
 
 def cleaning_summary(spark, tables_dir):
     """Rows before and after cleaning, distinct rows and removals, per colour."""
-    return cleaning.cleaning_summary(conformed_trips(spark, tables_dir))
+    result = cleaning.cleaning_summary(conformed_trips(spark, tables_dir))
+    return result.orderBy("taxi_type")
 
 
 def removed_rows_by_rule(spark, tables_dir):
     """Removed rows per colour and cause, each charged to its first cause."""
-    return cleaning.removed_rows_by_rule(conformed_trips(spark, tables_dir))
+    result = cleaning.removed_rows_by_rule(conformed_trips(spark, tables_dir))
+    return result.orderBy("taxi_type", "rule_order")
 
 
 def quarantine_removed_trips(spark, tables_dir):
@@ -121,29 +123,34 @@ def quarantine_removed_trips(spark, tables_dir):
 
 def quality_audit(spark, tables_dir):
     """Rule violations left after cleaning (all zero when cleaning is right), plus kept passenger cases."""
-    return audit.quality_audit(cleaned_trips(spark, tables_dir))
+    result = audit.quality_audit(cleaned_trips(spark, tables_dir))
+    return result.orderBy("taxi_type")
 
 
 def post_clean_checks(spark, tables_dir):
     """The post-clean counts as first coded: zero, hundred and null passengers, long trips two ways."""
-    return audit.post_clean_checks(cleaned_trips(spark, tables_dir))
+    result = audit.post_clean_checks(cleaned_trips(spark, tables_dir))
+    return result.orderBy("taxi_type")
 
 
 def approx_distinct_trips(spark, tables_dir):
     """Rows and an HLL estimate of distinct trips per colour, without shuffling trips."""
-    return audit.approx_distinct_trips(conformed_trips(spark, tables_dir))
+    result = audit.approx_distinct_trips(conformed_trips(spark, tables_dir))
+    return result.orderBy("taxi_type")
 
 
 def trip_row_counts(spark, tables_dir):
     """Raw row counts of both trip tables and the emission lookup."""
     tables = {name: read_table(spark, tables_dir, name)
               for name in (*TRIP_TABLES.values(), EMISSIONS_TABLE)}
-    return audit.table_row_counts(tables)
+    result = audit.table_row_counts(tables)
+    return result.orderBy("table_name")
 
 
 def pickup_month_mismatch(spark, tables_dir):
     """Per monthly file, pickups inside, before and after the file's month: late and stray rows."""
-    return audit.pickup_month_mismatch(conformed_trips(spark, tables_dir))
+    result = audit.pickup_month_mismatch(conformed_trips(spark, tables_dir))
+    return result.orderBy("taxi_type", "source_file")
 
 
 # ---- enrichment -----------------------------------------------------------
@@ -195,37 +202,41 @@ def _profile(spark, tables_dir, kind):
 
 def avg_co2_by_hour(spark, tables_dir):
     """Trips and mean CO2 per pickup hour and colour."""
-    return _profile(spark, tables_dir, "hour")
+    result = _profile(spark, tables_dir, "hour")
+    return result.orderBy("taxi_type", "hour_of_day")
 
 
 def avg_co2_by_weekday(spark, tables_dir):
     """Trips and mean CO2 per pickup weekday (Sunday 0) and colour, with names."""
     p = _profile(spark, tables_dir, "weekday")
     return p.select("taxi_type", "day_of_week", weekday_name(F.col("day_of_week")).alias("weekday_name"),
-                    "trips", "avg_co2_kgs")
+                    "trips", "avg_co2_kgs").orderBy("taxi_type", "day_of_week")
 
 
 def avg_co2_by_week(spark, tables_dir):
     """Trips and mean CO2 per ISO week of pickup and colour, years pooled."""
-    return _profile(spark, tables_dir, "week")
+    result = _profile(spark, tables_dir, "week")
+    return result.orderBy("taxi_type", "week_of_year")
 
 
 def avg_co2_by_month(spark, tables_dir):
     """Trips and mean CO2 per pickup month and colour, years pooled, with names."""
     p = _profile(spark, tables_dir, "month")
     return p.select("taxi_type", "month_of_year", month_name(F.col("month_of_year")).alias("month_name"),
-                    "trips", "avg_co2_kgs")
+                    "trips", "avg_co2_kgs").orderBy("taxi_type", "month_of_year")
 
 
 def co2_profiles_all_buckets(spark, tables_dir):
     """All four mean-CO2 profiles from one pass over the enriched trips."""
     s = stats.co2_bucket_stats(enriched_trips(spark, tables_dir))
-    return s.select("taxi_type", "bucket_kind", "bucket", "trips", "avg_co2_kgs")
+    result = s.select("taxi_type", "bucket_kind", "bucket", "trips", "avg_co2_kgs")
+    return result.orderBy("taxi_type", "bucket_kind", "bucket")
 
 
 def extremes_all_buckets(spark, tables_dir):
     """Heaviest and lightest bucket of every profile, per colour."""
-    return stats.bucket_extremes(stats.co2_bucket_stats(enriched_trips(spark, tables_dir)))
+    result = stats.bucket_extremes(stats.co2_bucket_stats(enriched_trips(spark, tables_dir)))
+    return result.orderBy("taxi_type", "bucket_kind")
 
 
 def _extremes(spark, tables_dir, kind, name, label=None):
@@ -238,7 +249,7 @@ def _extremes(spark, tables_dir, kind, name, label=None):
     if label is not None:
         cols.append(label(F.col("lightest_bucket")).alias(f"lightest_{name}_name"))
     cols.append("lightest_avg_kgs")
-    return e.select(*cols)
+    return e.select(*cols).orderBy("taxi_type")
 
 
 def extreme_hours(spark, tables_dir):
@@ -263,53 +274,62 @@ def extreme_months(spark, tables_dir):
 
 def speed_profile_by_hour(spark, tables_dir):
     """Trips, mean speed and mean CO2 per colour and pickup hour."""
-    return stats.speed_profile_by_hour(enriched_trips(spark, tables_dir))
+    result = stats.speed_profile_by_hour(enriched_trips(spark, tables_dir))
+    return result.orderBy("taxi_type", "hour_of_day")
 
 
 def largest_trip(spark, tables_dir):
     """The trip with the most CO2 per colour, ties to the earliest pickup."""
-    return stats.largest_trip(stats.co2_bucket_stats(enriched_trips(spark, tables_dir), kinds=(),
+    result = stats.largest_trip(stats.co2_bucket_stats(enriched_trips(spark, tables_dir), kinds=(),
                                                      with_largest=True))
+    return result.orderBy("taxi_type")
 
 
 def largest_trip_ties(spark, tables_dir):
     """The highest CO2 per colour and how many trips share it."""
-    return stats.largest_trip_ties(enriched_trips(spark, tables_dir))
+    result = stats.largest_trip_ties(enriched_trips(spark, tables_dir))
+    return result.orderBy("taxi_type")
 
 
 def monthly_co2_totals(spark, tables_dir):
     """Total CO2 per colour and calendar month, all twelve months present."""
-    return totals.monthly_co2_totals(enriched_trips(spark, tables_dir))
+    result = totals.monthly_co2_totals(enriched_trips(spark, tables_dir))
+    return result.orderBy("taxi_type", "month_of_year")
 
 
 def monthly_comparison(spark, tables_dir):
     """Yellow and green monthly CO2 totals side by side."""
-    return totals.monthly_comparison(totals.monthly_co2_totals(enriched_trips(spark, tables_dir)))
+    result = totals.monthly_comparison(totals.monthly_co2_totals(enriched_trips(spark, tables_dir)))
+    return result.orderBy("month")
 
 
 def monthly_chart_series(spark, tables_dir):
     """The monthly chart's data: colour, month, short label and total."""
-    return totals.monthly_chart_series(totals.monthly_co2_totals(enriched_trips(spark, tables_dir)))
+    result = totals.monthly_chart_series(totals.monthly_co2_totals(enriched_trips(spark, tables_dir)))
+    return result.orderBy("taxi_type", "month")
 
 
 def co2_totals_by_year_month(spark, tables_dir):
     """Trips and total CO2 per colour and actual pickup year and month."""
-    return totals.co2_totals_by_year_month(enriched_trips(spark, tables_dir))
+    result = totals.co2_totals_by_year_month(enriched_trips(spark, tables_dir))
+    return result.orderBy("taxi_type", "year", "month")
 
 
 def pickup_zone_co2(spark, tables_dir):
     """Trips, total and mean CO2 per colour and pickup zone."""
-    return totals.pickup_zone_co2(enriched_trips(spark, tables_dir))
+    result = totals.pickup_zone_co2(enriched_trips(spark, tables_dir))
+    return result.orderBy("taxi_type", F.desc("total_kg"), "PULocationID")
 
 
 def fleet_factor_scenarios(spark, tables_dir):
     """Total CO2 per colour if its miles were driven in each vehicle type of the lookup."""
-    return totals.fleet_factor_scenarios(enriched_trips(spark, tables_dir), emission_factors(spark, tables_dir))
+    result = totals.fleet_factor_scenarios(enriched_trips(spark, tables_dir), emission_factors(spark, tables_dir))
+    return result.orderBy("taxi_type", "vehicle_type")
 
 
 def emissions_report(spark, tables_dir):
     """The labelled answers per colour: largest trip and heaviest and lightest buckets."""
-    return report.emissions_report(enriched_trips(spark, tables_dir))
+    return report.in_report_order(report.emissions_report(enriched_trips(spark, tables_dir)))
 
 
 # ---- analysis of the enriched export --------------------------------------
@@ -332,7 +352,8 @@ def prepare_for_analysis(spark, tables_dir):
 def monthly_comparison_from_exports(spark, tables_dir):
     """Yellow and green monthly CO2 totals from the export."""
     prepared = export_analysis.prepare_for_analysis(trip_exports(spark, tables_dir))
-    return totals.monthly_comparison(totals.monthly_co2_totals(prepared))
+    result = totals.monthly_comparison(totals.monthly_co2_totals(prepared))
+    return result.orderBy("month")
 
 
 def analyze_trip_export(spark, tables_dir):
@@ -343,4 +364,4 @@ def analyze_trip_export(spark, tables_dir):
     stored = store_table(bucket_stats, f"{root}/bucket_stats")
     store_table(totals.monthly_comparison(totals.monthly_totals_from_stats(stored)),
                 f"{root}/monthly_comparison")
-    return report.report_from_stats(stored)
+    return report.in_report_order(report.report_from_stats(stored))

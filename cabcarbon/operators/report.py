@@ -53,3 +53,9 @@ def emissions_report(trips: DataFrame) -> DataFrame:
     the largest trip (bucket = its pickup time) and the heaviest and lightest
     hour, weekday, ISO week and month by mean CO2 per trip."""
     return report_from_stats(co2_bucket_stats(trips, with_largest=True))
+
+
+def in_report_order(report: DataFrame) -> DataFrame:
+    """The report sorted by colour, then in ``REPORT_METRICS`` order."""
+    position = F.array_position(F.array(*[F.lit(m) for m in REPORT_METRICS]), F.col("metric"))
+    return report.orderBy("taxi_type", position, "metric")
