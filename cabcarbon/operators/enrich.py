@@ -17,7 +17,7 @@ from cabcarbon.schema import COLOURS, ENRICHED_COLUMNS
 # The lookup's vehicle type for each taxi colour.
 VEHICLE_TYPES = {"yellow": "yellow_taxi", "green": "green_taxi"}
 
-# Largest lookup slice broadcast to every task without a size check failing.
+# Most lookup rows sent to every task; a larger slice is joined by a shuffle instead.
 MAX_BROADCAST_LOOKUP_ROWS = 10_000
 
 
@@ -81,7 +81,8 @@ def attach_factor_by_literal(trips: DataFrame, factors: DataFrame, colours=COLOU
     colour's literal name (``'yellow'``, ``'green'``).
 
     A trip with n matching rows appears n times; with none, once with a null
-    factor.  The emission table has no such key, so every factor is null.
+    factor.  A lookup keyed by vehicle type has no such key, so every factor
+    is null.
     """
     matches = (factors.filter(F.col("vehicle_type").isin(list(colours)))
                .select(F.col("vehicle_type").alias("taxi_type"),
