@@ -51,7 +51,10 @@ def repeat_rows(df: DataFrame, copies: Column, per_task: int = COPIES_PER_TASK)
                   F.lit(0).cast("bigint"), F.floor((F.col("_copies") - 1) / per_task))))
               .withColumn("_size", F.least(F.lit(per_task).cast("bigint"),
                                            F.col("_copies") - F.col("_chunk") * per_task)))
-    spread = (chunks.repartition(F.xxhash64(*[F.col(c) for c in cols], F.col("_chunk")))
+    # An explicit partition count: adaptive execution would otherwise merge
+    # these few small chunk rows back into one partition.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = (chunks.repartition(tasks, F.xxhash64(*[F.col(c) for c in cols], F.col("_chunk")))
               .withColumn("_one", F.explode(F.array_repeat(F.lit(0), F.col("_size").cast("int"))))
               .select(*cols))
     return small.unionByName(spread)
