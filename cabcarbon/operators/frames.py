@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from cabcarbon.schema import COLOURS
 
-# Rows generated from one input row in one task before the work is spread out.
+# Copies of one row generated where the row is; more go through chunks.
+COPIES_IN_PLACE = 64
+# Copies of one row generated by one task at most.
 COPIES_PER_TASK = 100_000
 
 
@@ -32,27 +34,29 @@ def for_every_colour(per_colour: DataFrame, fill: dict[str, object], colours=COL
     )
 
 
-def repeat_rows(df: DataFrame, copies: Column, per_task: int = COPIES_PER_TASK) -> DataFrame:
+def repeat_rows(df: DataFrame, copies: Column, per_task: int = COPIES_PER_TASK,
+                in_place: int = COPIES_IN_PLACE) -> DataFrame:
     """Each row of ``df`` repeated ``copies`` times (zero or fewer: dropped).
 
-    Rows needing at most ``per_task`` copies are expanded where they are.  A
-    row needing more is first cut into chunks of ``per_task`` copies, the
-    chunks are spread over the cluster, and each chunk is expanded in its own
-    task, so one very repeated row never lands on a single task.
+    A row needing at most ``in_place`` copies is expanded where it is, so no
+    task grows its input more than ``in_place`` times.  A row needing more is
+    cut into chunks of at most ``per_task`` copies; the chunks are spread over
+    a fixed number of partitions (adaptive execution may not merge them back)
+    and each is expanded in its own task, so one very repeated row never
+    lands on a single task.
     """
+    in_place = min(in_place, per_task)
     cols = df.columns
     n = copies.cast("bigint")
     counted = df.withColumn("_copies", n).filter(F.col("_copies") > 0)
-    small = (counted.filter(F.col("_copies") <= per_task)
+    small = (counted.filter(F.col("_copies") <= in_place)
              .withColumn("_one", F.explode(F.array_repeat(F.lit(0), F.col("_copies").cast("int"))))
              .select(*cols))
-    chunks = (counted.filter(F.col("_copies") > per_task)
+    chunks = (counted.filter(F.col("_copies") > in_place)
               .withColumn("_chunk", F.explode(F.sequence(
                   F.lit(0).cast("bigint"), F.floor((F.col("_copies") - 1) / per_task))))
               .withColumn("_size", F.least(F.lit(per_task).cast("bigint"),
                                            F.col("_copies") - F.col("_chunk") * per_task)))
-    # An explicit partition count: adaptive execution would otherwise merge
-    # these few small chunk rows back into one partition.
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = (chunks.repartition(tasks, F.xxhash64(*[F.col(c) for c in cols], F.col("_chunk")))
               .withColumn("_one", F.explode(F.array_repeat(F.lit(0), F.col("_size").cast("int"))))

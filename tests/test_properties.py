@@ -90,3 +90,10 @@ def test_results_do_not_depend_on_partitioning(spark, conformed):
     wide = {tuple(r) for r in cleaning.removed_rows_by_rule(conformed.repartition(13)).collect()}
     narrow = {tuple(r) for r in cleaning.removed_rows_by_rule(conformed.coalesce(1)).collect()}
     assert wide == narrow
+
+
+def test_repeat_rows_in_place_and_chunked_paths_agree(spark):
+    counts = [1, 63, 64, 65, 200, 1000]
+    df = spark.createDataFrame([(i, n) for i, n in enumerate(counts)], "id bigint, n bigint")
+    got = sorted(r.id for r in repeat_rows(df, F.col("n"), per_task=100, in_place=64).collect())
+    assert got == sorted(i for i, n in enumerate(counts) for _ in range(n))
