@@ -11,8 +11,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings that suit these jobs: adaptive execution re-plans joins and
-# shuffle sizes at run time and splits skewed partitions; stateful streams
-# keep their state in RocksDB so it can outgrow executor memory; constraint
+# shuffle sizes at run time and splits skewed partitions; constraint
 # propagation is off because conforming a heavily drifted file adds one alias
 # per recast column, and Catalyst copies constraints once per alias.
 RECOMMENDED_CONF = {
@@ -20,8 +19,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -1,23 +1,34 @@
 """Ingesting monthly trip files from a watched folder as a stream.
 
 Each colour's files are read by a file stream with that colour's file
-layout, conformed, and filtered by the row cleaning rules.  A streaming
-``dropDuplicates`` over the trip columns then drops every trip already seen
-in any earlier file: its state holds one key per distinct trip, so set a
-RocksDB state store for large volumes.
-
-Each micro-batch is written by ``foreachBatch`` into its own ``batch_id``
-partition with a dynamic overwrite.  A batch replayed after a stop rewrites
-the same partition with the same rows, and the checkpoint records progress,
-so stopping and restarting at any point neither loses nor repeats rows.
-When an emission-factor table is given, the batch's enriched trips and its
-CO2 totals per colour, year and month are written beside the cleaned trips;
-totals are kept as per-batch deltas, so late rows update the month of their
-pickup when the deltas are summed.
+layout, conformed, and filtered by the row cleaning rules.  Every
+micro-batch, in ``foreachBatch``:
+
+1. collapses repeated trips within the batch with ``distinct`` (a map-side
+   combined aggregation, so a trip repeated across a third of the batch sends
+   one row per task);
+2. drops trips already stored by earlier batches with a null-safe anti-join
+   against the cleaned table, read only for the pickup months the batch
+   touches (the table is partitioned by batch and pickup month, so the rest
+   is pruned);
+3. writes the new trips into its own ``batch_id`` partitions with a dynamic
+   overwrite.
+
+A batch replayed after a stop sees the same earlier batches (those with a
+lower id) and rewrites the same partitions with the same rows, and the
+checkpoint records which files each batch read, so stopping and restarting
+at any point neither loses nor repeats rows.  When an emission-factor table
+is given, the batch's enriched trips and its CO2 totals per colour, year and
+month are written beside the cleaned trips; totals are kept as per-batch
+deltas, so late rows update the month of their pickup when the deltas are
+summed.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -37,9 +48,12 @@ from cabcarbon.schema import (
 )
 from cabcarbon.sources.monthly import MONTHLY_NAME_IN_PATH
 
+# The stored cleaned trips: trip columns plus their partition columns.
+CLEAN_TABLE_SCHEMA = struct_type(TRIP_FIELDS + (("batch_id", "bigint"), ("pickup_month", "string")))
+
 
 def _zero_normalised(name: str, sql_type: str):
-    # -0.0 and 0.0 must meet as one key in the deduplication state.
+    # -0.0 and 0.0 are one trip; store the canonical 0.0.
     c = F.col(name)
     if sql_type == "double":
         return F.when(c == 0, F.lit(0.0)).otherwise(c).alias(name)
@@ -85,26 +99,55 @@ class TripFileStream:
         return union_all(frames)
 
     def cleaned_stream(self) -> DataFrame:
-        """Rows passing every cleaning rule, each distinct trip once ever."""
+        """Arriving rows that pass every row cleaning rule, -0.0 read as 0.0."""
         kept = self.conformed_stream().filter(keeps_all(self.rules))
-        return (kept.select(*[_zero_normalised(n, t) for n, t in TRIP_FIELDS])
-                .dropDuplicates(list(TRIP_COLUMNS)))
+        return kept.select(*[_zero_normalised(n, t) for n, t in TRIP_FIELDS])
 
-    def _write_partition(self, df: DataFrame, table: str) -> None:
+    def _write_partition(self, df: DataFrame, table: str, *partitions: str) -> None:
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self._path(table)))
+         .partitionBy("batch_id", *partitions).parquet(self._path(table)))
 
-    def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._write_partition(batch.withColumn("batch_id", F.lit(batch_id)), "clean")
-        if self.factors is None:
-            return
-        new_rows = (self.spark.read.parquet(self._path("clean"))
+    def _earlier_trips(self, batch_id: int, months: list) -> DataFrame | None:
+        """Cleaned trips of earlier batches in the given pickup months, or None."""
+        try:
+            stored = self.spark.read.schema(CLEAN_TABLE_SCHEMA).parquet(self._path("clean"))
+        except Exception:
+            # No batch has been written yet.
+            return None
+        month = F.col("pickup_month")
+        wanted = month.isin([m for m in months if m is not None])
+        if None in months:
+            wanted = wanted | month.isNull()
+        return stored.filter((F.col("batch_id") < batch_id) & wanted)
+
+    def _store_new_trips(self, batch: DataFrame, batch_id: int) -> None:
+        rows = (batch.distinct()
+                .withColumn("pickup_month", F.substring(F.col("pickup_datetime").cast("string"), 1, 7))
+                .persist(StorageLevel.MEMORY_AND_DISK))
+        try:
+            months = [r[0] for r in rows.select("pickup_month").distinct().collect()]
+            earlier = self._earlier_trips(batch_id, months)
+            if earlier is not None:
+                same = reduce(lambda a, b: a & b, [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}"))
+                                                   for c in (*TRIP_COLUMNS, "pickup_month")])
+                rows = rows.alias("new").join(earlier.alias("old"), same, "left_anti")
+            self._write_partition(rows.withColumn("batch_id", F.lit(batch_id)), "clean", "pickup_month")
+        finally:
+            rows.unpersist()
+
+    def _store_derived(self, batch_id: int) -> None:
+        new_rows = (self.spark.read.schema(CLEAN_TABLE_SCHEMA).parquet(self._path("clean"))
                     .filter(F.col("batch_id") == batch_id).select(*TRIP_COLUMNS))
         enriched = enrich_trips(new_rows, self.factors)
         self._write_partition(enriched.withColumn("batch_id", F.lit(batch_id)), "enriched")
         delta = co2_totals_by_year_month(enriched)
         self._write_partition(delta.withColumn("batch_id", F.lit(batch_id)), "totals_delta")
 
+    def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self._store_new_trips(batch, batch_id)
+        if self.factors is not None:
+            self._store_derived(batch_id)
+
     def start(self, available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
         """Start (or restart from the checkpoint).
 
@@ -127,9 +170,12 @@ class TripFileStream:
             return None
 
     def cleaned_trips(self) -> DataFrame:
-        """Every cleaned trip ingested so far."""
-        out = self._read("clean", TRIP_COLUMNS)
-        return out if out is not None else self.spark.createDataFrame([], struct_type(TRIP_FIELDS))
+        """Every cleaned trip ingested so far, each once."""
+        try:
+            stored = self.spark.read.schema(CLEAN_TABLE_SCHEMA).parquet(self._path("clean"))
+            return stored.select(*TRIP_COLUMNS)
+        except Exception:
+            return self.spark.createDataFrame([], struct_type(TRIP_FIELDS))
 
     def enriched_trips(self) -> DataFrame:
         """Every enriched trip ingested so far."""

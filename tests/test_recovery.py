@@ -18,12 +18,11 @@ class FailingOnce(TripFileStream):
 
     failed = False
 
-    def _write_batch(self, batch, batch_id):
+    def _store_derived(self, batch_id):
         if not FailingOnce.failed:
-            self._write_partition(batch.withColumn("batch_id", F.lit(batch_id)), "clean")
             FailingOnce.failed = True
             raise RuntimeError("stopped mid-batch")
-        super()._write_batch(batch, batch_id)
+        super()._store_derived(batch_id)
 
 
 def test_replayed_batch_neither_loses_nor_repeats(spark, sf0001, scratch):

@@ -41,3 +41,18 @@ def test_hot_trip_copies_spread_over_tasks(spark):
     per_task = quarantined.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
     assert sum(per_task) == HOT_COPIES - 1
     assert max(per_task) <= COPIES_PER_TASK
+
+
+def test_stream_collapses_a_hot_trip_within_a_batch(spark, scratch):
+    from cabcarbon.streaming.ingest import TripFileStream
+
+    watch, out = f"{scratch}/watch", f"{scratch}/out"
+    conformed = hot_frame(spark)
+    raw = conformed.select(F.col("VendorID"), F.col("pickup_datetime").alias("tpep_pickup_datetime"),
+                           F.col("dropoff_datetime").alias("tpep_dropoff_datetime"), "passenger_count",
+                           "trip_distance", "fare_amount",
+                           F.lit("yellow_tripdata_2024-01.parquet").alias("source_file"))
+    raw.write.partitionBy("source_file").parquet(watch)
+    stream = TripFileStream(spark, watch, out, colours=("yellow",), file_glob="source_file={colour}_tripdata_*")
+    stream.start().awaitTermination()
+    assert stream.cleaned_trips().count() == 2
