@@ -272,6 +272,12 @@ def extreme_months(spark, tables_dir):
     return _extremes(spark, tables_dir, "month", "month", month_name)
 
 
+def dropoff_zone_co2(spark, tables_dir):
+    """Trips, total and mean CO2 per colour and drop-off zone."""
+    result = totals.dropoff_zone_co2(enriched_trips(spark, tables_dir))
+    return result.orderBy("taxi_type", F.desc("total_kg"), "DOLocationID")
+
+
 def speed_profile_by_hour(spark, tables_dir):
     """Trips, mean speed and mean CO2 per colour and pickup hour."""
     result = stats.speed_profile_by_hour(enriched_trips(spark, tables_dir))

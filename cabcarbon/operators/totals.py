@@ -70,19 +70,29 @@ def co2_totals_by_year_month(trips: DataFrame) -> DataFrame:
                  F.coalesce(F.sum("trip_co2_kgs"), F.lit(0.0)).alias("total_kg")))
 
 
-def pickup_zone_co2(trips: DataFrame) -> DataFrame:
-    """Trips, total and mean kg of CO2 per colour and pickup zone.
+def zone_co2(trips: DataFrame, zone_column: str = "PULocationID") -> DataFrame:
+    """Trips, total and mean kg of CO2 per colour and zone (pickup by default).
 
-    Ranks the zones whose pickups emit most.  A busy zone (an airport can
-    hold a large share of all trips) is combined on the map side, so it sends
-    one partial row per task, not its trips.
+    Ranks the zones whose trips emit most.  A busy zone (an airport can hold a
+    large share of all trips) is combined on the map side, so it sends one
+    partial row per task, not its trips.
     """
     co2 = F.col("trip_co2_kgs")
     return (trips.filter(co2.isNotNull())
-            .groupBy("taxi_type", "PULocationID")
+            .groupBy("taxi_type", zone_column)
             .agg(F.count(F.lit(1)).alias("trips"), F.sum(co2).alias("total_kg"), F.avg(co2).alias("avg_co2_kgs")))
 
 
+def pickup_zone_co2(trips: DataFrame) -> DataFrame:
+    """``zone_co2`` by pickup zone."""
+    return zone_co2(trips, "PULocationID")
+
+
+def dropoff_zone_co2(trips: DataFrame) -> DataFrame:
+    """``zone_co2`` by drop-off zone."""
+    return zone_co2(trips, "DOLocationID")
+
+
 # Largest lookup read into a scenario list; beyond it the job refuses.
 MAX_SCENARIO_VEHICLE_TYPES = 10_000
 

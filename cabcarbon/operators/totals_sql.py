@@ -36,3 +36,5 @@ miles AS (SELECT taxi_type, sum(trip_distance) AS total_miles FROM enriched
 SELECT m.taxi_type, v.vehicle_type, v.fuel_type, v.co2_grams_per_mile, m.total_miles,
        m.total_miles * v.co2_grams_per_mile / 1000.0 AS total_kg
 FROM miles m, vehicle_emissions v"""
+
+DROPOFF_ZONE_CO2_SQL = PICKUP_ZONE_CO2_SQL.replace("PULocationID", "DOLocationID")

@@ -57,6 +57,7 @@ CASES = {
     "co2_totals_by_year_month": (jobs.co2_totals_by_year_month, totals_sql.CO2_TOTALS_BY_YEAR_MONTH_SQL),
     "emissions_report": (jobs.emissions_report, report_sql.EMISSIONS_REPORT_SQL),
     "pickup_zone_co2": (jobs.pickup_zone_co2, totals_sql.PICKUP_ZONE_CO2_SQL),
+    "dropoff_zone_co2": (jobs.dropoff_zone_co2, totals_sql.DROPOFF_ZONE_CO2_SQL),
     "speed_profile_by_hour": (jobs.speed_profile_by_hour, stats_sql.SPEED_PROFILE_BY_HOUR_SQL),
     "fleet_factor_scenarios": (jobs.fleet_factor_scenarios, totals_sql.FLEET_FACTOR_SCENARIOS_SQL),
     "check_export_columns": (jobs.check_export_columns, export_analysis_sql.CHECK_EXPORT_COLUMNS_SQL),
