@@ -33,11 +33,17 @@ def build_session(app_name: str = "cabcarbon", master: str | None = None,
     return builder.getOrCreate()
 
 
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        # No SparkContext on this client (for example Spark Connect).
+        return None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as configured for this session."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    root = _context_checkpoint_dir(spark) or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         raise RuntimeError(
             "no shared folder for stored tables: set spark.checkpoint.dir "
@@ -45,11 +51,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint`` use the configured shared folder; return it."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-    return spark.sparkContext.getCheckpointDir()
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make ``DataFrame.checkpoint`` use the configured shared folder."""
+    if _context_checkpoint_dir(spark) is None:
+        try:
+            spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+        except Exception:
+            # Without a SparkContext the server's own setting applies.
+            pass
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
