@@ -26,9 +26,14 @@ SELECT taxi_type, year(pickup_datetime) AS year, month(pickup_datetime) AS month
        coalesce(sum(trip_co2_kgs), 0.0)::DOUBLE AS total_kg
 FROM enriched GROUP BY ALL"""
 
-PICKUP_ZONE_CO2_SQL = f"""WITH {ENRICHED_CHAIN}
-SELECT taxi_type, PULocationID, count(*) AS trips, sum(trip_co2_kgs) AS total_kg, avg(trip_co2_kgs) AS avg_co2_kgs
-FROM enriched WHERE trip_co2_kgs IS NOT NULL GROUP BY taxi_type, PULocationID"""
+def zone_co2_sql(zone_column: str) -> str:
+    return (f"WITH {ENRICHED_CHAIN}\n"
+            f"SELECT taxi_type, {zone_column}, count(*) AS trips, sum(trip_co2_kgs) AS total_kg, "
+            f"avg(trip_co2_kgs) AS avg_co2_kgs\n"
+            f"FROM enriched WHERE trip_co2_kgs IS NOT NULL GROUP BY taxi_type, {zone_column}")
+
+
+PICKUP_ZONE_CO2_SQL = zone_co2_sql("PULocationID")
 
 FLEET_FACTOR_SCENARIOS_SQL = f"""WITH {ENRICHED_CHAIN},
 miles AS (SELECT taxi_type, sum(trip_distance) AS total_miles FROM enriched
@@ -37,4 +42,4 @@ SELECT m.taxi_type, v.vehicle_type, v.fuel_type, v.co2_grams_per_mile, m.total_m
        m.total_miles * v.co2_grams_per_mile / 1000.0 AS total_kg
 FROM miles m, vehicle_emissions v"""
 
-DROPOFF_ZONE_CO2_SQL = PICKUP_ZONE_CO2_SQL.replace("PULocationID", "DOLocationID")
+DROPOFF_ZONE_CO2_SQL = zone_co2_sql("DOLocationID")
