@@ -26,6 +26,7 @@ SELECT taxi_type, year(pickup_datetime) AS year, month(pickup_datetime) AS month
        coalesce(sum(trip_co2_kgs), 0.0)::DOUBLE AS total_kg
 FROM enriched GROUP BY ALL"""
 
+
 def zone_co2_sql(zone_column: str) -> str:
     return (f"WITH {ENRICHED_CHAIN}\n"
             f"SELECT taxi_type, {zone_column}, count(*) AS trips, sum(trip_co2_kgs) AS total_kg, "
