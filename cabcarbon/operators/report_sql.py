@@ -24,6 +24,6 @@ answers AS (
   SELECT taxi_type, 'heaviest_' || bucket_kind, {bucket_label('heaviest_bucket')}, heaviest_avg_kgs FROM extremes
   UNION ALL
   SELECT taxi_type, 'lightest_' || bucket_kind, {bucket_label('lightest_bucket')}, lightest_avg_kgs FROM extremes)
-SELECT *, CAST(CAST(value AS DECIMAL(38, 6)) AS VARCHAR) AS value_text FROM answers"""
+SELECT *, CAST(CAST(round(value, 12) AS DECIMAL(38, 6)) AS VARCHAR) AS value_text FROM answers"""
 
 EMISSIONS_REPORT_SQL = f"WITH {ENRICHED_CHAIN},\n{REPORT_BODY}"

@@ -43,3 +43,11 @@ def test_whole_numbers_and_timestamps(spark):
     df = spark.createDataFrame([(c,) for c in stamps], "c string")
     got = [None if r[0] is None else str(r[0]) for r in df.select(wall_clock_timestamp(F.col("c"))).collect()]
     assert got == ["2024-02-29 23:59:59", None, None, None, "2024-01-01 10:00:00.500000", None]
+
+
+def test_fixed_decimals_rounds_decimal_halves_up_whatever_the_noise(spark):
+    from cabcarbon.functions.numbers import fixed_decimals
+    values = [1.5660425, 1.5660424999999998, 1.56604249, 0.0000005, -0.5, 37.2, 1e300, None]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    got = [r[0] for r in df.select(fixed_decimals(F.col("v"))).collect()]
+    assert got == ["1.566043", "1.566043", "1.566042", "0.000001", "-0.500000", "37.200000", None, None]
