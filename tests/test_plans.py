@@ -46,3 +46,17 @@ def test_report_shuffles_trip_rows_once(spark, sf0001):
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert wide_exchanges(plan) == 1
+
+
+def test_dedupe_combines_copies_before_its_shuffle(spark, sf0001):
+    # A partial aggregate right below the wide exchange: each task sends one
+    # row per distinct trip, however many copies of it the task read.
+    df = jobs.cleaned_trips(spark, sf0001)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    plan = plan.split("== Final Plan ==", 1)[1].split("== Initial Plan ==", 1)[0]
+    lines = plan.splitlines()
+    wide = [i for i, line in enumerate(lines) if "Exchange hashpartitioning(" in line
+            and line.split("Exchange hashpartitioning(", 1)[1].split("), ", 1)[0].count(",") >= 10]
+    assert len(wide) == 1
+    assert "HashAggregate" in lines[wide[0] + 1]
