@@ -18,7 +18,7 @@ from cabcarbon.llm.common import Cut, refine_cuts, running_total, store
 
 # A position along a dimension: its value, then the text's hash, then the row's.
 VALUE_BITS, TEXT_BITS, ROW_BITS = 12, 24, 16
-DIGIT = 12
+DIGIT = (VALUE_BITS + TEXT_BITS) // 2
 # A cut moves to the border of a group of equal texts if that shifts the
 # halves by no more than this part of a shard.
 SLACK = 0.01
@@ -26,15 +26,30 @@ SLACK = 0.01
 
 @dataclass
 class Node:
-    """A box of the tree: its leaves are numbered from ``first``; ``dim`` is set once it is measured."""
+    """A box of the tree: its range along each dimension, its bytes, and its leaves, numbered from ``first``."""
 
+    box: list[tuple[int, int]]
+    size: float
     leaves: int
     first: int = 0
-    dim: int = 0
     cut: int = 0
     low: Node | None = None
     high: Node | None = None
 
+    @property
+    def dim(self) -> int:
+        """The widest dimension."""
+        return max(range(len(self.box)), key=lambda i: self.box[i][1] - self.box[i][0])
+
+    def split(self, cut: int, below: float) -> list[Node]:
+        """Cuts the box where ``below`` bytes lie under ``cut``; the halves with more than one leaf."""
+        half = self.leaves // 2
+        (start, end), dim = self.box[self.dim], self.dim
+        boxes = [[*self.box[:dim], part, *self.box[dim + 1:]] for part in ((start, cut), (cut, end))]
+        self.cut, self.low, self.high = cut, Node(boxes[0], below, half, self.first), Node(
+            boxes[1], self.size - below, self.leaves - half, self.first + half)
+        return [child for child in (self.low, self.high) if child.leaves > 1]
+
     def place(self) -> Column:
         """The number of the leaf, or of the first leaf below an open node."""
         if self.low is None:
@@ -58,23 +73,18 @@ def _positions(dims: list[Column], text: str, row: Column) -> list[Column]:
             for i, d in enumerate(dims)]
 
 
-def _cut_keys(rows: DataFrame, wanted: dict[int, float], slack: float) -> dict[int, int]:
-    """For each node the key below which its rows weigh nearly what is wanted."""
+def _cuts(rows: DataFrame, wanted: dict[int, float], slack: float) -> dict[int, tuple[int, float]]:
+    """For each node a key, and the weight below it, which is nearly what is wanted."""
     cuts = {node: Cut(weight) for node, weight in wanted.items()}
-    for shift in range(VALUE_BITS + TEXT_BITS - DIGIT, -1, -DIGIT):
+    for shift in (DIGIT, 0):
         cuts = refine_cuts(rows, cuts, shift + ROW_BITS, DIGIT)
     # Each cut now lies within one group of equal texts.
-    keys, split = {}, {}
-    for node, cut in cuts.items():
-        missing = cut.wanted - cut.below
-        if min(missing, cut.weight - missing) <= slack:
-            keys[node] = (cut.prefix + (missing > cut.weight / 2)) << ROW_BITS
-        else:
-            split[node] = cut
-    if split:
-        keys |= {node: cut.prefix + (cut.wanted - cut.below > cut.weight / 2)
-                 for node, cut in refine_cuts(rows, split, 0, ROW_BITS).items()}
-    return keys
+    bits = dict.fromkeys(cuts, ROW_BITS)
+    if split := {n: c for n, c in cuts.items() if min(c.wanted - c.below, c.weight - c.wanted + c.below) > slack}:
+        cuts |= refine_cuts(rows, split, 0, ROW_BITS)
+        bits |= dict.fromkeys(split, 0)
+    past = {n: c.wanted - c.below > c.weight / 2 for n, c in cuts.items()}
+    return {n: ((c.prefix + past[n]) << bits[n], c.below + past[n] * c.weight) for n, c in cuts.items()}
 
 
 def kd_shards(docs: DataFrame, dims: dict[str, Column], shards: int | None = None, target_bytes: int | None = None,
@@ -93,25 +103,15 @@ def kd_shards(docs: DataFrame, dims: dict[str, Column], shards: int | None = Non
         F.col(key), (F.coalesce(F.octet_length(text), F.lit(0)) + overhead).cast("long").alias("size"),
         F.crc32(F.coalesce(F.col(text), F.lit(""))).alias("text_crc32"), row.alias("turn"),
         *_positions(list(dims.values()), text, row)), "shard-points")
-    total = points.agg(F.sum("size")).first()[0] or 0
-    shards = shards or max(1, round(total / target_bytes))
-    root = Node(shards)
+    ends = [f(f"at{i}") for i in range(len(dims)) for f in (F.min, F.max)]
+    total, *ends = points.agg(F.sum("size"), *ends).first()
+    shards = shards or max(1, round((total or 0) / target_bytes))
+    root = Node(list(zip(ends[::2], ends[1::2])), total, shards)
     level = [root] if total and shards > 1 else []
     while level:
-        placed = points.withColumn("node", root.place())
-        ranges = F.array(*[F.max(f"at{i}") - F.min(f"at{i}") for i in range(len(dims))])
-        boxes = {r.node: r for r in placed.groupBy("node").agg(F.sum("size").alias("size"), ranges.alias("ranges"))
-                 .collect()}
-        level = [n for n in level if n.first in boxes]  # a box without rows stays whole
-        for n in level:
-            n.dim = max(range(len(dims)), key=boxes[n.first].ranges.__getitem__)
-        keyed = placed.select("node", root.position().alias("key"), F.col("size").alias("weight"))
-        wanted = {n.first: boxes[n.first].size * (n.leaves // 2) / n.leaves for n in level}
-        cuts = _cut_keys(keyed, wanted, SLACK * total / shards)
-        for n in level:
-            half = n.leaves // 2
-            n.cut, n.low, n.high = cuts[n.first], Node(half, n.first), Node(n.leaves - half, n.first + half)
-        level = [child for n in level for child in (n.low, n.high) if child.leaves > 1]
+        keyed = points.select(root.place().alias("node"), root.position().alias("key"), F.col("size").alias("weight"))
+        cuts = _cuts(keyed, {n.first: n.size * (n.leaves // 2) / n.leaves for n in level}, SLACK * total / shards)
+        level = [child for n in level for child in n.split(*cuts[n.first])]
     placed = points.select(key, "size", "text_crc32", "turn", root.place().alias("shard"), F.lit(1).alias("one"))
     return (running_total(placed, ["shard"], "turn", [key, "size"], "one", "slot")
             .select(key, "size", "text_crc32", "shard", (F.col("slot") - 1).alias("slot")))
