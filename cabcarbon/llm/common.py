@@ -104,24 +104,23 @@ def refine_cuts(rows: DataFrame, cuts: dict[int, Cut], shift: int, digit: int) -
     """Each cut one digit of ``digit`` bits finer; ``shift`` bits remain below it.
 
     ``rows`` has ``node``, ``key`` (a non-negative long) and ``weight``.  One
-    aggregation serves all nodes, and one row for each comes back.  Where a
-    node weighs no more than wanted, the cut is past its last row.
+    aggregation serves all nodes; at most 2 ** digit sums for each come back.
+    Where a node weighs no more than wanted, the cut is past its last row.
     """
-    def of_node(values: dict[int, float]) -> Column:
-        return F.element_at(F.create_map(*[F.lit(x) for pair in values.items() for x in pair]), F.col("node"))
-
-    here = F.shiftright("key", shift + digit) == of_node({node: cut.prefix for node, cut in cuts.items()})
-    bins = rows.filter(here).groupBy("node", F.shiftright("key", shift).alias("bin")).agg(
-        F.sum("weight").alias("weight"))
-    wanted = of_node({node: float(cut.wanted - cut.below) for node, cut in cuts.items()})
-    total = F.sum("weight").over(Window.partitionBy("node").orderBy("bin"))
-    reached = (bins.withColumn("total", total).filter(F.col("total") > wanted)
-               .groupBy("node").agg(F.min(F.struct("bin", "total", "weight")).alias("at")).select("node", "at.*"))
-    found = {r.node: r for r in reached.collect()}
-    return {node: cut._replace(prefix=found[node].bin, weight=found[node].weight,
-                               below=cut.below + found[node].total - found[node].weight)
-            if node in found else cut._replace(prefix=(cut.prefix + 1) << digit, below=cut.below + cut.weight, weight=0)
-            for node, cut in cuts.items()}
+    prefixes = F.create_map(*[F.lit(x) for node, cut in cuts.items() for x in (node, cut.prefix)])
+    here = F.shiftright("key", shift + digit) == F.element_at(prefixes, F.col("node"))
+    sums = (rows.filter(here).groupBy("node", F.shiftright("key", shift).alias("prefix"))
+            .agg(F.sum("weight").alias("weight")).collect())
+    finer = {node: cut._replace(prefix=(cut.prefix + 1) << digit, below=cut.below + cut.weight, weight=0)
+             for node, cut in cuts.items()}
+    below = {node: cut.below for node, cut in cuts.items()}
+    for r in sorted(sums):
+        if r.node in below:
+            if below[r.node] + r.weight > cuts[r.node].wanted:
+                finer[r.node] = cuts[r.node]._replace(prefix=r.prefix, below=below.pop(r.node), weight=r.weight)
+            else:
+                below[r.node] += r.weight
+    return finer
 
 
 def text_blocks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -20,8 +20,8 @@ from cabcarbon.llm.common import WORD, Cut, broadcast_if_small, refine_cuts, run
 
 SEED = 20
 # Virtual times are compared as integers of this many bits, 2 at the fair end.
-TIME_BITS = 42
-DIGIT = 14
+TIME_BITS = 48
+DIGIT = 12
 
 
 def repeating_weights(docs: DataFrame, weights: tuple[float, ...], source: str = "source") -> DataFrame:

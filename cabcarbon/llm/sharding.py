@@ -18,7 +18,7 @@ from cabcarbon.llm.common import Cut, refine_cuts, running_total, store
 
 # A position along a dimension: its value, then the text's hash, then the row's.
 VALUE_BITS, TEXT_BITS, ROW_BITS = 12, 24, 16
-DIGIT = (VALUE_BITS + TEXT_BITS) // 2
+DIGIT = 12
 # A cut moves to the border of a group of equal texts if that shifts the
 # halves by no more than this part of a shard.
 SLACK = 0.01
@@ -76,7 +76,7 @@ def _positions(dims: list[Column], text: str, row: Column) -> list[Column]:
 def _cuts(rows: DataFrame, wanted: dict[int, float], slack: float) -> dict[int, tuple[int, float]]:
     """For each node a key, and the weight below it, which is nearly what is wanted."""
     cuts = {node: Cut(weight) for node, weight in wanted.items()}
-    for shift in (DIGIT, 0):
+    for shift in (2 * DIGIT, DIGIT, 0):
         cuts = refine_cuts(rows, cuts, shift + ROW_BITS, DIGIT)
     # Each cut now lies within one group of equal texts.
     bits = dict.fromkeys(cuts, ROW_BITS)
