@@ -31,11 +31,9 @@ def copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", all_di
     """
     clean = docs.select(F.col(key), F.xxhash64(text).alias("text_key"), normalised(text).alias("clean"))
     marks = [F.length("clean").alias("length"), F.xxhash64(F.left("clean", F.lit(BEGINNING))).alias("beginning")]
-    marked = store(clean.select(*marks), "text-marks")
-    lengths = marked.groupBy("length").count().filter("count > 1").select("length")
-    shared = store(marked.join(lengths, "length", "left_semi").groupBy("length", "beginning").count()
-                   .filter("count > 1").select(F.col("length").alias("__length"), F.col("beginning").alias("__begin")),
-                   "shared-marks")
+    # Rows alone with their length are alone with length and beginning too: one grouping finds both.
+    shared = store(clean.select(*marks).groupBy(F.col("length").alias("__length"), F.col("beginning").alias("__begin"))
+                   .count().filter("count > 1").drop("count"), "shared-marks")
 
     again = clean.select("*", *marks)
     open_rows = again.join(broadcast_if_small(shared), same(again, shared, {"length": "__length", "beginning": "__begin"}),
