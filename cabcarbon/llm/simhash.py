@@ -6,10 +6,11 @@ variant of every segment with one bit left out, so such pairs share a key; they
 are found by equality joins and verified by their distance.
 
 A group of many near copies shares keys in every combination.  It is first
-joined through the smallest fingerprint of each key, which takes one comparison
-a row.  Only keys whose fingerprints are then still in different components are
-compared further, so the work does not grow with the square of the group, and
-no link between different components is missed.
+joined through one hub of each key, the fingerprint with the most documents,
+which takes one comparison a row.  Where a key has three or more fingerprints,
+those in another component than the hub's are then compared with all others of
+the key.  So the work does not grow with the square of the group, and no link
+between different components is missed.
 """
 
 from __future__ import annotations
@@ -80,37 +81,36 @@ def _near(a: str, b: str, most_bits: int) -> F.Column:
 
 
 def fingerprint_components(prints: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
-    """(print, component) for the fingerprints that have others within ``most_bits``.
+    """(print, component) for every one of some distinct fingerprints.
 
-    ``prints`` holds distinct fingerprints; ``most_bits`` is at most 4.
+    ``prints`` has print and docs, the number of its documents; ``most_bits``
+    is at most 4.  A component is named after one of its fingerprints.
     """
     if not 0 <= most_bits <= MOST_BITS:
         raise ValueError(f"segments find up to {MOST_BITS} differing bits, not {most_bits}")
-    keyed = prints.select("print", _segment_keys().alias("key"))
-    shared = (keyed.groupBy("key").agg(F.min("print").alias("hub"), F.max("print").alias("top"))
-              .filter("hub < top").select("key", "hub"))
-    members = store(keyed.join(shared, "key"), "shared-keys")
-    links = members.filter((F.col("print") != F.col("hub")) & _near("print", "hub", most_bits))
-    first = connected_components(links.select(F.col("hub").alias("a"), F.col("print").alias("b")))
-
-    # What the hubs left apart: rows outside a key's largest component against all others of the key.
-    of = first.withColumnRenamed("node", "print")
-    placed = store(members.select("key", "print").join(of, "print", "left")
-                   .select("key", "print", F.coalesce("component", "print").alias("component")), "placed-keys")
-    sizes = placed.groupBy("key", "component").count()
-    largest = store(sizes.groupBy("key").agg(F.max_by("component", "count").alias("largest"),
-                                             F.count("*").alias("parts")).filter("parts > 1").select("key", "largest"),
-                    "mixed-keys")
-    apart = store(placed.join(largest, "key"), "mixed-rows")
-    outside = apart.filter("component != largest").select("key", F.col("print").alias("other"),
-                                                          F.col("component").alias("beside"))
-    pairs = apart.join(outside, (apart["key"] == outside["key"]) & (F.col("component") != F.col("beside"))
-                       & _near("print", "other", most_bits))
+    keyed = prints.select("print", "docs", _segment_keys().alias("key"))
+    heaviest = F.least("docs", F.lit(1 << 30)) * (1 << 32) + F.hash("print")
+    hubs = store(keyed.groupBy(F.col("key").alias("hub_key")).agg(F.max_by("print", heaviest).alias("hub"),
+                                                                  F.count("*").alias("prints"))
+                 .filter("prints > 1"), "print-hubs")
+    to_hub = keyed.join(broadcast_if_small(hubs), (F.col("key") == F.col("hub_key")) & (F.col("print") != F.col("hub"))
+                        & _near("print", "hub", most_bits))
+    first = connected_components(to_hub.select(F.col("hub").alias("a"), F.col("print").alias("b")))
+
+    placed = store(prints.join(first.withColumnRenamed("node", "print"), "print", "left")
+                   .select("print", F.coalesce("component", "print").alias("component")), "placed-prints")
+    crowded = hubs.filter("prints > 2").join(placed.withColumnRenamed("component", "hub_component"),
+                                             F.col("hub") == F.col("print")).select("hub_key", "hub_component")
+    crowded = store(crowded, "crowded-keys")
+    keyed = placed.select("print", "component", _segment_keys().alias("key"))
+    apart = store(keyed.join(broadcast_if_small(crowded), (F.col("key") == F.col("hub_key"))
+                             & (F.col("component") != F.col("hub_component")))
+                  .select("hub_key", F.col("print").alias("other"), F.col("component").alias("beside")), "apart-prints")
+    pairs = keyed.join(broadcast_if_small(apart), (F.col("key") == F.col("hub_key"))
+                       & (F.col("component") != F.col("beside")) & _near("print", "other", most_bits))
     second = connected_components(pairs.select(F.col("component").alias("a"), F.col("beside").alias("b")))
-    merged = second.select(F.col("node").alias("component"), F.col("component").alias("merged"))
-    alone = second.join(first, second["node"] == first["component"], "left_anti").select("node", F.col("node").alias("component"))
-    return (first.union(alone).join(merged, "component", "left")
-            .select(F.col("node").alias("print"), F.coalesce("merged", "component").alias("component")))
+    return (placed.join(second.select(F.col("node").alias("component"), F.col("component").alias("merged")),
+                        "component", "left").select("print", F.coalesce("merged", "component").alias("component")))
 
 
 def near_duplicates(docs: DataFrame, words: int = 4, most_bits: int = MOST_BITS, key: str = "doc_id",
@@ -123,10 +123,9 @@ def near_duplicates(docs: DataFrame, words: int = 4, most_bits: int = MOST_BITS,
     """
     marked = store(add_fingerprints(docs.select(F.col(key), F.col(text)), words, text)
                    .select(key, F.xxhash64(text).alias("text_key"), "fingerprint"), "fingerprints")
-    prints = store(marked.groupBy(F.col("fingerprint").alias("print")).agg(F.min(key).alias("first")), "prints")
-    groups = fingerprint_components(prints.select("print"), most_bits)
-    placed = store(prints.join(groups, "print", "left")
-                   .select("print", "first", F.coalesce("component", "print").alias("component")), "print-groups")
+    prints = store(marked.groupBy(F.col("fingerprint").alias("print"))
+                   .agg(F.min(key).alias("first"), F.count("*").alias("docs")), "prints")
+    placed = store(prints.join(fingerprint_components(prints, most_bits), "print"), "print-groups")
     smallest = placed.groupBy("component").agg(F.min("first").alias("component_id"))
     named = store(placed.join(smallest, "component").select("print", "component_id"), "print-ids")
     return (marked.join(broadcast_if_small(named), marked["fingerprint"] == named["print"])
