@@ -26,8 +26,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 # The split of byte-level BPE: English contractions, words, numbers, other signs, white space.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Characters of text, and pieces remembered, that one task holds at a time.
-BLOCK_CHARS = 6_000_000
-KNOWN_PIECES = 400_000
+BLOCK_CHARS = 4_000_000
+KNOWN_PIECES = 200_000
 
 
 def byte_characters() -> dict[str, int]:
