@@ -93,7 +93,7 @@ def fingerprint_components(prints: DataFrame, most_bits: int = MOST_BITS) -> Dat
     hubs = store(keyed.groupBy(F.col("key").alias("hub_key")).agg(F.max_by("print", heaviest).alias("hub"),
                                                                   F.count("*").alias("prints"))
                  .filter("prints > 1"), "print-hubs")
-    to_hub = keyed.join(broadcast_if_small(hubs), (F.col("key") == F.col("hub_key")) & (F.col("print") != F.col("hub"))
+    to_hub = keyed.join(hubs, (F.col("key") == F.col("hub_key")) & (F.col("print") != F.col("hub"))
                         & _near("print", "hub", most_bits))
     first = connected_components(to_hub.select(F.col("hub").alias("a"), F.col("print").alias("b")))
 
