@@ -93,31 +93,17 @@ def dropoff_zone_co2(trips: DataFrame) -> DataFrame:
     return zone_co2(trips, "DOLocationID")
 
 
-# Largest lookup read into a scenario list; beyond it the job refuses.
-MAX_SCENARIO_VEHICLE_TYPES = 10_000
-
-SCENARIO_SCHEMA = ("taxi_type string, vehicle_type string, fuel_type string, co2_grams_per_mile bigint, "
-                   "total_miles double, total_kg double")
-
-
 def fleet_factor_scenarios(trips: DataFrame, factors: DataFrame) -> DataFrame:
     """Total CO2 per colour if its fleet drove its miles in each vehicle type.
 
     Compares the fleets' actual emissions with electric, hybrid, diesel and
     other vehicle types of the lookup.  Miles per colour are one map-side
-    combined sum; the lookup rows (at most ``MAX_SCENARIO_VEHICLE_TYPES``,
-    checked) are fetched once and applied to those few rows as a literal list.
+    combined sum, joined to the lookup's rows repeated for each colour.
     """
-    rows = (factors.select("vehicle_type", "fuel_type", F.col("co2_grams_per_mile").cast("bigint"))
-            .limit(MAX_SCENARIO_VEHICLE_TYPES + 1).collect())
-    if len(rows) > MAX_SCENARIO_VEHICLE_TYPES:
-        raise ValueError(f"more than {MAX_SCENARIO_VEHICLE_TYPES} vehicle types in the emission factors")
     miles = (trips.filter(F.col("trip_distance").isNotNull())
              .groupBy("taxi_type").agg(F.sum("trip_distance").alias("total_miles")))
-    if not rows:
-        return trips.sparkSession.createDataFrame([], SCENARIO_SCHEMA)
-    scenarios = F.array(*[F.struct(F.lit(v).alias("vehicle_type"), F.lit(f).alias("fuel_type"),
-                                   F.lit(g).cast("bigint").alias("co2_grams_per_mile")) for v, f, g in rows])
-    return (miles.select("taxi_type", "total_miles", F.inline(scenarios))
+    colours = F.explode(F.array(*map(F.lit, COLOURS))).alias("taxi_type")
+    scenarios = factors.select("vehicle_type", "fuel_type", F.col("co2_grams_per_mile").cast("bigint"), colours)
+    return (scenarios.join(miles, "taxi_type")
             .select("taxi_type", "vehicle_type", "fuel_type", "co2_grams_per_mile", "total_miles",
                     (F.col("total_miles") * F.col("co2_grams_per_mile") / F.lit(1000.0)).alias("total_kg")))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +29,7 @@ from cabcarbon.sources.monthly import (
     probe_files,
     read_probed,
 )
+from cabcarbon.sources.tables import path_missing
 
 TRIP_PARTITIONS = ("taxi_type", "source_file")
 
@@ -97,8 +99,10 @@ def completed_files(spark: SparkSession, progress_path: str) -> set[str]:
     """
     try:
         rows = spark.read.parquet(progress_path).select("source_file").distinct().collect()
-    except Exception:
-        return set()
+    except AnalysisException as error:
+        if path_missing(error):
+            return set()
+        raise
     return {r[0] for r in rows}
 
 

@@ -8,13 +8,15 @@ Stages, each stored under one output folder and marked complete when done:
 4. ``analyse``: read the exports back, prepare them, and store the report,
    the monthly comparison and the chart series.
 
-A rerun skips stages already marked complete, so a job stopped at any stage
+A rerun skips stages already complete for the same arguments and files, so a job stopped at any stage
 resumes from the first unfinished one with the same results.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cabcarbon.operators.enrich import enrich_trips
 from cabcarbon.operators.export_analysis import prepare_for_analysis
@@ -26,6 +28,9 @@ from cabcarbon.plans.storage import read_stored, store_clean_trips, store_table
 from cabcarbon.schema import COLOURS, EMISSION_FIELDS, TRIP_COLUMNS, TRIP_FIELDS, struct_type
 from cabcarbon.sources.exports import read_export_text, write_enriched_exports
 from cabcarbon.sources.monthly import DEFAULT_LAYOUT
+from cabcarbon.sources.tables import path_missing
+
+MARKER = "inputs string, done boolean"
 
 STAGES = ("load", "clean", "export", "analyse")
 
@@ -36,15 +41,34 @@ def _marker(out_root: str, stage: str) -> str:
     return f"{out_root}/_stages/{stage}"
 
 
-def stage_done(spark: SparkSession, out_root: str, stage: str) -> bool:
+def input_state(spark: SparkSession, files_root: str, lookup_csv: str, *grid) -> str:
+    """What a run depends on: its arguments and the names, sizes and times of its files."""
+    seen = []
+    for path in (files_root, lookup_csv):
+        try:
+            files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+        except AnalysisException as error:
+            if not path_missing(error):
+                raise
+            continue
+        state = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+        seen += map(str, files.agg(F.count("*"), F.sum(state)).first())
+    return repr((files_root, lookup_csv, *map(list, grid[:-1]), grid[-1], seen))
+
+
+def stage_done(spark: SparkSession, out_root: str, stage: str, inputs: str) -> bool:
+    """Whether the stage is complete for these inputs."""
     try:
-        return spark.read.parquet(_marker(out_root, stage)).count() > 0
-    except Exception:
-        return False
+        return [tuple(r) for r in spark.read.schema(MARKER).parquet(_marker(out_root, stage)).collect()] == [(inputs, True)]
+    except AnalysisException as error:
+        if path_missing(error):
+            return False
+        raise
 
 
-def mark_done(spark: SparkSession, out_root: str, stage: str) -> None:
-    spark.createDataFrame([(stage,)], "stage string").write.mode("overwrite").parquet(_marker(out_root, stage))
+def mark(spark: SparkSession, out_root: str, stage: str, inputs: str, done: bool) -> None:
+    (spark.createDataFrame([(inputs, done)], MARKER).coalesce(1).write.mode("overwrite")
+     .parquet(_marker(out_root, stage)))
 
 
 def run_trips_to_report(spark: SparkSession, files_root: str, lookup_csv: str, out_root: str,
@@ -62,20 +86,27 @@ def run_trips_to_report(spark: SparkSession, files_root: str, lookup_csv: str, o
     if unknown:
         raise ValueError(f"unknown stages: {sorted(unknown)}")
 
+    inputs = input_state(spark, files_root, lookup_csv, colours, years, months, layout)
+
     def pending(stage):
-        return stage in stages and not (resume and stage_done(spark, out_root, stage))
+        if stage not in stages or resume and stage_done(spark, out_root, stage, inputs):
+            return False
+        # From here on, neither this stage nor those that build on it are complete.
+        for later in STAGES[STAGES.index(stage):]:
+            mark(spark, out_root, later, inputs, done=False)
+        return True
 
     if pending("load"):
         load_trip_months(spark, files_root, lookup_csv, out_root, colours, years, months, layout)
-        mark_done(spark, out_root, "load")
+        mark(spark, out_root, "load", inputs, done=True)
     if pending("clean"):
         store_clean_trips(read_trip_table(spark, f"{out_root}/trips"), f"{out_root}/clean")
-        mark_done(spark, out_root, "clean")
+        mark(spark, out_root, "clean", inputs, done=True)
     if pending("export"):
         cleaned = read_stored(spark, f"{out_root}/clean/clean_trips", TRIP_COLUMNS, struct_type(TRIP_FIELDS))
         factors = read_stored(spark, f"{out_root}/vehicle_emissions", schema=struct_type(EMISSION_FIELDS))
         write_enriched_exports(enrich_trips(cleaned, factors), f"{out_root}/exports")
-        mark_done(spark, out_root, "export")
+        mark(spark, out_root, "export", inputs, done=True)
     if pending("analyse"):
         prepared = prepare_for_analysis(read_export_text(spark, f"{out_root}/exports", colours))
         stats = store_table(co2_bucket_stats(prepared, with_largest=True), f"{out_root}/bucket_stats")
@@ -83,7 +114,7 @@ def run_trips_to_report(spark: SparkSession, files_root: str, lookup_csv: str, o
         store_table(monthly_comparison(monthly), f"{out_root}/monthly_comparison")
         store_table(monthly_chart_series(monthly), f"{out_root}/monthly_chart_series")
         store_table(report_from_stats(stats), f"{out_root}/emissions_report")
-        mark_done(spark, out_root, "analyse")
-    if not stage_done(spark, out_root, "analyse"):
+        mark(spark, out_root, "analyse", inputs, done=True)
+    if not stage_done(spark, out_root, "analyse", inputs):
         return None
     return read_stored(spark, f"{out_root}/emissions_report", schema=REPORT_SCHEMA)

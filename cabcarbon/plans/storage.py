@@ -17,6 +17,7 @@ from cabcarbon.operators.cleaning import (
     summary_from_copies,
     trip_copies,
 )
+from cabcarbon.operators.conform import conform_column
 from cabcarbon.schema import TRIP_COLUMNS
 from cabcarbon.session import ensure_checkpoint_dir
 
@@ -41,7 +42,8 @@ def append_conformed(df: DataFrame, path: str, partition_by: tuple[str, ...] = (
     spark = df.sparkSession
     table = spark.read.parquet(path)
     by_lower = {c.lower(): c for c in df.columns}
-    columns = [df[by_lower[f.name.lower()]].try_cast(f.dataType).alias(f.name) if f.name.lower() in by_lower
+    columns = [conform_column(df[by_lower[f.name.lower()]], df.schema[by_lower[f.name.lower()]].dataType,
+                              f.dataType.simpleString()).alias(f.name) if f.name.lower() in by_lower
                else F.lit(None).cast(f.dataType).alias(f.name) for f in table.schema.fields]
     writer = df.select(*columns).write.mode("append")
     if partition_by:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # The trip table of each colour within a data folder.
@@ -10,6 +11,11 @@ EMISSIONS_TABLE = "vehicle_emissions"
 EXPORTS_TABLE = "trip_exports"
 
 
+def path_missing(error: Exception) -> bool:
+    """Whether a read failed because nothing is stored at its path; any other failure is a fault."""
+    return isinstance(error, AnalysisException) and error.getCondition() == "PATH_NOT_FOUND"
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 

@@ -29,6 +29,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -47,6 +48,7 @@ from cabcarbon.schema import (
     struct_type,
 )
 from cabcarbon.sources.monthly import MONTHLY_NAME_IN_PATH
+from cabcarbon.sources.tables import path_missing
 
 # The stored cleaned trips: trip columns plus their partition columns.
 CLEAN_TABLE_SCHEMA = struct_type(TRIP_FIELDS + (("batch_id", "bigint"), ("pickup_month", "string")))
@@ -111,9 +113,10 @@ class TripFileStream:
         """Cleaned trips of earlier batches in the given pickup months, or None."""
         try:
             stored = self.spark.read.schema(CLEAN_TABLE_SCHEMA).parquet(self._path("clean"))
-        except Exception:
-            # No batch has been written yet.
-            return None
+        except AnalysisException as error:
+            if path_missing(error):  # no batch has been written yet
+                return None
+            raise
         month = F.col("pickup_month")
         wanted = month.isin([m for m in months if m is not None])
         if None in months:
@@ -166,16 +169,20 @@ class TripFileStream:
     def _read(self, table: str, columns) -> DataFrame | None:
         try:
             return self.spark.read.parquet(self._path(table)).select(*columns)
-        except Exception:
-            return None
+        except AnalysisException as error:
+            if path_missing(error):
+                return None
+            raise
 
     def cleaned_trips(self) -> DataFrame:
         """Every cleaned trip ingested so far, each once."""
         try:
             stored = self.spark.read.schema(CLEAN_TABLE_SCHEMA).parquet(self._path("clean"))
             return stored.select(*TRIP_COLUMNS)
-        except Exception:
-            return self.spark.createDataFrame([], struct_type(TRIP_FIELDS))
+        except AnalysisException as error:
+            if path_missing(error):
+                return self.spark.createDataFrame([], struct_type(TRIP_FIELDS))
+            raise
 
     def enriched_trips(self) -> DataFrame:
         """Every enriched trip ingested so far."""

@@ -30,13 +30,13 @@ def conformed_frame(spark, rows):
 
 
 def emission_frame(spark, rows=None):
-    """A small emission lookup: yellow_taxi 380, green_taxi 350 and unused types."""
+    """A small emission lookup: yellow_taxi 410, green_taxi 365 and unused types."""
     # Factors made up for the tests, not measured values.
     rows = rows or [
-        ("yellow_taxi", "gasoline", 25, 32, 380, 2018),
-        ("green_taxi", "gasoline", 28, 36, 350, 2019),
-        ("sedan", "gasoline", 30, 38, 320, 2020),
-        ("van", "diesel", 20, 26, 450, 2017),
+        ("yellow_taxi", "diesel", 17, 23, 410, 2011),
+        ("green_taxi", "hybrid", 21, 27, 365, 2013),
+        ("sedan", "electric", 90, 80, 5, 2022),
+        ("van", "gasoline", 13, 19, 520, 2009),
     ]
     return spark.createDataFrame(rows, "vehicle_type string, fuel_type string, mpg_city bigint, "
                                        "mpg_highway bigint, co2_grams_per_mile bigint, vehicle_year_avg bigint")

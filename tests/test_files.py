@@ -128,7 +128,7 @@ def test_resumed_load_equals_one_uninterrupted_load(spark, month_files, scratch)
 
 
 def test_lookup_csv_keeps_text_and_rejects_repeated_keys(spark, scratch):
-    rows = [(" yellow_taxi", "gasoline", 25, 32, 380, 2018), ("green_taxi", None, None, 36, 350, 2019)]
+    rows = [(" yellow_taxi", "gasoline", 17, 23, 410, 2011), ("green_taxi", None, None, 27, 365, 2013)]
     factors = lookup.load_emission_factors(spark, lookup_csv(spark, scratch, rows))
     got = {r.vehicle_type: r for r in factors.collect()}
     assert set(got) == {" yellow_taxi", "green_taxi"}
@@ -143,7 +143,7 @@ def test_factor_join_fails_on_a_repeated_vehicle_type(spark):
     from tests.helpers import conformed_frame, trip
     trips = conformed_frame(spark, [trip(pickup="2024-01-01 10:00:00", dropoff="2024-01-01 10:10:00",
                                          distance=1, riders=1)]).drop("source_file")
-    factors = emission_frame(spark, [("yellow_taxi", "gasoline", 1, 1, 380, 2018),
+    factors = emission_frame(spark, [("yellow_taxi", "gasoline", 1, 1, 410, 2018),
                                      ("yellow_taxi", "hybrid", 1, 1, 200, 2020)])
     with pytest.raises(Exception, match="yellow_taxi"):
         enrich.attach_emission_factor(trips, factors).collect()
@@ -155,8 +155,8 @@ def test_literal_join_repeats_or_nulls(spark):
                                          distance=1, riders=1)]).drop("source_file")
     none = enrich.attach_factor_by_literal(trips, emission_frame(spark)).collect()
     assert [r.co2_grams_per_mile for r in none] == [None]
-    twice = emission_frame(spark, [("yellow", "gasoline", 1, 1, 380, 2018), ("yellow", "hybrid", 1, 1, 200, 2020)])
-    assert sorted(r.co2_grams_per_mile for r in enrich.attach_factor_by_literal(trips, twice).collect()) == [200, 380]
+    twice = emission_frame(spark, [("yellow", "gasoline", 1, 1, 410, 2018), ("yellow", "hybrid", 1, 1, 200, 2020)])
+    assert sorted(r.co2_grams_per_mile for r in enrich.attach_factor_by_literal(trips, twice).collect()) == [200, 410]
 
 
 def test_export_round_trip_keeps_microseconds_and_nulls(spark, scratch):
@@ -209,7 +209,7 @@ def test_colour_without_trips_has_no_extremes_and_zero_totals(spark):
     green = [r for r in monthly_rows if r.taxi_type == "green"]
     assert len(green) == 12 and all(r.total_kg == 0.0 for r in green)
     yellow_may = [r for r in monthly_rows if r.taxi_type == "yellow" and r.month_of_year == 5]
-    assert yellow_may[0].total_kg == pytest.approx(0.76)
+    assert yellow_may[0].total_kg == pytest.approx(0.82)
     comparison = totals.monthly_comparison(totals.monthly_co2_totals(enriched)).collect()
     assert len(comparison) == 12 and sum(r.green_total_kg for r in comparison) == 0.0
 
@@ -249,3 +249,19 @@ def test_nothing_to_load_still_gives_tables_and_exports(spark, scratch):
     assert exports.read_enriched_exports(spark, f"{out}/exports").count() == 0
     comparison = spark.read.parquet(f"{out}/monthly_comparison").collect()
     assert len(comparison) == 12 and all(r.yellow_total_kg == 0.0 for r in comparison)
+
+
+def test_a_damaged_month_is_skipped_whole(spark, scratch):
+    root = f"{scratch}/damaged"
+    name = "green_tripdata_2024-01.parquet"
+    rows = [(i, None, None, i % 5, i * 0.37, None, 1) for i in range(8000)]
+    write_month(spark, root, name, rows, GREEN_LONG)
+    part = next(f for f in os.listdir(f"{root}/{name}") if f.startswith("part"))
+    with open(f"{root}/{name}/{part}", "r+b") as f:  # deliberately damaged for the test
+        f.seek(200)
+        f.write(b"\xff" * 3000)
+    for file in os.listdir(f"{root}/{name}"):
+        if file.endswith(".crc"):
+            os.remove(f"{root}/{name}/{file}")
+    trips, probed = monthly.load_monthly_trips(spark, root, ("green",), (2024,), (1,))
+    assert trips.count() == 0 and probed[0].status == "skipped"

@@ -62,3 +62,7 @@ def test_run_resumes_after_a_stop_between_stages(spark, sf0001, scratch):
     assert resumed.count() == 18
     again = run_trips_to_report(spark, files, csv, stopped, layout=layout, resume=False)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, fresh.collect()))
+
+    # Another month in the same folder gives that month's report, not the stored one.
+    may = run_trips_to_report(spark, files, csv, stopped, months=(5,), layout=layout).collect()
+    assert sorted(map(tuple, may)) != sorted(map(tuple, fresh.collect()))
