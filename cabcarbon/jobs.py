@@ -91,9 +91,13 @@ def drop_reversed_duration(spark, tables_dir):
     return cleaning.drop_reversed_duration(conformed_trips(spark, tables_dir))
 
 
-def clean_trips(spark, tables_dir):
-    """Clean, replacing the stored cleaned-trip table and its before/after counts."""
-    cleaned, _, _ = store_clean_trips(conformed_trips(spark, tables_dir), fresh_folder(spark, "clean_trips"))
+def clean_trips(spark, tables_dir, out_root=None):
+    """Clean, replacing the cleaned-trip table and its before/after counts under ``out_root``.
+
+    ``plans.storage.read_clean_trips`` and ``read_stored`` read both again.
+    """
+    root = out_root or fresh_folder(spark, "clean_trips")
+    cleaned, _, _ = store_clean_trips(conformed_trips(spark, tables_dir), root)
     return cleaned
 
 
@@ -116,8 +120,7 @@ def removed_rows_by_rule(spark, tables_dir):
 
 def quarantine_removed_trips(spark, tables_dir):
     """Removed rows with reasons, stored beside the cleaned trips."""
-    _, _, quarantine = store_clean_trips(conformed_trips(spark, tables_dir), fresh_folder(spark, "quarantine"),
-                                         with_quarantine=True)
+    _, _, quarantine = store_clean_trips(conformed_trips(spark, tables_dir), fresh_folder(spark, "quarantine"))
     return quarantine
 
 
@@ -227,7 +230,7 @@ def avg_co2_by_month(spark, tables_dir):
 
 
 def co2_profiles_all_buckets(spark, tables_dir):
-    """All four mean-CO2 profiles from one pass over the enriched trips."""
+    """All four mean-CO2 profiles from one aggregation of the enriched trips."""
     s = stats.co2_bucket_stats(enriched_trips(spark, tables_dir))
     result = s.select("taxi_type", "bucket_kind", "bucket", "trips", "avg_co2_kgs")
     return result.orderBy("taxi_type", "bucket_kind", "bucket")

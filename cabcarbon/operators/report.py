@@ -49,7 +49,7 @@ def report_from_stats(stats: DataFrame) -> DataFrame:
 
 
 def emissions_report(trips: DataFrame) -> DataFrame:
-    """Nine labelled answers per colour with CO2 data, from one pass over ``trips``:
+    """Nine labelled answers per colour with CO2 data:
     the largest trip (bucket = its pickup time) and the heaviest and lightest
     hour, weekday, ISO week and month by mean CO2 per trip."""
     return report_from_stats(co2_bucket_stats(trips, with_largest=True))

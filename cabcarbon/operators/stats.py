@@ -1,11 +1,11 @@
-"""Mean and total CO2 per calendar bucket, and the largest trip, in one pass.
-
-``co2_bucket_stats`` expands each trip into one row per bucket kind (hour,
-weekday, ISO week, month, plus a whole-colour row) and aggregates them
-together.  The aggregation combines on the map side, so the shuffle carries
-at most a hundred rows per colour and task however many trips there are, and
-a single hot bucket cannot skew it.  Profiles, extremes, monthly totals and
-the emissions report are all read off this small result.
+"""Mean and total CO2 per calendar bucket, and the largest trip.
+
+``co2_bucket_stats`` first sums trips by hour, weekday, ISO week and month
+together, by hash and combined on the map side, so the shuffle carries at
+most some thousand sums per colour and task however many trips there are, and
+a single hot bucket cannot skew it.  These sums are then expanded into one row
+per bucket kind and added up.  Profiles, extremes, monthly totals and the
+emissions report are all read off this small result.
 """
 
 from __future__ import annotations
@@ -37,31 +37,34 @@ def co2_bucket_stats(trips: DataFrame, kinds=tuple(BUCKET_KINDS), with_largest:
     earliest dropoff, then the smallest distance.
     """
     co2 = F.col("trip_co2_kgs")
+    measured = trips.filter(co2.isNotNull())
+    cells = measured.groupBy("taxi_type", *[BUCKET_KINDS[k] for k in kinds]).agg(
+        F.count(F.lit(1)).alias("cell_trips"), F.sum(co2).alias("cell_kg"))
     entries = [F.struct(F.lit(k).alias("bucket_kind"), F.col(BUCKET_KINDS[k]).cast("bigint").alias("bucket"))
                for k in kinds]
-    carried = ["taxi_type", "trip_co2_kgs"]
     if with_largest:
         entries.append(F.struct(F.lit(WHOLE).alias("bucket_kind"), F.lit(None).cast("bigint").alias("bucket")))
-        carried += ["pickup_datetime", "dropoff_datetime", "trip_distance", "duration_minutes"]
-    expanded = (trips.filter(co2.isNotNull())
-                .select(*carried, F.inline(F.array(*entries)))
-                .filter(F.col("bucket").isNotNull() | (F.col("bucket_kind") == WHOLE)))
-    aggregates = [
-        F.count(F.lit(1)).alias("trips"),
-        F.avg(co2).alias("avg_co2_kgs"),
-        F.sum(co2).alias("total_kg"),
-    ]
-    if with_largest:
-        champion = F.struct(
-            (-co2).alias("neg_co2"),
-            F.col("pickup_datetime"),
-            F.col("dropoff_datetime"),
-            F.col("trip_distance"),
-            F.col("duration_minutes"),
-            co2.alias("trip_co2_kgs"),
-        )
-        aggregates.append(F.min(F.when(F.col("bucket_kind") == WHOLE, champion)).alias("largest"))
-    return expanded.groupBy("taxi_type", "bucket_kind", "bucket").agg(*aggregates)
+    stats = (cells.select("taxi_type", "cell_trips", "cell_kg", F.inline(F.array(*entries)))
+             .filter(F.col("bucket").isNotNull() | (F.col("bucket_kind") == WHOLE))
+             .groupBy("taxi_type", "bucket_kind", "bucket")
+             .agg(F.sum("cell_trips").alias("trips"), (F.sum("cell_kg") / F.sum("cell_trips")).alias("avg_co2_kgs"),
+                  F.sum("cell_kg").alias("total_kg")))
+    if not with_largest:
+        return stats
+    largest = _largest_by_colour(measured).select(F.col("taxi_type").alias("_colour"), "largest")
+    of_whole = (F.col("bucket_kind") == WHOLE) & F.col("taxi_type").eqNullSafe(F.col("_colour"))
+    return stats.join(F.broadcast(largest), of_whole, "left").drop("_colour")
+
+
+def _largest_by_colour(measured: DataFrame) -> DataFrame:
+    """``taxi_type, largest``: only trips that reach their colour's highest CO2 are compared in full."""
+    co2 = F.col("trip_co2_kgs")
+    highest = measured.groupBy(F.col("taxi_type").alias("_colour")).agg(F.max(co2).alias("_highest"))
+    details = ["pickup_datetime", "dropoff_datetime", "trip_distance", "duration_minutes", "trip_co2_kgs"]
+    # One row per colour is broadcast.
+    tied = measured.select("taxi_type", *details).join(
+        F.broadcast(highest), F.col("taxi_type").eqNullSafe(F.col("_colour")) & (co2 == F.col("_highest")))
+    return tied.groupBy("taxi_type").agg(F.min(F.struct(*details)).alias("largest"))
 
 
 def co2_profile(trips: DataFrame, kind: str) -> DataFrame:

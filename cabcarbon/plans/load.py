@@ -1,35 +1,32 @@
 """Loading monthly trip files into the stored, conformed trip table.
 
-The table is Parquet partitioned by ``taxi_type`` and ``source_file``: one
-folder per delivered file.  A full load replaces the table; replacing one
-file's rows rewrites only its folder; an incremental load adds files one at
-a time and records each completed file, so a stopped run resumes where it
-stopped.
+The table is partitioned by ``taxi_type`` and ``source_file``: one folder per
+delivered file.  A full load replaces the table; replacing one file's rows
+writes only that file; an incremental load adds files one at a time, so a
+stopped run resumes where it stopped.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabcarbon.operators.audit import table_row_counts
-from cabcarbon.plans.storage import store_table
-from cabcarbon.schema import COLOURS, CONFORMED_COLUMNS, CONFORMED_FIELDS, struct_type
+from cabcarbon.plans.storage import read_stored, store_file_rows, store_table, stored_files
+from cabcarbon.schema import COLOURS, CONFORMED_COLUMNS
 from cabcarbon.sources.lookup import load_emission_factors
 from cabcarbon.sources.monthly import (
     DEFAULT_LAYOUT,
     MonthlyFile,
-    ProbedFile,
+    empty_trips,
     ingest_manifest,
     load_monthly_trips,
     monthly_grid,
     probe_files,
     read_probed,
 )
-from cabcarbon.sources.tables import path_missing
 
 TRIP_PARTITIONS = ("taxi_type", "source_file")
 
@@ -45,8 +42,11 @@ class LoadResult:
 
 
 def read_trip_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The stored trip table in conformed column order (empty if nothing loaded)."""
-    return spark.read.schema(struct_type(CONFORMED_FIELDS)).parquet(table_path).select(*CONFORMED_COLUMNS)
+    """The stored trip table in conformed column order; empty if nothing was ever loaded."""
+    try:
+        return read_stored(spark, table_path, CONFORMED_COLUMNS)
+    except FileNotFoundError:
+        return empty_trips(spark)
 
 
 def load_trip_months(spark: SparkSession, files_root: str, lookup_csv: str, out_root: str,
@@ -71,13 +71,6 @@ def load_trip_months(spark: SparkSession, files_root: str, lookup_csv: str, out_
     return LoadResult(stored, emissions, manifest, row_counts)
 
 
-def _write_file_partition(trips: DataFrame, table_path: str) -> None:
-    # Dynamic overwrite replaces only the partitions present in ``trips``:
-    # the new rows are committed first, then swapped in for the old folder.
-    (trips.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*TRIP_PARTITIONS).parquet(table_path))
-
-
 def replace_trip_file(spark: SparkSession, table_path: str, file: MonthlyFile) -> DataFrame:
     """Replace one delivered file's rows in the stored table with ``file``'s rows.
 
@@ -87,56 +80,28 @@ def replace_trip_file(spark: SparkSession, table_path: str, file: MonthlyFile) -
     probed = probe_files(spark, [file])
     if probed[0].schema is None:
         raise FileNotFoundError(f"monthly file is absent or unreadable: {file.path}")
-    _write_file_partition(read_probed(spark, probed), table_path)
+    store_file_rows(read_probed(spark, probed), table_path, file.file_name, TRIP_PARTITIONS)
     return read_trip_table(spark, table_path)
 
 
-def completed_files(spark: SparkSession, progress_path: str) -> set[str]:
-    """Names of the files an incremental load has finished.
-
-    The progress table has one row per finished file, so it stays as small
-    as the list of monthly files.
-    """
-    try:
-        rows = spark.read.parquet(progress_path).select("source_file").distinct().collect()
-    except AnalysisException as error:
-        if path_missing(error):
-            return set()
-        raise
-    return {r[0] for r in rows}
-
-
-def read_completed_trips(spark: SparkSession, table_path: str, progress_path: str) -> DataFrame:
-    """The trip table restricted to finished files: a file being written, or
-    left half-written by a stop, is never visible."""
-    done = sorted(completed_files(spark, progress_path))
-    if not done:
-        return read_probed(spark, [])
-    return read_trip_table(spark, table_path).filter(F.col("source_file").isin(done))
-
-
-def resume_trip_load(spark: SparkSession, files_root: str, table_path: str, progress_path: str,
-                     colours=COLOURS, years=(2023, 2024), months=range(1, 13),
-                     layout: str = DEFAULT_LAYOUT, max_files: int | None = None) -> DataFrame:
+def resume_trip_load(spark: SparkSession, files_root: str, table_path: str, colours=COLOURS, years=(2023, 2024),
+                     months=range(1, 13), layout: str = DEFAULT_LAYOUT, max_files: int | None = None) -> DataFrame:
     """Load the grid's files one at a time, skipping files already finished.
 
-    Each file's rows replace its own partition, then the file is recorded as
-    finished.  A run stopped at any point, even mid-write, resumes with no
-    lost or repeated rows.  ``max_files`` bounds how many files this run
-    loads.  Returns the rows of all finished files.
+    A file's rows show only once all are written, so a run stopped at any
+    point resumes with no lost or repeated rows.  ``max_files`` bounds how many
+    files this run loads.  Returns the rows of all finished files.
     """
-    done = completed_files(spark, progress_path)
+    done = stored_files(spark, table_path)
     loaded = 0
     for file in monthly_grid(files_root, colours, years, months, layout):
         if file.file_name in done:
             continue
         if max_files is not None and loaded >= max_files:
             break
-        probed: list[ProbedFile] = probe_files(spark, [file], threads=1)
+        probed = probe_files(spark, [file], threads=1)
         if probed[0].schema is None:
             continue
-        _write_file_partition(read_probed(spark, probed), table_path)
-        (spark.createDataFrame([(file.taxi_type, file.file_name)], "taxi_type string, source_file string")
-         .write.mode("append").parquet(progress_path))
+        store_file_rows(read_probed(spark, probed), table_path, file.file_name, TRIP_PARTITIONS)
         loaded += 1
-    return read_completed_trips(spark, table_path, progress_path)
+    return read_trip_table(spark, table_path)

@@ -24,8 +24,8 @@ from cabcarbon.operators.report import report_from_stats
 from cabcarbon.operators.stats import co2_bucket_stats
 from cabcarbon.operators.totals import monthly_chart_series, monthly_comparison, monthly_totals_from_stats
 from cabcarbon.plans.load import load_trip_months, read_trip_table
-from cabcarbon.plans.storage import read_stored, store_clean_trips, store_table
-from cabcarbon.schema import COLOURS, EMISSION_FIELDS, TRIP_COLUMNS, TRIP_FIELDS, struct_type
+from cabcarbon.plans.storage import read_clean_trips, read_stored, store_clean_trips, store_table
+from cabcarbon.schema import COLOURS
 from cabcarbon.sources.exports import read_export_text, write_enriched_exports
 from cabcarbon.sources.monthly import DEFAULT_LAYOUT
 from cabcarbon.sources.tables import path_missing
@@ -34,8 +34,6 @@ MARKER = "inputs string, done boolean"
 
 STAGES = ("load", "clean", "export", "analyse")
 
-REPORT_SCHEMA = "taxi_type string, metric string, bucket string, value double, value_text string"
-
 
 def _marker(out_root: str, stage: str) -> str:
     return f"{out_root}/_stages/{stage}"
@@ -103,8 +101,8 @@ def run_trips_to_report(spark: SparkSession, files_root: str, lookup_csv: str, o
         store_clean_trips(read_trip_table(spark, f"{out_root}/trips"), f"{out_root}/clean")
         mark(spark, out_root, "clean", inputs, done=True)
     if pending("export"):
-        cleaned = read_stored(spark, f"{out_root}/clean/clean_trips", TRIP_COLUMNS, struct_type(TRIP_FIELDS))
-        factors = read_stored(spark, f"{out_root}/vehicle_emissions", schema=struct_type(EMISSION_FIELDS))
+        cleaned = read_clean_trips(spark, f"{out_root}/clean")
+        factors = read_stored(spark, f"{out_root}/vehicle_emissions")
         write_enriched_exports(enrich_trips(cleaned, factors), f"{out_root}/exports")
         mark(spark, out_root, "export", inputs, done=True)
     if pending("analyse"):
@@ -117,4 +115,4 @@ def run_trips_to_report(spark: SparkSession, files_root: str, lookup_csv: str, o
         mark(spark, out_root, "analyse", inputs, done=True)
     if not stage_done(spark, out_root, "analyse", inputs):
         return None
-    return read_stored(spark, f"{out_root}/emissions_report", schema=REPORT_SCHEMA)
+    return read_stored(spark, f"{out_root}/emissions_report")

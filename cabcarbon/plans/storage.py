@@ -1,13 +1,26 @@
-"""Writing stage results as Parquet tables and reading them back.
+"""Stored tables, replaced without a moment in which rows are missing.
 
-Reading a stored table back cuts the lineage: later stages start from files
-in shared storage, so a lost executor costs a re-read, not a recomputation.
+A table is a folder.  ``rows/version=N`` holds the Parquet files of one write,
+and ``writes`` gets one small row once that write is complete.  Readers see
+only what ``writes`` lists, so a write that stops leaves the table as it was,
+and a reader never meets half of a new version.  Versions that are no longer
+listed stay in storage until its own retention rules remove them.
+
+Reading a stored table back also cuts the lineage: later stages start from
+files in shared storage, so a lost executor costs a re-read, not a
+recomputation.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+import time
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from cabcarbon.operators.cleaning import (
     DEFAULT_RULES,
@@ -18,18 +31,65 @@ from cabcarbon.operators.cleaning import (
     trip_copies,
 )
 from cabcarbon.operators.conform import conform_column
-from cabcarbon.schema import TRIP_COLUMNS
-from cabcarbon.session import ensure_checkpoint_dir
+from cabcarbon.sources.tables import path_missing
+
+# One row for each complete write: its version, whether it starts the table
+# anew, the monthly file whose earlier rows it replaces (if any), and its schema.
+WRITES = "version bigint, anew boolean, source_file string, columns string"
+
+
+def _writes(spark: SparkSession, path: str) -> list[Row]:
+    """The complete writes that make up the table, oldest first; none if it was never written."""
+    try:
+        writes = sorted(spark.read.schema(WRITES).parquet(f"{path}/writes").collect(), key=lambda w: w.version)
+    except AnalysisException as error:
+        if path_missing(error):
+            return []
+        raise
+    first = max((i for i, w in enumerate(writes) if w.anew), default=0)
+    return writes[first:]
+
+
+def _write(df: DataFrame, path: str, partition_by: tuple[str, ...], anew: bool, source_file: str | None = None) -> None:
+    spark = df.sparkSession
+    version = max([time.time_ns(), *[w.version + 1 for w in _writes(spark, path)]])
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    writer.parquet(f"{path}/rows/version={version}")
+    (spark.createDataFrame([(version, anew, source_file, df.schema.json())], WRITES).coalesce(1)
+     .write.mode("append").parquet(f"{path}/writes"))
+
+
+def stored_files(spark: SparkSession, path: str) -> set[str]:
+    """The monthly files that were written to the table one by one."""
+    return {w.source_file for w in _writes(spark, path) if w.source_file is not None}
+
+
+def read_stored(spark: SparkSession, path: str, columns=None) -> DataFrame:
+    """The table stored at ``path``, columns in ``columns`` order when given."""
+    writes = _writes(spark, path)
+    if not writes:
+        raise FileNotFoundError(f"no table is stored at {path}")
+    schema = StructType.fromJson(json.loads(writes[0].columns))
+    replaced = {w.source_file: w.version for w in writes if w.source_file is not None}
+    current = [w.version for w in writes if replaced.get(w.source_file, w.version) == w.version]
+    rows = (spark.read.schema(StructType([*schema.fields, StructField("version", LongType())]))
+            .option("basePath", f"{path}/rows").parquet(*[f"{path}/rows/version={v}" for v in current]))
+    if replaced:
+        # Both columns are folders, so replaced files are not read.
+        since = F.try_element_at(F.create_map(*[F.lit(x) for pair in replaced.items() for x in pair]), F.col("source_file"))
+        rows = rows.filter(since.isNull() | (F.col("version") >= since))
+    return rows.select(*(columns or schema.names))
 
 
 def store_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and return the stored rows."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    # Reading with the written schema also works when no row was written.
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+    """Replace the table at ``path`` with ``df``, which may read that table, and return the stored rows."""
+    _write(df, path, partition_by, anew=True)
+    return read_stored(df.sparkSession, path)
+
+
+def store_file_rows(df: DataFrame, path: str, source_file: str, partition_by: tuple[str, ...]) -> None:
+    """Replace the rows of one monthly file, perhaps by none; ``source_file`` must be among the partitions."""
+    _write(df, path, partition_by, anew=False, source_file=source_file)
 
 
 def append_conformed(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
@@ -37,62 +97,40 @@ def append_conformed(df: DataFrame, path: str, partition_by: tuple[str, ...] = (
 
     Columns are matched to the table's by name, ignoring case; a table column
     ``df`` lacks is null and extra columns are dropped, so a reordered or
-    drifting batch lands in the right columns.  Returns the table.
+    drifting batch lands in the right columns.  ``partition_by`` must be as in
+    earlier writes.  Returns the table.
     """
     spark = df.sparkSession
-    table = spark.read.parquet(path)
+    table = read_stored(spark, path)
     by_lower = {c.lower(): c for c in df.columns}
     columns = [conform_column(df[by_lower[f.name.lower()]], df.schema[by_lower[f.name.lower()]].dataType,
                               f.dataType.simpleString()).alias(f.name) if f.name.lower() in by_lower
                else F.lit(None).cast(f.dataType).alias(f.name) for f in table.schema.fields]
-    writer = df.select(*columns).write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return spark.read.parquet(path)
+    _write(df.select(*columns), path, partition_by, anew=False)
+    return read_stored(spark, path)
 
 
-def rewrite_table(spark: SparkSession, path: str, transform, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Replace the table at ``path`` with ``transform`` applied to it.
-
-    The result is first checkpointed to the shared checkpoint folder, so the
-    overwrite no longer reads the files it replaces; if the overwrite is
-    interrupted, rerunning it from the checkpoint completes it.
-    """
-    ensure_checkpoint_dir(spark)
-    result = transform(spark.read.parquet(path)).checkpoint()
-    return store_table(result, path, partition_by)
+def rewrite_table(spark: SparkSession, path: str, transform: Callable[[DataFrame], DataFrame],
+                  partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Replace the table at ``path`` with ``transform`` applied to it."""
+    return store_table(transform(read_stored(spark, path)), path, partition_by)
 
 
-def read_stored(spark: SparkSession, path: str, columns=None, schema=None) -> DataFrame:
-    """A stored table, columns in ``columns`` order when given.
+def store_clean_trips(conformed: DataFrame, root: str,
+                      rules: CleaningRules = DEFAULT_RULES) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Replace the cleaned trips and cleaning counts stored under ``root``.
 
-    Give ``schema`` (a StructType or DDL string) to read a table that may
-    have no rows.
+    Returns (cleaned trips, counts, removed rows with reasons).  Trips are
+    shuffled and written once: each distinct trip with its copy count and first
+    failing rule.  Cleaned trips have their own folders in that table, and
+    the removed rows are expanded from it when read.
     """
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    stored = reader.parquet(path)
-    return stored.select(*columns) if columns else stored
-
-
-def store_clean_trips(conformed: DataFrame, root: str, rules: CleaningRules = DEFAULT_RULES,
-                      with_quarantine: bool = False) -> tuple[DataFrame, DataFrame, DataFrame | None]:
-    """Replace the stored cleaned trips and cleaning counts under ``root``, and
-    with ``with_quarantine`` the removed rows beside them.
-
-    All outputs come from one aggregation of the conformed rows (each distinct
-    trip with its copy count and first failing rule), checkpointed to the
-    session's shared checkpoint folder, so the trips shuffle once and a lost
-    executor costs a re-read rather than a second aggregation.  The trip
-    tables are partitioned by colour.  Returns (cleaned trips, counts,
-    quarantine or None) read back from storage.
-    """
-    ensure_checkpoint_dir(conformed.sparkSession)
-    groups = trip_copies(conformed, rules).checkpoint()
-    cleaned = store_table(kept_from_copies(groups), f"{root}/clean_trips", ("taxi_type",))
-    summary = store_table(summary_from_copies(groups), f"{root}/cleaning_summary")
-    quarantine = None
-    if with_quarantine:
-        quarantine = store_table(quarantine_from_copies(groups), f"{root}/quarantine",
-                                 ("taxi_type",)).select(*TRIP_COLUMNS, "reason")
-    return cleaned.select(*TRIP_COLUMNS), summary, quarantine
+    copies = trip_copies(conformed, rules).withColumn("kept", F.col("removed_by").isNull())
+    copies = store_table(copies, f"{root}/trip_copies", ("taxi_type", "kept"))
+    summary = store_table(summary_from_copies(copies), f"{root}/cleaning_summary")
+    return read_clean_trips(conformed.sparkSession, root), summary, quarantine_from_copies(copies)
+
+
+def read_clean_trips(spark: SparkSession, root: str) -> DataFrame:
+    """The cleaned trips that ``store_clean_trips`` left under ``root``."""
+    return kept_from_copies(read_stored(spark, f"{root}/trip_copies").filter("kept"))

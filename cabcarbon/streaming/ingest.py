@@ -1,18 +1,20 @@
 """Ingesting monthly trip files from a watched folder as a stream.
 
-Each colour's files are read by a file stream with that colour's file
-layout, conformed, and filtered by the row cleaning rules.  Every
-micro-batch, in ``foreachBatch``:
+The stream carries the names of arriving files, a bounded number for each
+micro-batch.  Every micro-batch, in ``foreachBatch``:
 
-1. collapses repeated trips within the batch with ``distinct`` (a map-side
+1. reads its files as the monthly load does, so changed column types are
+   conformed, and files that cannot be read are skipped and listed in
+   ``files``; then applies the row cleaning rules;
+2. collapses repeated trips within the batch with ``distinct`` (a map-side
    combined aggregation, so a trip repeated across a third of the batch sends
    one row per task);
-2. drops trips already stored by earlier batches with a null-safe anti-join
+3. drops trips already stored by earlier batches with a null-safe anti-join
    against the cleaned table, read only for the pickup months the batch
    touches (the table is partitioned by batch and pickup month, so the rest
    is pruned);
-3. writes the new trips into its own ``batch_id`` partitions with a dynamic
-   overwrite.
+4. writes the new trips into its own ``batch_id`` partitions with a dynamic
+   overwrite, gathered by pickup month so that few files are written.
 
 A batch replayed after a stop sees the same earlier batches (those with a
 lower id) and rewrites the same partitions with the same rows, and the
@@ -35,24 +37,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cabcarbon.operators.cleaning import DEFAULT_RULES, CleaningRules, keeps_all
-from cabcarbon.operators.conform import conform_trips, union_all
 from cabcarbon.operators.enrich import enrich_trips
 from cabcarbon.operators.totals import co2_totals_by_year_month
 from cabcarbon.schema import (
     COLOURS,
     ENRICHED_COLUMNS,
     ENRICHED_FIELDS,
-    FILE_FIELDS,
     TRIP_COLUMNS,
     TRIP_FIELDS,
     struct_type,
 )
-from cabcarbon.sources.monthly import MONTHLY_NAME_IN_PATH
+from cabcarbon.sources.monthly import monthly_file, probe_files, read_probed
 from cabcarbon.sources.tables import path_missing
 
 # The stored cleaned trips: trip columns plus their partition columns.
 CLEAN_TABLE_SCHEMA = struct_type(TRIP_FIELDS + (("batch_id", "bigint"), ("pickup_month", "string")))
 
+ARRIVING_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+FILE_STATUS = "batch_id bigint, path string, status string"
+
 
 def _zero_normalised(name: str, sql_type: str):
     # -0.0 and 0.0 are one trip; store the canonical 0.0.
@@ -66,21 +69,22 @@ class TripFileStream:
     """A restartable stream from ``watch_dir`` into tables under ``out_root``.
 
     ``watch_dir`` receives monthly files (or folders of part files) named
-    ``{colour}_tripdata_{YYYY}-{MM}.parquet``; ``file_glob`` says where a
-    colour's files sit in the folder.  Outputs: ``clean`` (cleaned,
-    deduplicated trips), and with ``factors`` also ``enriched`` and
+    ``{colour}_tripdata_{YYYY}-{MM}.parquet``, at any depth; files with other
+    names are ignored.  ``max_files`` bounds the files that one micro-batch
+    reads.  Outputs: ``clean`` (cleaned, deduplicated trips), ``files`` (each
+    file's status), and with ``factors`` also ``enriched`` and
     ``totals_delta``.  Progress lives in ``out_root/checkpoint``.
     """
 
     def __init__(self, spark: SparkSession, watch_dir: str, out_root: str, factors: DataFrame | None = None,
-                 colours=COLOURS, rules: CleaningRules = DEFAULT_RULES, file_glob: str = "{colour}_tripdata_*"):
+                 colours=COLOURS, rules: CleaningRules = DEFAULT_RULES, max_files: int = 64):
         self.spark = spark
         self.watch_dir = watch_dir.rstrip("/")
         self.out_root = out_root.rstrip("/")
         self.factors = factors
         self.colours = tuple(colours)
         self.rules = rules
-        self.file_glob = file_glob
+        self.max_files = max_files
 
     @property
     def checkpoint(self) -> str:
@@ -89,20 +93,19 @@ class TripFileStream:
     def _path(self, table: str) -> str:
         return f"{self.out_root}/{table}"
 
-    def conformed_stream(self) -> DataFrame:
-        """Conformed rows of every arriving file, both colours."""
-        frames = []
-        for colour in self.colours:
-            raw = (self.spark.readStream.schema(struct_type(FILE_FIELDS[colour]))
-                   .option("recursiveFileLookup", "true")
-                   .parquet(f"{self.watch_dir}/{self.file_glob.format(colour=colour)}"))
-            name = F.regexp_extract(F.col("_metadata.file_path"), MONTHLY_NAME_IN_PATH, 1)
-            frames.append(conform_trips(raw, colour, source_file=name))
-        return union_all(frames)
-
-    def cleaned_stream(self) -> DataFrame:
-        """Arriving rows that pass every row cleaning rule, -0.0 read as 0.0."""
-        kept = self.conformed_stream().filter(keeps_all(self.rules))
+    def arriving_files(self) -> DataFrame:
+        """Paths of arriving files as a stream; their contents are not read."""
+        return (self.spark.readStream.format("binaryFile").schema(ARRIVING_FILE)
+                .option("recursiveFileLookup", "true").option("maxFilesPerTrigger", self.max_files)
+                .load(self.watch_dir).select("path"))
+
+    def _read_batch(self, paths: DataFrame, batch_id: int) -> DataFrame:
+        """Rows of the batch's files that pass every row cleaning rule, -0.0 read as 0.0."""
+        files = [monthly_file(r.path) for r in paths.collect()]
+        probed = probe_files(self.spark, [f for f in files if f and f.taxi_type in self.colours])
+        status = self.spark.createDataFrame([(batch_id, p.file.path, p.status) for p in probed], FILE_STATUS)
+        self._write_partition(status.coalesce(1), "files")
+        kept = read_probed(self.spark, probed).filter(keeps_all(self.rules))
         return kept.select(*[_zero_normalised(n, t) for n, t in TRIP_FIELDS])
 
     def _write_partition(self, df: DataFrame, table: str, *partitions: str) -> None:
@@ -134,7 +137,8 @@ class TripFileStream:
                 same = reduce(lambda a, b: a & b, [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}"))
                                                    for c in (*TRIP_COLUMNS, "pickup_month")])
                 rows = rows.alias("new").join(earlier.alias("old"), same, "left_anti")
-            self._write_partition(rows.withColumn("batch_id", F.lit(batch_id)), "clean", "pickup_month")
+            gathered = rows.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", F.col("pickup_month"))
+            self._write_partition(gathered, "clean", "pickup_month")
         finally:
             rows.unpersist()
 
@@ -147,7 +151,7 @@ class TripFileStream:
         self._write_partition(delta.withColumn("batch_id", F.lit(batch_id)), "totals_delta")
 
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._store_new_trips(batch, batch_id)
+        self._store_new_trips(self._read_batch(batch, batch_id), batch_id)
         if self.factors is not None:
             self._store_derived(batch_id)
 
@@ -158,7 +162,7 @@ class TripFileStream:
         otherwise the stream keeps watching, triggering every
         ``processing_time``.
         """
-        writer = (self.cleaned_stream().writeStream.foreachBatch(self._write_batch)
+        writer = (self.arriving_files().writeStream.foreachBatch(self._write_batch)
                   .option("checkpointLocation", self.checkpoint))
         if available_now:
             writer = writer.trigger(availableNow=True)
@@ -184,6 +188,11 @@ class TripFileStream:
                 return self.spark.createDataFrame([], struct_type(TRIP_FIELDS))
             raise
 
+    def file_statuses(self) -> DataFrame:
+        """``path, status`` of every file met so far: loaded, or skipped as unreadable."""
+        files = self._read("files", ("path", "status"))
+        return self.spark.createDataFrame([], "path string, status string") if files is None else files
+
     def enriched_trips(self) -> DataFrame:
         """Every enriched trip ingested so far."""
         out = self._read("enriched", ENRICHED_COLUMNS)

@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from cabcarbon.operators import enrich, export_analysis
 from cabcarbon.plans import load as loading
@@ -115,14 +116,13 @@ def test_replacing_a_file_touches_only_its_rows(spark, month_files, scratch):
 
 
 def test_resumed_load_equals_one_uninterrupted_load(spark, month_files, scratch):
-    table, progress = f"{scratch}/t", f"{scratch}/p"
-    first = loading.resume_trip_load(spark, month_files, table, progress, years=(2024,), months=(1, 2),
-                                     max_files=1)
+    table = f"{scratch}/t"
+    first = loading.resume_trip_load(spark, month_files, table, years=(2024,), months=(1, 2), max_files=1)
     assert first.count() == 1
     # A stop while writing the next file leaves stray rows in its folder.
     spark.createDataFrame([(7, 1.0)], "VendorID bigint, trip_distance double").write.mode("append").parquet(
-        f"{table}/taxi_type=yellow/source_file=yellow_tripdata_2024-02.parquet")
-    resumed = loading.resume_trip_load(spark, month_files, table, progress, years=(2024,), months=(1, 2))
+        f"{table}/rows/version=1/taxi_type=yellow/source_file=yellow_tripdata_2024-02.parquet")
+    resumed = loading.resume_trip_load(spark, month_files, table, years=(2024,), months=(1, 2))
     full, _ = monthly.load_monthly_trips(spark, month_files, ("yellow", "green"), (2024,), (1, 2))
     assert sorted(map(str, resumed.collect())) == sorted(map(str, full.collect()))
 
@@ -215,9 +215,9 @@ def test_colour_without_trips_has_no_extremes_and_zero_totals(spark):
 
 
 def test_append_conformed_aligns_by_name(spark, scratch):
-    from cabcarbon.plans.storage import append_conformed
+    from cabcarbon.plans.storage import append_conformed, store_table
     path = f"{scratch}/table"
-    spark.createDataFrame([(1, 2.0, "a")], "VendorID bigint, trip_distance double, flag string").write.parquet(path)
+    store_table(spark.createDataFrame([(1, 2.0, "a")], "VendorID bigint, trip_distance double, flag string"), path)
     batch = spark.createDataFrame([("b", 3.5, 2.0, "extra")], "FLAG string, Trip_Distance double, vendorid double, x string")
     rows = sorted(append_conformed(batch, path).collect())
     assert [tuple(r) for r in rows] == [(1, 2.0, "a"), (2, 3.5, "b")]
@@ -229,25 +229,51 @@ def test_register_views(spark, sf0001):
     assert spark.sql("SELECT count(*) FROM vehicle_emissions").first()[0] == 8
 
 
-def test_rewrite_table_in_place(spark, scratch):
-    from cabcarbon.plans.storage import rewrite_table
+def test_a_rewrite_that_stops_leaves_the_table_whole(spark, scratch):
+    from cabcarbon.plans.storage import read_stored, rewrite_table, store_table
     path = f"{scratch}/t"
-    spark.createDataFrame([(1,), (2,), (2,)], "n bigint").write.parquet(path)
-    out = rewrite_table(spark, path, lambda df: df.distinct())
-    assert sorted(r.n for r in out.collect()) == [1, 2]
-    assert sorted(r.n for r in spark.read.parquet(path).collect()) == [1, 2]
+    store_table(spark.range(1000).selectExpr("id % 500 AS n"), path)
+    failing = F.when(F.col("n") == 499, F.raise_error(F.lit("stopped"))).otherwise(F.col("n"))
+    for replace in (lambda df: store_table(df, path), lambda df: rewrite_table(spark, path, lambda _: df)):
+        with pytest.raises(Exception, match="stopped"):
+            replace(read_stored(spark, path).select(failing.cast("bigint").alias("n")))
+        assert read_stored(spark, path).count() == 1000
+    assert rewrite_table(spark, path, lambda df: df.distinct()).count() == 500
+    assert read_stored(spark, path).count() == 500
+
+
+def test_an_empty_redelivery_removes_the_old_rows(spark, month_files, scratch):
+    out = f"{scratch}/warehouse"
+    loading.load_trip_months(spark, month_files, lookup_csv(spark, scratch, None), out, years=(2024,), months=(1, 2))
+    name = "green_tripdata_2024-02.parquet"
+    write_month(spark, f"{scratch}/redelivery", name, [], GREEN_LONG)
+    file = monthly.monthly_grid(f"{scratch}/redelivery", ("green",), (2024,), (2,))[0]
+    before = loading.read_trip_table(spark, f"{out}/trips").filter(F.col("source_file") != name).count()
+    after = loading.replace_trip_file(spark, f"{out}/trips", file)
+    assert after.filter(F.col("source_file") == name).count() == 0 and after.count() == before > 0
+
+
+def test_cleaning_again_replaces_trips_and_counts(spark, sf0001, scratch):
+    from cabcarbon import jobs
+    from cabcarbon.plans.storage import read_clean_trips, read_stored
+    first = jobs.clean_trips(spark, sf0001, f"{scratch}/clean").count()
+    jobs.clean_trips(spark, sf0001, f"{scratch}/clean")
+    assert read_clean_trips(spark, f"{scratch}/clean").count() == first
+    counts = read_stored(spark, f"{scratch}/clean/cleaning_summary").collect()
+    assert sum(r.rows_after for r in counts) == first
 
 
 def test_nothing_to_load_still_gives_tables_and_exports(spark, scratch):
     from cabcarbon.plans.run import run_trips_to_report
+    from cabcarbon.plans.storage import read_stored
     csv = lookup_csv(spark, scratch, None)
     out = f"{scratch}/run"
     report = run_trips_to_report(spark, f"{scratch}/no-files", csv, out)
     assert report.count() == 0
-    manifest = spark.read.parquet(f"{out}/ingest_manifest").collect()
+    manifest = read_stored(spark, f"{out}/ingest_manifest").collect()
     assert len(manifest) == 48 and all(r.status == "skipped" and r.rows == 0 for r in manifest)
     assert exports.read_enriched_exports(spark, f"{out}/exports").count() == 0
-    comparison = spark.read.parquet(f"{out}/monthly_comparison").collect()
+    comparison = read_stored(spark, f"{out}/monthly_comparison").collect()
     assert len(comparison) == 12 and all(r.yellow_total_kg == 0.0 for r in comparison)
 
 

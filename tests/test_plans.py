@@ -60,3 +60,13 @@ def test_dedupe_combines_copies_before_its_shuffle(spark, sf0001):
             and line.split("Exchange hashpartitioning(", 1)[1].split("), ", 1)[0].count(",") >= 10]
     assert len(wide) == 1
     assert "HashAggregate" in lines[wide[0] + 1]
+
+
+def test_only_tied_trips_are_sorted_for_the_largest(spark, sf0001):
+    for job in (jobs.emissions_report, jobs.largest_trip):
+        lines = plan_text(job(spark, sf0001)).splitlines()
+        # Below each sort that feeds an aggregate lies the join that keeps trips with the highest CO2.
+        for i, line in enumerate(lines):
+            if "SortAggregate" in line and "partial_min(struct" in line:
+                assert any("BroadcastHashJoin" in below for below in lines[i + 1:i + 4])
+        assert "SortAggregate" not in "".join(line for line in lines if "sum(" in line or "count(" in line)

@@ -31,7 +31,7 @@ def test_replayed_batch_neither_loses_nor_repeats(spark, sf0001, scratch):
         (read_table(spark, sf0001, table).filter(F.col("source_file").isin(FILES))
          .write.mode("append").partitionBy("source_file").parquet(watch))
     factors = emission_frame(spark)
-    stream = FailingOnce(spark, watch, out, factors, file_glob="source_file={colour}_tripdata_*")
+    stream = FailingOnce(spark, watch, out, factors)
     with pytest.raises(Exception):
         stream.start().awaitTermination()
     stream.start().awaitTermination()

@@ -23,7 +23,7 @@ def arrive(spark, sf_dir, watch, names):
 def test_stream_matches_batch_after_restarts(spark, sf0001, scratch):
     watch, out = f"{scratch}/watch", f"{scratch}/out"
     factors = emission_frame(spark)
-    stream = TripFileStream(spark, watch, out, factors, file_glob="source_file={colour}_tripdata_*")
+    stream = TripFileStream(spark, watch, out, factors)
     arrive(spark, sf0001, watch, FILES[:1])
     stream.start().awaitTermination()
     arrive(spark, sf0001, watch, FILES[1:3])
@@ -57,7 +57,7 @@ def test_stream_matches_batch_after_restarts(spark, sf0001, scratch):
 
 def test_a_trip_seen_before_is_not_added_again(spark, sf0001, scratch):
     watch, out = f"{scratch}/watch", f"{scratch}/out"
-    stream = TripFileStream(spark, watch, out, file_glob="source_file={colour}_tripdata_*")
+    stream = TripFileStream(spark, watch, out)
     arrive(spark, sf0001, watch, FILES[:1])
     stream.start().awaitTermination()
     before = stream.cleaned_trips().count()
@@ -68,3 +68,32 @@ def test_a_trip_seen_before_is_not_added_again(spark, sf0001, scratch):
     stream.start().awaitTermination()
     assert stream.cleaned_trips().count() == before
     assert stream.cleaned_trips().select(*TRIP_COLUMNS).distinct().count() == before
+
+
+def test_drifted_and_unreadable_files_do_not_stop_the_stream(spark, sf0001, scratch):
+    watch = f"{scratch}/watch"
+    arrive(spark, sf0001, watch, FILES[1:2])
+    rows = read_table(spark, sf0001, "yellow_trips").filter(F.col("source_file") == FILES[0]).drop("source_file")
+    drifted = rows.withColumn("passenger_count", F.col("passenger_count").cast("double"))
+    drifted.coalesce(1).write.parquet(f"{watch}/{FILES[0]}")
+    # Invented for the test: a monthly file that is no Parquet, and a file of another kind.
+    for name in (FILES[2], "notes.txt"):
+        with open(f"{watch}/{name}", "w") as f:
+            f.write("not a table")
+    stream = TripFileStream(spark, watch, f"{scratch}/out", max_files=2)
+    stream.start().awaitTermination()
+
+    from cabcarbon.operators.conform import conform_trips
+    green = read_table(spark, sf0001, "green_trips").filter(F.col("source_file") == FILES[1])
+    expected = cleaning.clean_trips(conform_trips(rows, "yellow").unionByName(
+        conform_trips(green.drop("source_file"), "green")))
+    got = stream.cleaned_trips()
+    assert got.count() == expected.count() and got.exceptAll(expected).count() == 0
+    skipped = stream.file_statuses().filter("status = 'skipped'").collect()
+    assert [r.path.rsplit("/", 1)[1] for r in skipped] == [FILES[2]]
+    # Two files a batch at most, and few files for each month that a batch brings.
+    batches = spark.read.parquet(f"{scratch}/out/files").groupBy("batch_id").count().collect()
+    assert max(r["count"] for r in batches) <= 2
+    clean = spark.read.parquet(f"{scratch}/out/clean")
+    parts = clean.select("batch_id", "pickup_month", F.input_file_name()).distinct().groupBy("batch_id", "pickup_month")
+    assert max(r["count"] for r in parts.count().collect()) == 1
