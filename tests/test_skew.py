@@ -53,6 +53,6 @@ def test_stream_collapses_a_hot_trip_within_a_batch(spark, scratch):
                            "trip_distance", "fare_amount",
                            F.lit("yellow_tripdata_2024-01.parquet").alias("source_file"))
     raw.write.partitionBy("source_file").parquet(watch)
-    stream = TripFileStream(spark, watch, out, colours=("yellow",), file_glob="source_file={colour}_tripdata_*")
+    stream = TripFileStream(spark, watch, out, colours=("yellow",))
     stream.start().awaitTermination()
     assert stream.cleaned_trips().count() == 2
