@@ -130,9 +130,11 @@ class LanguageIdentifier:
 
         The language is always one of those learned; ``accepted`` is false where
         the model is not sure enough.  Texts that are null or have no letter get
-        ``und``, score 0 and are not accepted.
+        ``und``, score 0 and are not accepted; so does every text if no language was learned.
         """
         model = self._model
+        if not model.value.languages:
+            return F.struct(F.lit(UNKNOWN).alias("language"), F.lit(0.0).alias("score"), F.lit(False).alias("accepted"))
 
         @F.arrow_udf("struct<language: string, score: double>")
         def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -178,6 +180,6 @@ def fit_language_id(docs: DataFrame, text: str = "text", lang: str = "lang", key
     chosen = known.filter(F.col("turn") <= F.lit(last)).limit(sample)
     rows = chosen.select("lang", bag("text").alias("bag")).collect()
     if not rows:
-        raise ValueError("no labelled texts to learn from")
+        return LanguageIdentifier(docs, LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0)))
     bags = [(np.frombuffer(r.bag.buckets, np.int32), np.frombuffer(r.bag.shares, np.float32)) for r in rows]
     return LanguageIdentifier(docs, fit_language_model(bags, [r.lang for r in rows]))

@@ -209,10 +209,10 @@ def collect_lines(docs: DataFrame, text: str, label: str) -> tuple[Lines, np.nda
                                              ["features", "lengths"])
 
     rows = docs.select(lines_of(F.col(text)).alias("lines"), F.col(label).cast("int").alias("label")).collect()
-    features = np.concatenate([np.frombuffer(r.lines.features, np.float32) for r in rows]).reshape(-1, FEATURES)
-    lengths = [np.frombuffer(r.lines.lengths, np.int64) for r in rows]
-    return (Lines(features, np.concatenate(lengths), np.concatenate(([0], np.cumsum(list(map(len, lengths)))))),
-            np.array([r.label for r in rows]))
+    features = np.frombuffer(b"".join(r.lines.features for r in rows), np.float32).reshape(-1, FEATURES)
+    lengths = np.frombuffer(b"".join(r.lines.lengths for r in rows), np.int64)
+    first = np.cumsum([0, *(len(r.lines.lengths) // lengths.itemsize for r in rows)])
+    return Lines(features, lengths, first), np.array([r.label for r in rows], np.int64)
 
 
 class QualityClassifier:
@@ -240,8 +240,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: s
 
     ``labels`` has ``key`` and ``label`` (1 good, 0 bad).  At most ``sample``
     documents are used, chosen by a hash of the key, each with at most
-    ``TRAIN_LINES`` lines; nulls and further labels of a key are ignored.  Both
-    labels are needed.
+    ``TRAIN_LINES`` lines; nulls and further labels of a key are ignored.
+    Unless both labels occur there is nothing to tell apart, and every text
+    scores the smoothed share of good documents: 0.5 without labels.
     """
     known = labels.filter(F.col(key).isNotNull() & F.col(label).isNotNull()).groupBy(key).agg(
         F.max(label).alias("__label"))
@@ -249,5 +250,6 @@ def fit_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: s
     short = F.length(F.regexp_replace(F.coalesce(F.col(text), F.lit("")), r"[^\n]+", "")) < TRAIN_LINES
     lines, truth = collect_lines(docs.select(key, text).filter(short).join(F.broadcast(chosen), key), text, "__label")
     if len(set(truth.tolist())) < 2:
-        raise ValueError("the labelled documents must include good and bad ones")
+        odds = (truth.sum() + 1) / (len(truth) - truth.sum() + 1)
+        return QualityClassifier(docs, LineModel(np.zeros(FEATURES), np.zeros((2, 2)), slope=0.0, base=float(np.log(odds))))
     return QualityClassifier(docs, fit_line_model(lines, truth))

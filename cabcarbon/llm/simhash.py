@@ -117,23 +117,26 @@ def near_duplicates(docs: DataFrame, words: int = 4, most_bits: int = MOST_BITS,
                     text: str = "text") -> DataFrame:
     """Each document's fingerprint and the smallest key among all it is linked to.
 
-    Columns: ``key``, text_key, fingerprint, component_id.  Links join
+    Columns: ``key``, text_key, fingerprint, component_id, kept.  Links join
     fingerprints with at most ``most_bits`` differing bits, directly or through
     others.  Texts without words have fingerprint 0 and link like any other.
+    One text of each group is kept: that of the smallest key, where null keys
+    come last and rows of one key go by the hash of their text.
     """
     marked = store(add_fingerprints(docs.select(F.col(key), F.col(text)), words, text)
                    .select(key, F.xxhash64(text).alias("text_key"), "fingerprint"), "fingerprints")
+    first = F.min(F.struct(F.col(key).isNull().alias("missing"), F.col(key).alias("id"), "text_key"))
     prints = store(marked.groupBy(F.col("fingerprint").alias("print"))
-                   .agg(F.min(key).alias("first"), F.count("*").alias("docs")), "prints")
+                   .agg(first.alias("first"), F.count("*").alias("docs")), "prints")
     placed = store(prints.join(fingerprint_components(prints, most_bits), "print"), "print-groups")
-    smallest = placed.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = store(placed.join(smallest, "component").select("print", "component_id"), "print-ids")
+    smallest = placed.groupBy("component").agg(F.min("first").alias("smallest"))
+    named = store(placed.join(smallest, "component").select("print", "smallest"), "print-ids")
+    stays = F.col(key).eqNullSafe(F.col("smallest.id")) & (F.col("text_key") == F.col("smallest.text_key"))
     return (marked.join(broadcast_if_small(named), marked["fingerprint"] == named["print"])
-            .select(key, "text_key", "fingerprint", "component_id"))
+            .select(key, "text_key", "fingerprint", F.col("smallest.id").alias("component_id"), stays.alias("kept")))
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 4, most_bits: int = MOST_BITS, key: str = "doc_id",
                          text: str = "text") -> DataFrame:
     """``docs`` with one document of each linked group, that with the smallest key."""
-    groups = near_duplicates(docs, words, most_bits, key, text)
-    return keep_rows(docs, groups.withColumn("kept", F.col(key).eqNullSafe(F.col("component_id"))), key, text)
+    return keep_rows(docs, near_duplicates(docs, words, most_bits, key, text), key, text)
