@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabcarbon.functions.names import month_name, weekday_name
-from cabcarbon.operators import audit, cleaning, enrich, export_analysis, report, stats, totals
+from cabcarbon.operators import audit, cleaning, enrich, export_analysis, report, rides, stats, totals
 from cabcarbon.operators.conform import conform_trips, union_all
 from cabcarbon.plans.storage import store_clean_trips, store_table
 from cabcarbon.session import fresh_folder
@@ -336,6 +336,41 @@ def fleet_factor_scenarios(spark, tables_dir):
     return result.orderBy("taxi_type", "vehicle_type")
 
 
+def flat_fare_co2_share(spark, tables_dir):
+    """Share of each colour's monthly CO2 from airport flat-fare trips."""
+    return totals.flat_fare_co2_share(enriched_trips(spark, tables_dir)).orderBy("taxi_type", "month_of_year")
+
+
+def daily_co2_against_usual(spark, tables_dir):
+    """Each day's CO2 per colour beside the same weekday's mean in the four weeks before."""
+    return totals.daily_co2_against_usual(enriched_trips(spark, tables_dir)).orderBy("taxi_type", "pickup_date")
+
+
+def co2_per_passenger_mile(spark, tables_dir):
+    """CO2 per passenger-mile for each colour and pickup hour."""
+    return rides.co2_per_passenger_mile(enriched_trips(spark, tables_dir)).orderBy("taxi_type", "hour_of_day")
+
+
+def double_counted_rides(spark, tables_dir):
+    """CO2 counted more than once because a ride has several trip rows."""
+    return rides.double_counted_rides(enriched_trips(spark, tables_dir)).orderBy("taxi_type")
+
+
+def shared_ride_savings(spark, tables_dir):
+    """CO2 saved per colour and hour if trips starting together on a route had been shared."""
+    return rides.shared_ride_savings(enriched_trips(spark, tables_dir)).orderBy("taxi_type", "hour_of_day")
+
+
+def suspect_trip_distances(spark, tables_dir):
+    """Trips metered far above the usual distance of their route."""
+    return rides.suspect_trip_distances(enriched_trips(spark, tables_dir))
+
+
+def co2_concentration(spark, tables_dir):
+    """Share of each colour's CO2 by tenths of its trips, lightest first."""
+    return rides.co2_concentration(enriched_trips(spark, tables_dir)).orderBy("taxi_type", "tenth")
+
+
 def emissions_report(spark, tables_dir):
     """The labelled answers per colour: largest trip and heaviest and lightest buckets."""
     return report.in_report_order(report.emissions_report(enriched_trips(spark, tables_dir)))
@@ -353,6 +388,12 @@ def coerce_export_values(spark, tables_dir):
     return export_analysis.coerce_export_values(trip_exports(spark, tables_dir))
 
 
+def export_consistency_check(spark, tables_dir):
+    """Whether the export's derived columns still follow from its trips and the current lookup."""
+    checked = export_analysis.export_consistency(trip_exports(spark, tables_dir), emission_factors(spark, tables_dir))
+    return checked.orderBy("taxi_type", "column_name")
+
+
 def prepare_for_analysis(spark, tables_dir):
     """Export rows fit for analysis, after coercion."""
     return export_analysis.prepare_for_analysis(trip_exports(spark, tables_dir))

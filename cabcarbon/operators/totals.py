@@ -3,7 +3,7 @@ comparison, the chart series and totals per actual year and month."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabcarbon.functions.names import month_abbreviation
@@ -16,16 +16,18 @@ from cabcarbon.schema import COLOURS
 MONTHS = range(1, 13)
 
 
+def month_grid(spark: SparkSession, colours=COLOURS) -> DataFrame:
+    """``taxi_type, month_of_year`` for every colour and month 1-12."""
+    return literal_frame(spark, [(c, m) for c in colours for m in MONTHS], "taxi_type string, month_of_year bigint")
+
+
 def complete_months(totals: DataFrame, colours=COLOURS) -> DataFrame:
     """``taxi_type, month_of_year, total_kg`` for every colour and month 1-12.
 
     ``totals`` holds at most one row per colour and month; missing months get
     0.0 and keys outside the grid are dropped.
     """
-    spark = totals.sparkSession
-    grid = literal_frame(spark, [(c, m) for c in colours for m in MONTHS],
-                         "taxi_type string, month_of_year bigint")
-    return (grid.join(totals, ["taxi_type", "month_of_year"], "left")
+    return (month_grid(totals.sparkSession, colours).join(totals, ["taxi_type", "month_of_year"], "left")
             .select("taxi_type", "month_of_year",
                     F.coalesce(F.col("total_kg"), F.lit(0.0)).alias("total_kg")))
 
@@ -70,6 +72,33 @@ def co2_totals_by_year_month(trips: DataFrame) -> DataFrame:
                  F.coalesce(F.sum("trip_co2_kgs"), F.lit(0.0)).alias("total_kg")))
 
 
+def flat_fare_co2_share(trips: DataFrame, flat_rate: int = 2) -> DataFrame:
+    """Share of each colour's monthly CO2 from airport flat-fare trips, 24 rows.
+
+    Months without CO2 have no share; a trip of unknown tariff is not flat-fare.
+    """
+    flat = F.sum(F.when(F.col("RatecodeID") == flat_rate, F.col("trip_co2_kgs")))
+    sums = trips.groupBy("taxi_type", "month_of_year").agg(flat.alias("flat"), F.sum("trip_co2_kgs").alias("total"))
+    total = F.coalesce("total", F.lit(0.0))
+    return (month_grid(trips.sparkSession).join(sums, ["taxi_type", "month_of_year"], "left")
+            .select("taxi_type", "month_of_year", F.coalesce("flat", F.lit(0.0)).alias("flat_fare_kg"), total.alias("total_kg"))
+            .withColumn("flat_fare_share", F.when(F.col("total_kg") != 0, F.col("flat_fare_kg") / F.col("total_kg"))))
+
+
+def daily_co2_against_usual(trips: DataFrame, weeks: int = 4) -> DataFrame:
+    """Each day's CO2 per colour beside the mean of the same weekday in the ``weeks`` before.
+
+    Days without trips have no row and are left out of the means.
+    """
+    daily = (trips.filter(F.col("trip_co2_kgs").isNotNull())
+             .groupBy("taxi_type", F.col("pickup_datetime").cast("date").alias("pickup_date"))
+             .agg(F.count("*").alias("trips"), F.sum("trip_co2_kgs").alias("total_kg")))
+    day = F.unix_date("pickup_date")
+    earlier = Window.partitionBy("taxi_type", F.pmod(day, F.lit(7))).orderBy(day).rangeBetween(-7 * weeks, -7)
+    return (daily.withColumn("usual_kg", F.avg("total_kg").over(earlier))
+            .withColumn("ratio", F.when(F.col("usual_kg") != 0, F.col("total_kg") / F.col("usual_kg"))))
+
+
 def zone_co2(trips: DataFrame, zone_column: str = "PULocationID") -> DataFrame:
     """Trips, total and mean kg of CO2 per colour and zone (pickup by default).
 

@@ -44,3 +44,19 @@ SELECT m.taxi_type, v.vehicle_type, v.fuel_type, v.co2_grams_per_mile, m.total_m
 FROM miles m, vehicle_emissions v"""
 
 DROPOFF_ZONE_CO2_SQL = zone_co2_sql("DOLocationID")
+
+FLAT_FARE_CO2_SHARE_SQL = f"""WITH {ENRICHED_CHAIN},
+{MONTHLY_TOTALS_CTE},
+flat AS (SELECT taxi_type, month_of_year, sum(trip_co2_kgs) AS kg FROM enriched WHERE RatecodeID = 2 GROUP BY ALL)
+SELECT taxi_type, month_of_year, coalesce(kg, 0.0) AS flat_fare_kg, total_kg,
+       coalesce(kg, 0.0) / nullif(total_kg, 0) AS flat_fare_share
+FROM monthly LEFT JOIN flat USING (taxi_type, month_of_year)"""
+
+DAILY_CO2_AGAINST_USUAL_SQL = f"""WITH {ENRICHED_CHAIN},
+daily AS (
+  SELECT taxi_type, CAST(pickup_datetime AS DATE) AS pickup_date, count(*) AS trips, sum(trip_co2_kgs) AS total_kg
+  FROM enriched WHERE trip_co2_kgs IS NOT NULL GROUP BY ALL)
+SELECT d.taxi_type, d.pickup_date, d.trips, d.total_kg, avg(p.total_kg) AS usual_kg,
+       d.total_kg / nullif(avg(p.total_kg), 0) AS ratio
+FROM daily d LEFT JOIN daily p ON p.taxi_type = d.taxi_type AND d.pickup_date - p.pickup_date IN (7, 14, 21, 28)
+GROUP BY d.taxi_type, d.pickup_date, d.trips, d.total_kg"""

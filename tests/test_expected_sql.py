@@ -10,6 +10,7 @@ from cabcarbon.operators import (
     enrich_sql,
     export_analysis_sql,
     report_sql,
+    rides_sql,
     stats_sql,
     totals_sql,
 )
@@ -60,6 +61,14 @@ CASES = {
     "dropoff_zone_co2": (jobs.dropoff_zone_co2, totals_sql.DROPOFF_ZONE_CO2_SQL),
     "speed_profile_by_hour": (jobs.speed_profile_by_hour, stats_sql.SPEED_PROFILE_BY_HOUR_SQL),
     "fleet_factor_scenarios": (jobs.fleet_factor_scenarios, totals_sql.FLEET_FACTOR_SCENARIOS_SQL),
+    "flat_fare_co2_share": (jobs.flat_fare_co2_share, totals_sql.FLAT_FARE_CO2_SHARE_SQL),
+    "daily_co2_against_usual": (jobs.daily_co2_against_usual, totals_sql.DAILY_CO2_AGAINST_USUAL_SQL),
+    "co2_per_passenger_mile": (jobs.co2_per_passenger_mile, rides_sql.CO2_PER_PASSENGER_MILE_SQL),
+    "double_counted_rides": (jobs.double_counted_rides, rides_sql.DOUBLE_COUNTED_RIDES_SQL),
+    "shared_ride_savings": (jobs.shared_ride_savings, rides_sql.SHARED_RIDE_SAVINGS_SQL),
+    "suspect_trip_distances": (jobs.suspect_trip_distances, rides_sql.SUSPECT_TRIP_DISTANCES_SQL),
+    "co2_concentration": (jobs.co2_concentration, rides_sql.CO2_CONCENTRATION_SQL),
+    "export_consistency_check": (jobs.export_consistency_check, export_analysis_sql.EXPORT_CONSISTENCY_SQL),
     "check_export_columns": (jobs.check_export_columns, export_analysis_sql.CHECK_EXPORT_COLUMNS_SQL),
     "coerce_export_values": (jobs.coerce_export_values, export_analysis_sql.COERCE_EXPORT_VALUES_SQL),
     "prepare_for_analysis": (jobs.prepare_for_analysis, export_analysis_sql.PREPARE_FOR_ANALYSIS_SQL),
