@@ -13,9 +13,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabcarbon.functions.time import calendar_year, minute_boundaries, month_of_year
+from cabcarbon.functions.trip import trip_co2_kgs
 from cabcarbon.operators.audit import table_row_counts
+from cabcarbon.operators.cleaning import DEFAULT_RULES, CleaningRules, keeps_all
+from cabcarbon.operators.enrich import attach_emission_factor, keep_moving_trips
 from cabcarbon.plans.storage import read_stored, store_file_rows, store_table, stored_files
-from cabcarbon.schema import COLOURS, CONFORMED_COLUMNS
+from cabcarbon.schema import COLOURS, CONFORMED_COLUMNS, TRIP_COLUMNS
 from cabcarbon.sources.lookup import load_emission_factors
 from cabcarbon.sources.monthly import (
     DEFAULT_LAYOUT,
@@ -84,6 +88,32 @@ def replace_trip_file(spark: SparkSession, table_path: str, file: MonthlyFile) -
     return read_trip_table(spark, table_path)
 
 
+def preview_trip_file(spark: SparkSession, table_path: str, file: MonthlyFile, factors: DataFrame,
+                      rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Trips and CO2 per colour, year and month before and after replacing one file's rows.
+
+    The stored table is only read.  Every row is marked with the sides it
+    belongs to, so that one deduplication serves both.
+    """
+    probed = probe_files(spark, [file])
+    if probed[0].schema is None:
+        raise FileNotFoundError(f"monthly file is absent or unreadable: {file.path}")
+    stored, delivered = read_trip_table(spark, table_path), read_probed(spark, probed)
+    replaced = (F.col("taxi_type") == file.taxi_type) & (F.col("source_file") == file.file_name)
+    rows = (stored.withColumns({"before": F.lit(True), "after": ~replaced})
+            .unionByName(delivered.withColumns({"before": F.lit(False), "after": F.lit(True)})))
+    trips = rows.filter(keeps_all(rules)).groupBy(*TRIP_COLUMNS).agg(F.max("before").alias("before"), F.max("after").alias("after"))
+    pickup = F.col("pickup_datetime")
+    moving = keep_moving_trips(trips.withColumn("duration_minutes", minute_boundaries(pickup, F.col("dropoff_datetime"))))
+    co2 = trip_co2_kgs(F.col("trip_distance"), F.col("co2_grams_per_mile"))
+    sides = ("before", "after")
+    return (attach_emission_factor(moving, factors)
+            .groupBy("taxi_type", calendar_year(pickup).alias("year"), month_of_year(pickup).alias("month"))
+            .agg(*[F.count_if(F.col(side)).alias(f"trips_{side}") for side in sides],
+                 *[F.coalesce(F.sum(F.when(F.col(side), co2)), F.lit(0.0)).alias(f"kg_{side}") for side in sides])
+            .filter("trips_before + trips_after > 0"))
+
+
 def resume_trip_load(spark: SparkSession, files_root: str, table_path: str, colours=COLOURS, years=(2023, 2024),
                      months=range(1, 13), layout: str = DEFAULT_LAYOUT, max_files: int | None = None) -> DataFrame:
     """Load the grid's files one at a time, skipping files already finished.
