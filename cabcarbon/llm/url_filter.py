@@ -23,6 +23,8 @@ LONG_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "gov.uk", "com.au", "net.au", "org.
 MOST_BAD = 0.5
 DEVIATIONS = 2.0
 LEVELS = ("suffix", "domain", "host")
+# Sizes of the prior sample to choose from, each a quarter above the last.
+STRENGTHS = [0.1 * 1.25 ** i for i in range(42)]
 
 
 def url_parts(url: str) -> tuple[Column, Column]:
@@ -54,16 +56,29 @@ def _registered(host: str) -> tuple[Column, Column]:
             F.when(long, F.substring_index(host, ".", -3)).otherwise(two))
 
 
+def _log_rise(start: Column, count: Column) -> Column:
+    """log(gamma(start + count) / gamma(start)) by Stirling's series, to about 1e-5."""
+    def log_gamma(x: Column) -> Column:
+        y = x + 3
+        return (y - 0.5) * F.log(y) - y + 1 / (12 * y) - 1 / (360 * y * y * y) - F.log(x * (x + 1) * (x + 2))
+    return log_gamma(start + count) - log_gamma(start)
+
+
 def _strength(groups: DataFrame) -> float:
-    """Size of the prior sample, by moments: how far groups vary around ``prior`` beyond chance.
+    """Size of the prior sample under which the groups' counts are likeliest, each beta-binomial around ``prior``.
 
-    ``groups`` has seen, bad and prior.  Without groups of two pages the prior is kept as it is.
+    A group's likelihood changes with the strength by little more than the log
+    of its pages, so one group with most of the pages doesn't decide it.
+    ``groups`` has seen, bad, prior and around, the labelled pages behind the
+    prior.  A group that has all of these says nothing on how groups differ.
+    Without others the prior is kept as it is.
     """
-    p, n = F.col("prior"), F.col("seen")
-    excess = F.pow(F.col("bad") - n * p, 2) - n * p * (1 - p)
-    share = groups.agg(F.sum(excess) / F.sum(n * (n - 1) * p * (1 - p))).first()[0]
-    share = min(max(share if share is not None else 0.0, 1e-3), 0.9)
-    return (1 - share) / share
+    n, bad, p, s = F.col("seen"), F.col("bad"), F.col("prior"), F.col("strength")
+    fit = _log_rise(s * p, bad) + _log_rise(s * (1 - p), n - bad) - _log_rise(s, n)
+    fits = (groups.filter((n > 1) & (n < F.col("around")))
+            .select("seen", "bad", "prior", F.explode(F.array(*map(F.lit, STRENGTHS))).alias("strength"))
+            .groupBy("strength").agg(F.sum(fit).alias("fit")).collect())
+    return max(fits, key=lambda r: (r.fit, r.strength)).strength if fits else STRENGTHS[-1]
 
 
 def host_reputation(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -78,16 +93,17 @@ def host_reputation(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
     hosts = store(pages.select("host").distinct().join(judged, "host", "left").fillna(0, ["seen", "bad"])
                   .select("host", "seen", "bad", suffix.alias("suffix"), domain.alias("domain")), "hosts")
     total = hosts.agg(F.sum("bad").alias("bad"), F.sum("seen").alias("seen")).first()
-    above, prior = None, F.lit(((total.bad or 0) + 1) / ((total.seen or 0) + 2))
+    above, prior, around = None, F.lit(((total.bad or 0) + 1) / ((total.seen or 0) + 2)), F.lit(total.seen or 0)
     for i, level in enumerate(LEVELS):
         groups = hosts.groupBy(*LEVELS[max(0, i - 1):i + 1]).agg(F.sum("seen").alias("seen"), F.sum("bad").alias("bad"))
         if above is not None:
             groups = groups.join(broadcast_if_small(above), LEVELS[i - 1])
-        groups = store(groups.withColumn("prior", prior), "reputation")
+        groups = store(groups.withColumn("prior", prior).withColumn("around", around), "reputation")
         strength = _strength(groups)
         good_sample = F.col("seen") + strength
         groups = groups.withColumn("share", (F.col("bad") + strength * F.col("prior")) / good_sample)
-        above, prior = groups.select(level, F.col("share").alias("above")), F.col("above")
+        above = groups.select(level, F.col("share").alias("above"), F.col("seen").alias("above_seen"))
+        prior, around = F.col("above"), F.col("above_seen")
     spread = F.sqrt(F.col("share") * (1 - F.col("share")) / (good_sample + 1))
     return groups.select("host", "seen", "bad", F.col("share").alias("bad_share"),
                          F.greatest(F.lit(0.0), F.col("share") - DEVIATIONS * spread).alias("bad_low"))
