@@ -21,13 +21,22 @@ PATTERNS = {
     "assign": ASSIGN,
     "access": r"AKIA[A-Z0-9]{14,}",
     "hex": r"[0-9a-f]{16,}",
-    # Whole strings of key characters with a digit among them.
-    "entropy": r"(?<![A-Za-z0-9+/=_-])(?=[A-Za-z+/=_-]*+[0-9])[A-Za-z0-9+/=_-]{20,}",
+    # Whole strings of key characters with a digit among them, or of letters alone.
+    "entropy": r"(?<![A-Za-z0-9+/=_-])(?:(?=[A-Za-z+/=_-]*+[0-9])[A-Za-z0-9+/=_-]{20,}|[A-Za-z]{20,}+=*+(?![A-Za-z0-9+/_-]))",
 }
 LEAST_VALUE = 12
 WINDOW = 20
-# Entropy in bits that a window must reach; at most log2(20) = 4.32.
-LEAST_BITS = {"hex": 3.0, "mixed": 3.8}
+# Character classes, the first that fits counts, and the entropy in bits that a window must reach; at most
+# log2(20) = 4.32.  Random keys of 20 characters reach it in over 90 % of cases.  Only for letters of one case is it
+# two thirds (94 % at 32 characters), as long words come up to 3.58 bits.
+CLASSES = {
+    "hex": (r"^[0-9a-fA-F]+$", 3.0),
+    "letters of one case": (r"^([a-z]+|[A-Z]+)=*$", 3.6),
+    "letters": (r"^[A-Za-z]+=*$", 3.7),
+    # Base32 and lower case with digits.
+    "one case": (r"^([a-z0-9]+|[A-Z0-9]+)=*$", 3.4),
+    "base64": (r"", 3.8),
+}
 ALLOWED = r"(?i)example|sample|placeholder|xxxx|0123456789|abcdefgh|^[0-9_/=+-]+$|^[0-9]+[a-z]+$|^[a-z]+[0-9]+$"
 
 
@@ -84,7 +93,7 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
 
     names = list(PATTERNS)
     candidates = located.filter((F.col("kind") == names.index("entropy")) & ~F.rlike("match", F.lit(ALLOWED)))
-    least = F.when(F.rlike("match", F.lit("^[0-9a-fA-F]+$")), LEAST_BITS["hex"]).otherwise(LEAST_BITS["mixed"])
+    least = F.coalesce(*[F.when(F.rlike("match", F.lit(form)), bits) for form, bits in CLASSES.values()])
     bits = dense_strings(candidates.select("row", "start", "match")).select(
         F.col("row").alias("__row"), F.col("start").alias("__start"), "bits")
     dense = (candidates.join(bits, (F.col("row") == F.col("__row")) & (F.col("start") == F.col("__start")))
