@@ -9,6 +9,7 @@ exact cosine.
 The vectors are dealt to blocks of bounded size, each with a forest of its own,
 and queries visit every block in groups of bounded size.  A block always gives
 the same share of its vectors as candidates, so recall doesn't fall as data grow.
+Equal vectors of a block are indexed once, so copies don't crowd out candidates.
 """
 
 from __future__ import annotations
@@ -72,6 +73,14 @@ def _matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return table["id"].to_numpy(), vectors.reshape(table.num_rows, -1)
 
 
+def _distinct(ids: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The distinct vectors, and for each its ids in ascending order."""
+    points = np.ascontiguousarray(points + 0.0)  # -0.0 becomes 0.0
+    _, first, group = np.unique(points.view(f"V{points.shape[1] * points.itemsize}").ravel(), return_index=True, return_inverse=True)
+    order = np.lexsort((ids, group))
+    return points[first], np.split(ids[order], np.cumsum(np.bincount(group))[:-1])
+
+
 def usable(vectors: DataFrame, key: str, vector: str) -> DataFrame:
     """(id, vector) of the distinct rows whose vector has a direction: finite, without nulls, not zero."""
     sound = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -104,16 +113,27 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, key: str = "vec_
     def search(index: pa.Table, visits: pa.Table) -> pa.Table:
         found = []
         if index.num_rows and visits.num_rows:
-            ids, points = _matrix(index)
+            points, ids = _distinct(*_matrix(index))
+            # A vector that only the query itself has is no neighbour.
+            only = np.array([x[0] for x in ids])
+            shared = np.array([len(x) > 1 for x in ids])
             query_ids, wanted = _matrix(visits)
             lengths = np.sqrt((points * points).sum(1))
             forest = PrefixForest(points / lengths[:, None])
             own = np.sqrt((wanted * wanted).sum(1))
             for i, near in enumerate(forest.candidates(wanted / own[:, None])):
-                near = near[ids[near] != query_ids[i]]
+                near = near[shared[near] | (only[near] != query_ids[i])]
                 scores = (points[near] * wanted[i]).sum(1) / (lengths[near] * own[i])
-                best = np.lexsort((ids[near], -scores))[:k]
-                found.append((np.full(len(best), query_ids[i]), ids[near][best], scores[best]))
+                if len(near) > k:
+                    top = scores >= np.partition(scores, -k)[-k]
+                    near, scores = near[top], scores[top]
+                # Of equal vectors the k smallest ids are enough, and one more for the query's own.
+                copies = [ids[j][:k + 1] for j in near]
+                scores = np.repeat(scores, [len(c) for c in copies])
+                near = np.concatenate([*copies, np.zeros(0, np.int64)])
+                near, scores = near[near != query_ids[i]], scores[near != query_ids[i]]
+                best = np.lexsort((near, -scores))[:k]
+                found.append((np.full(len(best), query_ids[i]), near[best], scores[best]))
         columns = [np.concatenate(c) if found else np.zeros(0) for c in (zip(*found) if found else ((), (), ()))]
         return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()))],
                         names=["query_id", "vec_id", "score"])
