@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabcarbon.llm.common import text_blocks
@@ -23,6 +23,8 @@ BUCKETS = 1 << 16
 GRAMS = (3, 4)
 SIZE = 16
 TRAIN_DOCS = 2000
+# Times that a pass of the training visits a text at most.
+MOST_VISITS = 20
 UNKNOWN = "und"
 # Share of accepted predictions that should be right.
 PRECISION = 0.99
@@ -83,17 +85,23 @@ def softmax(scores: np.ndarray) -> np.ndarray:
 
 def fit_language_model(bags: list[tuple[np.ndarray, np.ndarray]], labels: list[str], passes: int = 8,
                        rate: float = 0.5) -> LanguageModel:
-    """Trains on bags of (buckets, shares); every fifth text is kept for calibration."""
+    """Trains on bags of (buckets, shares); every fifth text of a language is kept for calibration."""
     languages = sorted(set(labels))
     truth = np.array([languages.index(x) for x in labels])
     random = np.random.default_rng(7)
     embeddings = random.normal(0, 0.1, (BUCKETS, SIZE))
     output, base = random.normal(0, 0.1, (SIZE, len(languages))), np.zeros(len(languages))
-    kept = np.arange(len(bags)) % 5 == 0 if len(bags) >= 50 else np.zeros(len(bags), bool)
+    kept = np.zeros(len(bags), bool)
+    if len(bags) >= 50:
+        for i in range(len(languages)):
+            kept[np.flatnonzero(truth == i)[4::5]] = True
     train = np.flatnonzero(~kept)
+    # Texts of rarer languages are seen more often, or the others would drown them.
+    often = np.bincount(truth[train], minlength=len(languages))
+    visits = np.repeat(train, np.clip(often.max() // often, 1, MOST_VISITS)[truth[train]])
     for step in range(passes):
         pace = rate * (1 - step / passes)
-        for i in random.permutation(train):
+        for i in random.permutation(visits):
             buckets, shares = bags[i]
             mean = shares @ embeddings[buckets]
             missed = -softmax(mean @ output + base)
@@ -129,7 +137,8 @@ class LanguageIdentifier:
         """Struct of language, score and accepted.
 
         The language is always one of those learned; ``accepted`` is false where
-        the model is not sure enough.  Texts that are null or have no letter get
+        the model is not sure enough.  Scores take the learned languages as about
+        equally common.  Texts that are null or have no letter get
         ``und``, score 0 and are not accepted; so does every text if no language was learned.
         """
         model = self._model
@@ -152,13 +161,23 @@ class LanguageIdentifier:
                         (written & (found["score"] >= model.value.threshold)).alias("accepted"))
 
 
+def _shares(counts: list[int], total: int) -> list[int]:
+    """``total`` dealt evenly, but to none more than its count; ``counts`` ascend."""
+    shares = []
+    for i, count in enumerate(counts):
+        shares.append(min(count, (total - sum(shares)) // (len(counts) - i)))
+    return shares
+
+
 def fit_language_id(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
                     sample: int = TRAIN_DOCS) -> LanguageIdentifier:
     """Fits the model on the labelled rows of ``docs``.
 
-    At most ``sample`` rows are used, chosen by a hash of ``key`` and text; rows
-    with null text or language are passed over.  The tasks count the n-grams, so
-    the driver holds at most ``sample`` bags of ``BUCKETS`` entries.
+    At most ``sample`` rows are used, as many of each language as there are or as
+    an even share allows, so rare languages are learned too.  Beyond ``sample``
+    languages the most frequent are learned.  Within a language a hash of ``key``
+    and text chooses; rows with null text or language are passed over.  The tasks
+    count the n-grams, so the driver holds at most ``sample`` bags of ``BUCKETS`` entries.
     """
 
     @F.arrow_udf("struct<buckets: binary, shares: binary>")
@@ -175,11 +194,20 @@ def fit_language_id(docs: DataFrame, text: str = "text", lang: str = "lang", key
 
     known = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang"), F.xxhash64(key, text).alias("turn"))
     known = known.filter("text IS NOT NULL AND lang IS NOT NULL")
-    # The texts are read again for the sampled rows alone; they don't travel through a sort.
-    last = known.select("turn").orderBy("turn").limit(sample).agg(F.max("turn")).first()[0]
-    chosen = known.filter(F.col("turn") <= F.lit(last)).limit(sample)
-    rows = chosen.select("lang", bag("text").alias("bag")).collect()
-    if not rows:
+    counts = (known.groupBy("lang").agg(F.count("*").alias("texts"), F.min("turn").alias("first"))
+              .orderBy(F.desc("texts"), "lang").limit(sample).collect())[::-1]
+    if not counts:
         return LanguageIdentifier(docs, LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0)))
+    # Hashes up to ``last`` hold somewhat more rows than wanted; the texts are read again for these alone.
+    limits = []
+    for r, share in zip(counts, _shares([r.texts for r in counts], sample)):
+        part = min(1.0, (share + 5 * share ** 0.5 + 20) / r.texts)
+        limits.append((r.lang, share, max(r.first, min(2 ** 63 - 1, int((part - 0.5) * 2 ** 64)))))
+    limits = F.broadcast(docs.sparkSession.createDataFrame(limits, "lang string, share int, last long"))
+    near = known.join(limits, "lang").filter("turn <= last").groupBy("lang", "share", "turn").agg(F.first("text").alias("text"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("turn"))
+    chosen = near.withColumn("place", place).filter("place <= share")
+    rows = chosen.select("lang", "turn", bag("text").alias("bag")).collect()
+    rows.sort(key=lambda r: (r.turn, r.lang))
     bags = [(np.frombuffer(r.bag.buckets, np.int32), np.frombuffer(r.bag.shares, np.float32)) for r in rows]
     return LanguageIdentifier(docs, fit_language_model(bags, [r.lang for r in rows]))
