@@ -13,6 +13,7 @@ from cabcarbon.llm.language_id import fit_language_id
 from cabcarbon.llm.mixing import mix_plan, repeating_weights
 from cabcarbon.llm.neighbours import nearest
 from cabcarbon.llm.quality import fit_quality
+from cabcarbon.llm.repeated_passages import remove_repeats
 from cabcarbon.llm.secret_scan import find_secrets
 from cabcarbon.llm.sharding import kd_shards
 from cabcarbon.llm.simhash import near_duplicates
@@ -127,3 +128,11 @@ def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
     return found.select("doc_id", *counts,
                         F.sha2(_listed(F.filter("spans", lambda s: s["kind"] != "entropy")), 256).alias("base_sha256"),
                         _listed(F.col("spans")).alias("spans"))
+
+
+def passages_removed(spark: SparkSession, tables: str) -> DataFrame:
+    """Bytes of every document that repeat an earlier passage of 100 bytes, and a checksum of the rest."""
+    left = remove_repeats(read_table(spark, tables, "documents"))
+    removed = F.reduce("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return left.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                       F.sha2("kept", 256).alias("kept_sha256"))
