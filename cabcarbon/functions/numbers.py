@@ -61,11 +61,9 @@ def wall_clock_timestamp(text: Column) -> Column:
 def fixed_decimals(value: Column, digits: int = 6) -> Column:
     """``value`` as text with exactly ``digits`` decimals, halves rounded away from zero.
 
-    Means of decimal data (kilograms with a few decimals) can fall exactly on
-    a half, and a double sum lands a few units of 1e-16 to either side of it
-    depending on summation order.  Rounding to 12 decimals first removes that
-    noise, so such a half rounds up whatever the order.
+    What is rounded, once, is the shortest decimal that reads as ``value``, so
+    1.5660425 becomes 1.566043 and 1.5660424999999998 becomes 1.566042.
     """
     # The cast rounds half up (away from zero); a decimal prints every digit
     # of its scale in plain notation.
-    return F.round(value, 12).try_cast(f"decimal(38,{digits})").cast("string")
+    return value.try_cast(f"decimal(38,{digits})").cast("string")

@@ -2,8 +2,8 @@
 
 Each job takes a SparkSession and the folder holding the tables
 (``yellow_trips``, ``green_trips``, ``vehicle_emissions``, ``trip_exports``,
-one Parquet dataset each) and returns a DataFrame.  Jobs with stored steps
-write under a fresh folder inside the session's shared checkpoint folder.
+one Parquet dataset each) and returns a DataFrame.  Jobs that store tables replace
+those of ``database``, which is created in the shared checkpoint folder if it does not exist.
 """
 
 from __future__ import annotations
@@ -14,12 +14,16 @@ from pyspark.sql import functions as F
 from cabcarbon.functions.names import month_name, weekday_name
 from cabcarbon.operators import audit, cleaning, enrich, export_analysis, report, rides, stats, totals
 from cabcarbon.operators.conform import conform_trips, union_all
-from cabcarbon.plans.storage import store_clean_trips, store_table
+from cabcarbon.plans.storage import open_database, store_clean_trips, store_table
 from cabcarbon.session import fresh_folder
 from cabcarbon.sources.exports import read_enriched_exports, write_enriched_exports
 from cabcarbon.sources.tables import EMISSIONS_TABLE, EXPORTS_TABLE, TRIP_TABLES, read_table
 
 
+# The database that jobs store their tables in, unless told otherwise.
+DATABASE = "cabcarbon"
+
+
 # ---- inputs ---------------------------------------------------------------
 
 def conformed_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,13 +95,9 @@ def drop_reversed_duration(spark, tables_dir):
     return cleaning.drop_reversed_duration(conformed_trips(spark, tables_dir))
 
 
-def clean_trips(spark, tables_dir, out_root=None):
-    """Clean, replacing the cleaned-trip table and its before/after counts under ``out_root``.
-
-    ``plans.storage.read_clean_trips`` and ``read_stored`` read both again.
-    """
-    root = out_root or fresh_folder(spark, "clean_trips")
-    cleaned, _, _ = store_clean_trips(conformed_trips(spark, tables_dir), root)
+def clean_trips(spark, tables_dir, database=DATABASE):
+    """Clean, replacing the tables ``cleaned_trips`` and ``cleaning_summary``."""
+    cleaned, _, _ = store_clean_trips(conformed_trips(spark, tables_dir), open_database(spark, database))
     return cleaned
 
 
@@ -118,9 +118,9 @@ def removed_rows_by_rule(spark, tables_dir):
     return result.orderBy("taxi_type", "rule_order")
 
 
-def quarantine_removed_trips(spark, tables_dir):
+def quarantine_removed_trips(spark, tables_dir, database=DATABASE):
     """Removed rows with reasons, stored beside the cleaned trips."""
-    _, _, quarantine = store_clean_trips(conformed_trips(spark, tables_dir), fresh_folder(spark, "quarantine"))
+    _, _, quarantine = store_clean_trips(conformed_trips(spark, tables_dir), open_database(spark, database))
     return quarantine
 
 
@@ -175,12 +175,10 @@ def derive_trip_metrics(spark, tables_dir):
     return enrich.derive_trip_metrics(with_factor)
 
 
-def enrich_trips(spark, tables_dir):
-    """Enriched trips, written as one headed CSV export per colour."""
-    enriched = enriched_trips(spark, tables_dir)
-    root = fresh_folder(spark, "enrich_trips")
-    stored = store_table(enriched, f"{root}/enriched", ("taxi_type",))
-    write_enriched_exports(stored, f"{root}/exports")
+def enrich_trips(spark, tables_dir, database=DATABASE):
+    """Enriched trips, stored as a table and written as one headed CSV export per colour."""
+    stored = store_table(enriched_trips(spark, tables_dir), f"{open_database(spark, database)}.enriched_trips")
+    write_enriched_exports(stored, fresh_folder(spark, "exports"))
     return stored
 
 
@@ -406,12 +404,10 @@ def monthly_comparison_from_exports(spark, tables_dir):
     return result.orderBy("month")
 
 
-def analyze_trip_export(spark, tables_dir):
+def analyze_trip_export(spark, tables_dir, database=DATABASE):
     """The report from the export, with the monthly comparison stored beside it."""
     prepared = export_analysis.prepare_for_analysis(trip_exports(spark, tables_dir))
     bucket_stats = stats.co2_bucket_stats(prepared, with_largest=True)
-    root = fresh_folder(spark, "analyze_trip_export")
-    stored = store_table(bucket_stats, f"{root}/bucket_stats")
-    store_table(totals.monthly_comparison(totals.monthly_totals_from_stats(stored)),
-                f"{root}/monthly_comparison")
+    stored = store_table(bucket_stats, f"{open_database(spark, database)}.export_bucket_stats")
+    store_table(totals.monthly_comparison(totals.monthly_totals_from_stats(stored)), f"{database}.export_monthly_comparison")
     return report.in_report_order(report.report_from_stats(stored))

@@ -38,28 +38,37 @@ def co2_bucket_stats(trips: DataFrame, kinds=tuple(BUCKET_KINDS), with_largest:
     """
     co2 = F.col("trip_co2_kgs")
     measured = trips.filter(co2.isNotNull())
+    highest = [F.max(co2).alias("cell_highest")] if with_largest else []
     cells = measured.groupBy("taxi_type", *[BUCKET_KINDS[k] for k in kinds]).agg(
-        F.count(F.lit(1)).alias("cell_trips"), F.sum(co2).alias("cell_kg"))
+        F.count(F.lit(1)).alias("cell_trips"), F.sum(co2).alias("cell_kg"),
+        F.try_sum(co2.try_cast("decimal(38,12)")).alias("cell_exact"), *highest)
     entries = [F.struct(F.lit(k).alias("bucket_kind"), F.col(BUCKET_KINDS[k]).cast("bigint").alias("bucket"))
                for k in kinds]
     if with_largest:
         entries.append(F.struct(F.lit(WHOLE).alias("bucket_kind"), F.lit(None).cast("bigint").alias("bucket")))
-    stats = (cells.select("taxi_type", "cell_trips", "cell_kg", F.inline(F.array(*entries)))
-             .filter(F.col("bucket").isNotNull() | (F.col("bucket_kind") == WHOLE))
-             .groupBy("taxi_type", "bucket_kind", "bucket")
-             .agg(F.sum("cell_trips").alias("trips"), (F.sum("cell_kg") / F.sum("cell_trips")).alias("avg_co2_kgs"),
-                  F.sum("cell_kg").alias("total_kg")))
+    sums = (cells.select("taxi_type", *[c for c in cells.columns if c.startswith("cell_")], F.inline(F.array(*entries)))
+            .filter(F.col("bucket").isNotNull() | (F.col("bucket_kind") == WHOLE))
+            .groupBy("taxi_type", "bucket_kind", "bucket")
+            .agg(F.sum("cell_trips").alias("trips"), F.sum("cell_kg").alias("kg"), F.try_sum("cell_exact").alias("exact"),
+                 *[F.max("cell_highest").alias("highest") for _ in highest]))
+    # Decimal sums do not depend on the order of trips; doubles remain for sums too large for 20 decimals.
+    exact = F.when(F.abs("kg") < 1e15, F.col("exact").try_cast("decimal(38,20)"))
+    stats = sums.select("taxi_type", "bucket_kind", "bucket", "trips",
+                        F.coalesce((exact / F.col("trips")).cast("double"), F.col("kg") / F.col("trips")).alias("avg_co2_kgs"),
+                        F.coalesce(exact.cast("double"), "kg").alias("total_kg"), *["highest" for _ in highest])
     if not with_largest:
         return stats
-    largest = _largest_by_colour(measured).select(F.col("taxi_type").alias("_colour"), "largest")
-    of_whole = (F.col("bucket_kind") == WHOLE) & F.col("taxi_type").eqNullSafe(F.col("_colour"))
-    return stats.join(F.broadcast(largest), of_whole, "left").drop("_colour")
+    # With every sum in use, Spark shuffles the same cells wherever statistics are read, and aggregates the trips once.
+    whole = (F.col("bucket_kind") == WHOLE) & F.col("avg_co2_kgs").isNotNull() & F.col("total_kg").isNotNull()
+    largest = _largest_by_colour(measured, stats.filter(whole)).select(F.col("taxi_type").alias("_colour"), "largest")
+    of_whole = whole & F.col("taxi_type").eqNullSafe(F.col("_colour")) & (F.col("highest") == F.col("largest.trip_co2_kgs"))
+    return stats.join(F.broadcast(largest), of_whole, "left").drop("_colour", "highest")
 
 
-def _largest_by_colour(measured: DataFrame) -> DataFrame:
+def _largest_by_colour(measured: DataFrame, whole: DataFrame) -> DataFrame:
     """``taxi_type, largest``: only trips that reach their colour's highest CO2 are compared in full."""
     co2 = F.col("trip_co2_kgs")
-    highest = measured.groupBy(F.col("taxi_type").alias("_colour")).agg(F.max(co2).alias("_highest"))
+    highest = whole.select(F.col("taxi_type").alias("_colour"), F.col("highest").alias("_highest"))
     details = ["pickup_datetime", "dropoff_datetime", "trip_distance", "duration_minutes", "trip_co2_kgs"]
     # One row per colour is broadcast.
     tied = measured.select("taxi_type", *details).join(

@@ -1,9 +1,9 @@
 """Loading monthly trip files into the stored, conformed trip table.
 
-The table is partitioned by ``taxi_type`` and ``source_file``: one folder per
-delivered file.  A full load replaces the table; replacing one file's rows
-writes only that file; an incremental load adds files one at a time, so a
-stopped run resumes where it stopped.
+``trips`` is partitioned by ``taxi_type`` and ``source_file``, and each partition is the
+folder that one delivered file was decoded into.  Loading or replacing a file points
+its partition to a new folder, so readers find all rows of the file as before or all of the
+new ones, and the partitions themselves tell which files are complete.
 """
 
 from __future__ import annotations
@@ -18,21 +18,22 @@ from cabcarbon.functions.trip import trip_co2_kgs
 from cabcarbon.operators.audit import table_row_counts
 from cabcarbon.operators.cleaning import DEFAULT_RULES, CleaningRules, keeps_all
 from cabcarbon.operators.enrich import attach_emission_factor, keep_moving_trips
-from cabcarbon.plans.storage import read_stored, store_file_rows, store_table, stored_files
-from cabcarbon.schema import COLOURS, CONFORMED_COLUMNS, TRIP_COLUMNS
+from cabcarbon.plans.storage import database_folder, new_version, store_table
+from cabcarbon.schema import COLOURS, CONFORMED_COLUMNS, CONFORMED_FIELDS, TRIP_COLUMNS, ddl, struct_type
 from cabcarbon.sources.lookup import load_emission_factors
 from cabcarbon.sources.monthly import (
     DEFAULT_LAYOUT,
+    LoadedFile,
     MonthlyFile,
-    empty_trips,
     ingest_manifest,
-    load_monthly_trips,
+    loaded_rows,
     monthly_grid,
-    probe_files,
-    read_probed,
+    require_read,
+    store_file,
+    store_files,
 )
 
-TRIP_PARTITIONS = ("taxi_type", "source_file")
+TRIPS = "trips"
 
 
 @dataclass
@@ -45,61 +46,105 @@ class LoadResult:
     row_counts: DataFrame
 
 
-def read_trip_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The stored trip table in conformed column order; empty if nothing was ever loaded."""
-    try:
-        return read_stored(spark, table_path, CONFORMED_COLUMNS)
-    except FileNotFoundError:
-        return empty_trips(spark)
+def read_trip_table(spark: SparkSession, database: str) -> DataFrame:
+    """The stored trips in conformed column order; empty if nothing was ever loaded."""
+    if not spark.catalog.tableExists(f"{database}.{TRIPS}"):
+        return spark.createDataFrame([], struct_type(CONFORMED_FIELDS))
+    return spark.table(f"{database}.{TRIPS}").select(*CONFORMED_COLUMNS)
 
 
-def load_trip_months(spark: SparkSession, files_root: str, lookup_csv: str, out_root: str,
+def _partition(taxi_type: str, source_file: str) -> str:
+    return f"PARTITION (taxi_type='{taxi_type}', source_file='{source_file}')"
+
+
+def stored_files(spark: SparkSession, database: str) -> set[tuple[str, str]]:
+    """(colour, file name) of every file whose rows are in the trip table."""
+    if not spark.catalog.tableExists(f"{database}.{TRIPS}"):
+        return set()
+    names = [r.partition for r in spark.sql(f"SHOW PARTITIONS {database}.{TRIPS}").collect()]
+    return {tuple(part.split("=", 1)[1] for part in name.split("/")) for name in names}
+
+
+def accept_files(spark: SparkSession, database: str, loaded: list[LoadedFile], only_these: bool = False) -> None:
+    """Make the loaded files' rows those of the trip table.
+
+    Files that failed keep the rows of earlier loads.  With ``only_these`` the rows of all other files go.
+    """
+    table = f"{database}.{TRIPS}"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl(CONFORMED_FIELDS)}) USING parquet "
+              f"PARTITIONED BY (taxi_type, source_file) LOCATION '{database_folder(spark, database)}/{TRIPS}'")
+    before = stored_files(spark, database)
+    folders = {(f.file.taxi_type, f.file.file_name): f.folder for f in loaded if f.status == "loaded"}
+    for name in folders.keys() & before:
+        spark.sql(f"ALTER TABLE {table} {_partition(*name)} SET LOCATION '{folders[name]}'")
+    added = [f"{_partition(*name)} LOCATION '{folders[name]}'" for name in folders.keys() - before]
+    if added:
+        spark.sql(f"ALTER TABLE {table} ADD {' '.join(added)}")
+    kept = folders.keys() | {(f.file.taxi_type, f.file.file_name) for f in loaded if f.status == "failed"}
+    gone = [_partition(*name) for name in before - kept]
+    if only_these and gone:
+        spark.sql(f"ALTER TABLE {table} DROP {', '.join(gone)}")
+
+
+def load_trip_files(spark: SparkSession, files: list[MonthlyFile], database: str, **how) -> list[LoadedFile]:
+    """Replace the trip table by the rows of these files and return what became of each.
+
+    Each file is decoded once.  ``how`` is passed to ``store_file``, for example the number of tries.
+    """
+    loaded = store_files(spark, files, new_version(spark, f"{database}.{TRIPS}"), **how)
+    accept_files(spark, database, loaded, only_these=True)
+    return loaded
+
+
+def load_trip_months(spark: SparkSession, files_root: str, lookup_csv: str, database: str,
                      colours=COLOURS, years=(2023, 2024), months=range(1, 13),
-                     layout: str = DEFAULT_LAYOUT) -> LoadResult:
-    """Load every monthly file of the grid and the lookup, replacing stored tables.
+                     layout: str = DEFAULT_LAYOUT, **how) -> LoadResult:
+    """Load every monthly file of the grid and the lookup, replacing the tables of ``database``.
 
-    Absent or unreadable months are skipped and reported in the manifest.
-    Running it twice leaves the same tables.
+    Absent or damaged months are skipped and reported in the manifest.  If storage keeps a file
+    from being read, the others are loaded and the job fails.  Running it twice leaves the same tables.
     """
-    trips, probed = load_monthly_trips(spark, files_root, colours, years, months, layout)
-    stored = store_table(trips, f"{out_root}/trips", TRIP_PARTITIONS).select(*CONFORMED_COLUMNS)
-    emissions = store_table(load_emission_factors(spark, lookup_csv, view_name=None),
-                            f"{out_root}/vehicle_emissions")
+    loaded = load_trip_files(spark, monthly_grid(files_root, colours, years, months, layout), database, **how)
+    require_read(loaded)
+    emissions = store_table(load_emission_factors(spark, lookup_csv, view_name=None), f"{database}.vehicle_emissions")
     emissions.createOrReplaceTempView("vehicle_emissions")
-    manifest = store_table(ingest_manifest(probed, stored), f"{out_root}/ingest_manifest")
+    manifest = store_table(ingest_manifest(spark, loaded).coalesce(1), f"{database}.ingest_manifest")
     # The manifest already counts every stored row per file; sum it per colour.
     trip_counts = manifest.groupBy(F.concat(F.col("taxi_type"), F.lit("_trips")).alias("table_name")).agg(
         F.sum("rows").cast("bigint").alias("rows"))
     lookup_count = table_row_counts({"vehicle_emissions": emissions})
-    row_counts = store_table(trip_counts.unionByName(lookup_count), f"{out_root}/row_counts")
-    return LoadResult(stored, emissions, manifest, row_counts)
+    row_counts = store_table(trip_counts.unionByName(lookup_count).coalesce(1), f"{database}.row_counts")
+    return LoadResult(read_trip_table(spark, database), emissions, manifest, row_counts)
 
 
-def replace_trip_file(spark: SparkSession, table_path: str, file: MonthlyFile) -> DataFrame:
-    """Replace one delivered file's rows in the stored table with ``file``'s rows.
+def _deliver(spark: SparkSession, file: MonthlyFile, database: str) -> LoadedFile:
+    """A delivered file decoded into a folder of the trip table, which does not show it yet."""
+    loaded = store_file(spark, file, new_version(spark, f"{database}.{TRIPS}"))
+    require_read([loaded])
+    if loaded.status == "skipped":
+        raise FileNotFoundError(f"monthly file is absent or damaged: {file.path}")
+    return loaded
+
+
+def replace_trip_file(spark: SparkSession, database: str, file: MonthlyFile) -> DataFrame:
+    """Replace one delivered file's rows in the trip table with ``file``'s rows.
 
     Rows of every other file stay untouched; a file never loaded before is
     added.  Applying the same file again gives the same table.
     """
-    probed = probe_files(spark, [file])
-    if probed[0].schema is None:
-        raise FileNotFoundError(f"monthly file is absent or unreadable: {file.path}")
-    store_file_rows(read_probed(spark, probed), table_path, file.file_name, TRIP_PARTITIONS)
-    return read_trip_table(spark, table_path)
+    accept_files(spark, database, [_deliver(spark, file, database)])
+    return read_trip_table(spark, database)
 
 
-def preview_trip_file(spark: SparkSession, table_path: str, file: MonthlyFile, factors: DataFrame,
+def preview_trip_file(spark: SparkSession, database: str, file: MonthlyFile, factors: DataFrame,
                       rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Trips and CO2 per colour, year and month before and after replacing one file's rows.
 
-    The stored table is only read.  Every row is marked with the sides it
+    The trip table stays as it is.  Every row is marked with the sides it
     belongs to, so that one deduplication serves both.
     """
-    probed = probe_files(spark, [file])
-    if probed[0].schema is None:
-        raise FileNotFoundError(f"monthly file is absent or unreadable: {file.path}")
-    stored, delivered = read_trip_table(spark, table_path), read_probed(spark, probed)
-    replaced = (F.col("taxi_type") == file.taxi_type) & (F.col("source_file") == file.file_name)
+    stored, delivered = read_trip_table(spark, database), loaded_rows(spark, [_deliver(spark, file, database)])
+    replaced = F.col("taxi_type").eqNullSafe(file.taxi_type) & F.col("source_file").eqNullSafe(file.file_name)
     rows = (stored.withColumns({"before": F.lit(True), "after": ~replaced})
             .unionByName(delivered.withColumns({"before": F.lit(False), "after": F.lit(True)})))
     trips = rows.filter(keeps_all(rules)).groupBy(*TRIP_COLUMNS).agg(F.max("before").alias("before"), F.max("after").alias("after"))
@@ -114,7 +159,7 @@ def preview_trip_file(spark: SparkSession, table_path: str, file: MonthlyFile, f
             .filter("trips_before + trips_after > 0"))
 
 
-def resume_trip_load(spark: SparkSession, files_root: str, table_path: str, colours=COLOURS, years=(2023, 2024),
+def resume_trip_load(spark: SparkSession, files_root: str, database: str, colours=COLOURS, years=(2023, 2024),
                      months=range(1, 13), layout: str = DEFAULT_LAYOUT, max_files: int | None = None) -> DataFrame:
     """Load the grid's files one at a time, skipping files already finished.
 
@@ -122,16 +167,16 @@ def resume_trip_load(spark: SparkSession, files_root: str, table_path: str, colo
     point resumes with no lost or repeated rows.  ``max_files`` bounds how many
     files this run loads.  Returns the rows of all finished files.
     """
-    done = stored_files(spark, table_path)
-    loaded = 0
+    done = stored_files(spark, database)
+    count = 0
     for file in monthly_grid(files_root, colours, years, months, layout):
-        if file.file_name in done:
+        if (file.taxi_type, file.file_name) in done:
             continue
-        if max_files is not None and loaded >= max_files:
+        if max_files is not None and count >= max_files:
             break
-        probed = probe_files(spark, [file], threads=1)
-        if probed[0].schema is None:
-            continue
-        store_file_rows(read_probed(spark, probed), table_path, file.file_name, TRIP_PARTITIONS)
-        loaded += 1
-    return read_trip_table(spark, table_path)
+        loaded = store_file(spark, file, new_version(spark, f"{database}.{TRIPS}"))
+        require_read([loaded])
+        if loaded.status == "loaded":
+            accept_files(spark, database, [loaded])
+            count += 1
+    return read_trip_table(spark, database)

@@ -1,6 +1,6 @@
 """The whole job: raw monthly files to the emissions report.
 
-Stages, each stored under one output folder and marked complete when done:
+Stages, each stored in the tables of one database:
 
 1. ``load``: conform both colours' monthly files and the lookup;
 2. ``clean``: deduplicate and apply the cleaning rules, with counts;
@@ -8,12 +8,17 @@ Stages, each stored under one output folder and marked complete when done:
 4. ``analyse``: read the exports back, prepare them, and store the report,
    the monthly comparison and the chart series.
 
-A rerun skips stages already complete for the same arguments and files, so a job stopped at any stage
-resumes from the first unfinished one with the same results.
+The table ``stages`` has a property for every complete stage: what it was made from.  A
+rerun skips stages already complete for the same arguments and files, so a job stopped
+at any stage resumes from the first unfinished one with the same results, and no
+stage builds on one that is out of date.
 """
 
 from __future__ import annotations
 
+import hashlib
+from itertools import takewhile
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,19 +29,17 @@ from cabcarbon.operators.report import report_from_stats
 from cabcarbon.operators.stats import co2_bucket_stats
 from cabcarbon.operators.totals import monthly_chart_series, monthly_comparison, monthly_totals_from_stats
 from cabcarbon.plans.load import load_trip_months, read_trip_table
-from cabcarbon.plans.storage import read_clean_trips, read_stored, store_clean_trips, store_table
+from cabcarbon.plans.storage import CLEANED_TRIPS, database_folder, store_clean_trips, store_table
 from cabcarbon.schema import COLOURS
 from cabcarbon.sources.exports import read_export_text, write_enriched_exports
 from cabcarbon.sources.monthly import DEFAULT_LAYOUT
 from cabcarbon.sources.tables import path_missing
 
-MARKER = "inputs string, done boolean"
-
 STAGES = ("load", "clean", "export", "analyse")
 
 
-def _marker(out_root: str, stage: str) -> str:
-    return f"{out_root}/_stages/{stage}"
+class OutdatedStageError(RuntimeError):
+    """A stage was asked for whose earlier stages are not complete for the same files and arguments."""
 
 
 def input_state(spark: SparkSession, files_root: str, lookup_csv: str, *grid) -> str:
@@ -51,25 +54,25 @@ def input_state(spark: SparkSession, files_root: str, lookup_csv: str, *grid) ->
             continue
         state = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
         seen += map(str, files.agg(F.count("*"), F.sum(state)).first())
-    return repr((files_root, lookup_csv, *map(list, grid[:-1]), grid[-1], seen))
+    return hashlib.sha256(repr((files_root, lookup_csv, *map(list, grid[:-1]), grid[-1], seen)).encode()).hexdigest()
 
 
-def stage_done(spark: SparkSession, out_root: str, stage: str, inputs: str) -> bool:
-    """Whether the stage is complete for these inputs."""
-    try:
-        return [tuple(r) for r in spark.read.schema(MARKER).parquet(_marker(out_root, stage)).collect()] == [(inputs, True)]
-    except AnalysisException as error:
-        if path_missing(error):
-            return False
-        raise
+def _mark(spark: SparkSession, database: str, marks: dict[str, str]) -> None:
+    """Note for stages what they were made from; an empty text if they are not complete."""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.stages (stage string) USING parquet")
+    properties = ", ".join(f"'made_from.{stage}'='{inputs}'" for stage, inputs in marks.items())
+    spark.sql(f"ALTER TABLE {database}.stages SET TBLPROPERTIES ({properties})")
 
 
-def mark(spark: SparkSession, out_root: str, stage: str, inputs: str, done: bool) -> None:
-    (spark.createDataFrame([(inputs, done)], MARKER).coalesce(1).write.mode("overwrite")
-     .parquet(_marker(out_root, stage)))
+def complete_stages(spark: SparkSession, database: str, inputs: str) -> set[str]:
+    """The stages that are complete for these inputs, as are all before them."""
+    if not spark.catalog.tableExists(f"{database}.stages"):
+        return set()
+    made = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {database}.stages").collect()}
+    return set(takewhile(lambda stage: made.get(f"made_from.{stage}") == inputs, STAGES))
 
 
-def run_trips_to_report(spark: SparkSession, files_root: str, lookup_csv: str, out_root: str,
+def run_trips_to_report(spark: SparkSession, files_root: str, lookup_csv: str, database: str,
                         colours=COLOURS, years=(2023, 2024), months=range(1, 13),
                         layout: str = DEFAULT_LAYOUT, resume: bool = True,
                         stages=STAGES) -> DataFrame | None:
@@ -78,41 +81,44 @@ def run_trips_to_report(spark: SparkSession, files_root: str, lookup_csv: str, o
 
     With ``resume=False`` the chosen stages run again, replacing their outputs.
     Running only the first stages lets a scheduler spread them over time; a
-    later call picks up from there.
+    later call picks up from there.  A stage whose earlier stages are not complete
+    for the files as they are now is refused.
     """
     unknown = set(stages) - set(STAGES)
     if unknown:
         raise ValueError(f"unknown stages: {sorted(unknown)}")
-
     inputs = input_state(spark, files_root, lookup_csv, colours, years, months, layout)
 
-    def pending(stage):
-        if stage not in stages or resume and stage_done(spark, out_root, stage, inputs):
-            return False
-        # From here on, neither this stage nor those that build on it are complete.
-        for later in STAGES[STAGES.index(stage):]:
-            mark(spark, out_root, later, inputs, done=False)
-        return True
-
-    if pending("load"):
-        load_trip_months(spark, files_root, lookup_csv, out_root, colours, years, months, layout)
-        mark(spark, out_root, "load", inputs, done=True)
-    if pending("clean"):
-        store_clean_trips(read_trip_table(spark, f"{out_root}/trips"), f"{out_root}/clean")
-        mark(spark, out_root, "clean", inputs, done=True)
-    if pending("export"):
-        cleaned = read_clean_trips(spark, f"{out_root}/clean")
-        factors = read_stored(spark, f"{out_root}/vehicle_emissions")
-        write_enriched_exports(enrich_trips(cleaned, factors), f"{out_root}/exports")
-        mark(spark, out_root, "export", inputs, done=True)
-    if pending("analyse"):
-        prepared = prepare_for_analysis(read_export_text(spark, f"{out_root}/exports", colours))
-        stats = store_table(co2_bucket_stats(prepared, with_largest=True), f"{out_root}/bucket_stats")
+    def load():
+        load_trip_months(spark, files_root, lookup_csv, database, colours, years, months, layout)
+
+    def clean():
+        store_clean_trips(read_trip_table(spark, database), database)
+
+    def export():
+        factors = spark.table(f"{database}.vehicle_emissions")
+        write_enriched_exports(enrich_trips(spark.table(f"{database}.{CLEANED_TRIPS}"), factors), exports)
+
+    def analyse():
+        prepared = prepare_for_analysis(read_export_text(spark, exports, colours))
+        stats = store_table(co2_bucket_stats(prepared, with_largest=True).coalesce(1), f"{database}.bucket_stats")
         monthly = monthly_totals_from_stats(stats, colours)
-        store_table(monthly_comparison(monthly), f"{out_root}/monthly_comparison")
-        store_table(monthly_chart_series(monthly), f"{out_root}/monthly_chart_series")
-        store_table(report_from_stats(stats), f"{out_root}/emissions_report")
-        mark(spark, out_root, "analyse", inputs, done=True)
-    if not stage_done(spark, out_root, "analyse", inputs):
+        store_table(monthly_comparison(monthly), f"{database}.monthly_comparison")
+        store_table(monthly_chart_series(monthly), f"{database}.monthly_chart_series")
+        store_table(report_from_stats(stats), f"{database}.emissions_report")
+
+    exports = f"{database_folder(spark, database)}/exports"
+    for i, (stage, work) in enumerate(zip(STAGES, (load, clean, export, analyse))):
+        done = complete_stages(spark, database, inputs)
+        if stage not in stages or resume and stage in done:
+            continue
+        missing = [s for s in STAGES[:i] if s not in done]
+        if missing:
+            raise OutdatedStageError(f"{stage} needs {', '.join(missing)} to run first for these files and arguments")
+        # From here on, neither this stage nor those that build on it are complete.
+        _mark(spark, database, dict.fromkeys(STAGES[i:], ""))
+        work()
+        _mark(spark, database, {stage: inputs})
+    if STAGES[-1] not in complete_stages(spark, database, inputs):
         return None
-    return read_stored(spark, f"{out_root}/emissions_report")
+    return spark.table(f"{database}.emissions_report")

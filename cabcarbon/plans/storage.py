@@ -1,136 +1,107 @@
-"""Stored tables, replaced without a moment in which rows are missing.
+"""Stored tables that Spark's catalog names.
 
-A table is a folder.  ``rows/version=N`` holds the Parquet files of one write,
-and ``writes`` gets one small row once that write is complete.  Readers see
-only what ``writes`` lists, so a write that stops leaves the table as it was,
-and a reader never meets half of a new version.  Versions that are no longer
-listed stay in storage until its own retention rules remove them.
+Every version of a table is written to a folder of its own, and the catalog's entry is
+pointed to it once it is complete.  Readers find the old version or the new
+one, and a write that stops changes nothing.  Rows read back start from files in
+shared storage, so a lost executor costs a re-read, not a recomputation.  Earlier
+versions stay until the storage's own retention rules remove them.
 
-Reading a stored table back also cuts the lineage: later stages start from
-files in shared storage, so a lost executor costs a re-read, not a
-recomputation.
+To find tables again in a later session, use a catalog that outlives one.
 """
 
 from __future__ import annotations
 
-import json
-import time
+import uuid
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from cabcarbon.operators.cleaning import (
     DEFAULT_RULES,
     CleaningRules,
-    kept_from_copies,
     quarantine_from_copies,
     summary_from_copies,
     trip_copies,
 )
 from cabcarbon.operators.conform import conform_column
-from cabcarbon.sources.tables import path_missing
+from cabcarbon.schema import TRIP_FIELDS, struct_type
+from cabcarbon.session import fresh_folder
 
-# One row for each complete write: its version, whether it starts the table
-# anew, the monthly file whose earlier rows it replaces (if any), and its schema.
-WRITES = "version bigint, anew boolean, source_file string, columns string"
+CLEANED_TRIPS = "cleaned_trips"
 
 
-def _writes(spark: SparkSession, path: str) -> list[Row]:
-    """The complete writes that make up the table, oldest first; none if it was never written."""
-    try:
-        writes = sorted(spark.read.schema(WRITES).parquet(f"{path}/writes").collect(), key=lambda w: w.version)
-    except AnalysisException as error:
-        if path_missing(error):
-            return []
-        raise
-    first = max((i for i, w in enumerate(writes) if w.anew), default=0)
-    return writes[first:]
+def open_database(spark: SparkSession, name: str) -> str:
+    """``name``, a database that is created in the shared checkpoint folder if it does not exist."""
+    if not spark.catalog.databaseExists(name):
+        spark.sql(f"CREATE DATABASE `{name}` LOCATION '{fresh_folder(spark, name)}'")
+    return name
 
 
-def _write(df: DataFrame, path: str, partition_by: tuple[str, ...], anew: bool, source_file: str | None = None) -> None:
-    spark = df.sparkSession
-    version = max([time.time_ns(), *[w.version + 1 for w in _writes(spark, path)]])
-    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
-    writer.parquet(f"{path}/rows/version={version}")
-    (spark.createDataFrame([(version, anew, source_file, df.schema.json())], WRITES).coalesce(1)
-     .write.mode("append").parquet(f"{path}/writes"))
-
-
-def stored_files(spark: SparkSession, path: str) -> set[str]:
-    """The monthly files that were written to the table one by one."""
-    return {w.source_file for w in _writes(spark, path) if w.source_file is not None}
+def database_folder(spark: SparkSession, database: str) -> str:
+    return spark.catalog.getDatabase(database).locationUri.rstrip("/")
 
 
-def read_stored(spark: SparkSession, path: str, columns=None) -> DataFrame:
-    """The table stored at ``path``, columns in ``columns`` order when given."""
-    writes = _writes(spark, path)
-    if not writes:
-        raise FileNotFoundError(f"no table is stored at {path}")
-    schema = StructType.fromJson(json.loads(writes[0].columns))
-    replaced = {w.source_file: w.version for w in writes if w.source_file is not None}
-    current = [w.version for w in writes if replaced.get(w.source_file, w.version) == w.version]
-    rows = (spark.read.schema(StructType([*schema.fields, StructField("version", LongType())]))
-            .option("basePath", f"{path}/rows").parquet(*[f"{path}/rows/version={v}" for v in current]))
-    if replaced:
-        # Both columns are folders, so replaced files are not read.
-        since = F.try_element_at(F.create_map(*[F.lit(x) for pair in replaced.items() for x in pair]), F.col("source_file"))
-        rows = rows.filter(since.isNull() | (F.col("version") >= since))
-    return rows.select(*(columns or schema.names))
+def new_version(spark: SparkSession, table: str) -> str:
+    """A new, unused folder for rows of ``table``, named ``database.table``."""
+    database, _, name = table.partition(".")
+    return f"{database_folder(spark, database)}/{name}/{uuid.uuid4().hex}"
 
 
-def store_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Replace the table at ``path`` with ``df``, which may read that table, and return the stored rows."""
-    _write(df, path, partition_by, anew=True)
-    return read_stored(df.sparkSession, path)
+def point_table(spark: SparkSession, table: str, folder: str, schema: StructType) -> DataFrame:
+    """Make ``table`` the Parquet files in ``folder``.  A table whose columns change is made anew."""
+    if spark.catalog.tableExists(table) and spark.table(table).schema == schema:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.catalog.createTable(table, folder, "parquet", schema)
+    return spark.table(table)
 
 
-def store_file_rows(df: DataFrame, path: str, source_file: str, partition_by: tuple[str, ...]) -> None:
-    """Replace the rows of one monthly file, perhaps by none; ``source_file`` must be among the partitions."""
-    _write(df, path, partition_by, anew=False, source_file=source_file)
+def store_table(df: DataFrame, table: str) -> DataFrame:
+    """Replace ``table`` with ``df``, which may read that table, and return the stored rows."""
+    spark = df.sparkSession
+    folder = new_version(spark, table)
+    df.write.parquet(folder)
+    return point_table(spark, table, folder, spark.read.schema(df.schema).parquet(folder).schema)
 
 
-def append_conformed(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Append ``df`` to the stored table at ``path``, cast to the table's types.
+def append_conformed(df: DataFrame, table: str) -> DataFrame:
+    """Append ``df`` to ``table``, cast to the table's types.
 
     Columns are matched to the table's by name, ignoring case; a table column
     ``df`` lacks is null and extra columns are dropped, so a reordered or
-    drifting batch lands in the right columns.  ``partition_by`` must be as in
-    earlier writes.  Returns the table.
+    drifting batch lands in the right columns.  Returns the table.
     """
     spark = df.sparkSession
-    table = read_stored(spark, path)
     by_lower = {c.lower(): c for c in df.columns}
     columns = [conform_column(df[by_lower[f.name.lower()]], df.schema[by_lower[f.name.lower()]].dataType,
                               f.dataType.simpleString()).alias(f.name) if f.name.lower() in by_lower
-               else F.lit(None).cast(f.dataType).alias(f.name) for f in table.schema.fields]
-    _write(df.select(*columns), path, partition_by, anew=False)
-    return read_stored(spark, path)
+               else F.lit(None).cast(f.dataType).alias(f.name) for f in spark.table(table).schema.fields]
+    df.select(*columns).write.insertInto(table)
+    return spark.table(table)
 
 
-def rewrite_table(spark: SparkSession, path: str, transform: Callable[[DataFrame], DataFrame],
-                  partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Replace the table at ``path`` with ``transform`` applied to it."""
-    return store_table(transform(read_stored(spark, path)), path, partition_by)
+def rewrite_table(spark: SparkSession, table: str, transform: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Replace ``table`` with ``transform`` applied to it."""
+    return store_table(transform(spark.table(table)), table)
 
 
-def store_clean_trips(conformed: DataFrame, root: str,
+def store_clean_trips(conformed: DataFrame, database: str,
                       rules: CleaningRules = DEFAULT_RULES) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Replace the cleaned trips and cleaning counts stored under ``root``.
+    """Replace the tables ``cleaned_trips`` and ``cleaning_summary`` of ``database``.
 
     Returns (cleaned trips, counts, removed rows with reasons).  Trips are
     shuffled and written once: each distinct trip with its copy count and first
-    failing rule.  Cleaned trips have their own folders in that table, and
-    the removed rows are expanded from it when read.
+    failing rule.  The trips that are kept have a folder of their own there, which is the
+    cleaned table, and the removed rows are expanded from the others when read.
     """
+    spark = conformed.sparkSession
     copies = trip_copies(conformed, rules).withColumn("kept", F.col("removed_by").isNull())
-    copies = store_table(copies, f"{root}/trip_copies", ("taxi_type", "kept"))
-    summary = store_table(summary_from_copies(copies), f"{root}/cleaning_summary")
-    return read_clean_trips(conformed.sparkSession, root), summary, quarantine_from_copies(copies)
-
-
-def read_clean_trips(spark: SparkSession, root: str) -> DataFrame:
-    """The cleaned trips that ``store_clean_trips`` left under ``root``."""
-    return kept_from_copies(read_stored(spark, f"{root}/trip_copies").filter("kept"))
+    folder = new_version(spark, f"{database}.{CLEANED_TRIPS}")
+    copies.write.partitionBy("kept").parquet(folder)
+    copies = spark.read.schema(copies.schema).parquet(folder)
+    summary = store_table(summary_from_copies(copies), f"{database}.cleaning_summary")
+    cleaned = point_table(spark, f"{database}.{CLEANED_TRIPS}", f"{folder}/kept=true", struct_type(TRIP_FIELDS))
+    return cleaned, summary, quarantine_from_copies(copies)

@@ -51,16 +51,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` use the configured shared folder."""
-    if _context_checkpoint_dir(spark) is None:
-        try:
-            spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-        except Exception:
-            # Without a SparkContext the server's own setting applies.
-            pass
-
-
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/cabcarbon/{purpose}/{uuid.uuid4().hex}"

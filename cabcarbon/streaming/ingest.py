@@ -47,7 +47,8 @@ from cabcarbon.schema import (
     TRIP_FIELDS,
     struct_type,
 )
-from cabcarbon.sources.monthly import monthly_file, probe_files, read_probed
+from cabcarbon.session import fresh_folder
+from cabcarbon.sources.monthly import LoadedFile, loaded_rows, monthly_file, require_read, store_files
 from cabcarbon.sources.tables import path_missing
 
 # The stored cleaned trips: trip columns plus their partition columns.
@@ -99,13 +100,20 @@ class TripFileStream:
                 .option("recursiveFileLookup", "true").option("maxFilesPerTrigger", self.max_files)
                 .load(self.watch_dir).select("path"))
 
+    def _load_batch(self, paths: DataFrame) -> list[LoadedFile]:
+        """The batch's monthly files, each decoded once into the shared checkpoint folder."""
+        files = [monthly_file(r.path) for r in paths.collect()]
+        loaded = store_files(self.spark, [f for f in files if f and f.taxi_type in self.colours],
+                             fresh_folder(self.spark, "arrived-files"))
+        require_read(loaded)
+        return loaded
+
     def _read_batch(self, paths: DataFrame, batch_id: int) -> DataFrame:
         """Rows of the batch's files that pass every row cleaning rule, -0.0 read as 0.0."""
-        files = [monthly_file(r.path) for r in paths.collect()]
-        probed = probe_files(self.spark, [f for f in files if f and f.taxi_type in self.colours])
-        status = self.spark.createDataFrame([(batch_id, p.file.path, p.status) for p in probed], FILE_STATUS)
+        loaded = self._load_batch(paths)
+        status = self.spark.createDataFrame([(batch_id, f.file.path, f.status) for f in loaded], FILE_STATUS)
         self._write_partition(status.coalesce(1), "files")
-        kept = read_probed(self.spark, probed).filter(keeps_all(self.rules))
+        kept = loaded_rows(self.spark, loaded).filter(keeps_all(self.rules))
         return kept.select(*[_zero_normalised(n, t) for n, t in TRIP_FIELDS])
 
     def _write_partition(self, df: DataFrame, table: str, *partitions: str) -> None:

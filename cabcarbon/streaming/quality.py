@@ -12,7 +12,7 @@ from cabcarbon.operators.cleaning import (
     keep_within_distance,
     keep_within_duration,
 )
-from cabcarbon.sources.monthly import monthly_file, probe_files, read_probed
+from cabcarbon.sources.monthly import loaded_rows
 from cabcarbon.streaming.ingest import TripFileStream
 
 COUNTS = ("rows", "empty_rows", "null_passenger_rows", "zero_passenger_rows", "zero_distance_rows",
@@ -37,12 +37,11 @@ class DeliveryQualityStream(TripFileStream):
     """
 
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        files = [monthly_file(r.path) for r in batch.collect()]
-        probed = probe_files(self.spark, [f for f in files if f and f.taxi_type in self.colours])
-        met = self.spark.createDataFrame([(p.file.file_name, p.file.taxi_type, p.status) for p in probed],
+        loaded = self._load_batch(batch)
+        met = self.spark.createDataFrame([(f.file.file_name, f.file.taxi_type, f.status) for f in loaded],
                                          "file_name string, taxi_type string, status string")
         arrived = met.groupBy("file_name", "taxi_type").agg(F.max("status").alias("status"))  # skipped if any part is
-        counted = arrived.join(rule_counts(read_probed(self.spark, probed)), "file_name", "left").fillna(0, COUNTS)
+        counted = arrived.join(rule_counts(loaded_rows(self.spark, loaded)), "file_name", "left").fillna(0, COUNTS)
         self._write_partition(counted.withColumn("batch_id", F.lit(batch_id)).coalesce(1), "deliveries")
 
     def deliveries(self) -> DataFrame:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
+from cabcarbon.plans.storage import open_database
 from cabcarbon.schema import CONFORMED_FIELDS, struct_type
 
 
@@ -40,3 +42,8 @@ def emission_frame(spark, rows=None):
     ]
     return spark.createDataFrame(rows, "vehicle_type string, fuel_type string, mpg_city bigint, "
                                        "mpg_highway bigint, co2_grams_per_mile bigint, vehicle_year_avg bigint")
+
+
+def fresh_database(spark) -> str:
+    """A new, empty database."""
+    return open_database(spark, f"test_{uuid.uuid4().hex}")

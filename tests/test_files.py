@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from cabcarbon.operators import enrich, export_analysis
 from cabcarbon.plans import load as loading
-from cabcarbon.schema import CONFORMED_COLUMNS, ENRICHED_COLUMNS
+from cabcarbon.plans import storage
+from cabcarbon.schema import CONFORMED_COLUMNS, ENRICHED_COLUMNS, TRIP_COLUMNS
 from cabcarbon.sources import exports, lookup, monthly
-from tests.helpers import emission_frame, ts
+from tests.helpers import emission_frame, fresh_database, ts
 
 
 def write_month(spark, root, name, rows, schema):
@@ -46,7 +47,7 @@ def month_files(spark, scratch):
 
 
 def test_drifting_months_conform_by_name(spark, month_files):
-    trips, probed = monthly.load_monthly_trips(spark, month_files, ("yellow", "green"), (2024,), (1, 2, 3))
+    trips, loaded = monthly.load_monthly_trips(spark, month_files, ("yellow", "green"), (2024,), (1, 2, 3))
     rows = trips.collect()
     assert trips.columns == list(CONFORMED_COLUMNS)
     assert len(rows) == 6
@@ -61,15 +62,15 @@ def test_drifting_months_conform_by_name(spark, month_files):
     assert feb == [(1.0, 4), (1.5, None), (4.0, 2)]
     yellow = [r for r in rows if r.taxi_type == "yellow"][0]
     assert yellow.airport_fee == 1.75 and yellow.ehail_fee is None and yellow.trip_type is None
-    status = {(p.file.taxi_type, p.file.month): p.status for p in probed}
+    status = {(p.file.taxi_type, p.file.month): p.status for p in loaded}
     assert status[("yellow", 2)] == "skipped" and status[("green", 3)] == "skipped"
     assert status[("green", 2)] == "loaded"
 
 
 def test_manifest_reports_every_grid_cell(spark, month_files):
-    trips, probed = monthly.load_monthly_trips(spark, month_files, ("yellow", "green"), (2024,), (1, 2, 3))
+    _, loaded = monthly.load_monthly_trips(spark, month_files, ("yellow", "green"), (2024,), (1, 2, 3))
     manifest = {(r.taxi_type, r.month): (r.rows, r.status)
-                for r in monthly.ingest_manifest(probed, trips).collect()}
+                for r in monthly.ingest_manifest(spark, loaded).collect()}
     assert len(manifest) == 6
     assert manifest[("green", 1)] == (2, "loaded")
     assert manifest[("yellow", 2)] == (0, "skipped")
@@ -90,7 +91,7 @@ def lookup_csv(spark, scratch, rows):
 
 def test_full_load_is_idempotent(spark, month_files, scratch):
     csv = lookup_csv(spark, scratch, None)
-    out = f"{scratch}/warehouse"
+    out = fresh_database(spark)
     first = loading.load_trip_months(spark, month_files, csv, out, years=(2024,), months=(1, 2, 3))
     n1 = first.trips.count()
     second = loading.load_trip_months(spark, month_files, csv, out, years=(2024,), months=(1, 2, 3))
@@ -101,14 +102,14 @@ def test_full_load_is_idempotent(spark, month_files, scratch):
 
 def test_replacing_a_file_touches_only_its_rows(spark, month_files, scratch):
     csv = lookup_csv(spark, scratch, None)
-    out = f"{scratch}/warehouse"
+    out = fresh_database(spark)
     loading.load_trip_months(spark, month_files, csv, out, years=(2024,), months=(1, 2))
     redelivery = f"{scratch}/redelivery"
     write_month(spark, redelivery, "green_tripdata_2024-01.parquet",
                 [(9, ts("2024-01-05 10:00:00"), ts("2024-01-05 10:20:00"), 2, 3.0, None, 1)], GREEN_LONG)
     file = monthly.monthly_grid(redelivery, ("green",), (2024,), (1,))[0]
-    once = loading.replace_trip_file(spark, f"{out}/trips", file).collect()
-    twice = loading.replace_trip_file(spark, f"{out}/trips", file).collect()
+    once = loading.replace_trip_file(spark, out, file).collect()
+    twice = loading.replace_trip_file(spark, out, file).collect()
     assert sorted(map(str, once)) == sorted(map(str, twice))
     jan = [r for r in twice if r.source_file == "green_tripdata_2024-01.parquet"]
     assert [r.VendorID for r in jan] == [9]
@@ -116,12 +117,12 @@ def test_replacing_a_file_touches_only_its_rows(spark, month_files, scratch):
 
 
 def test_resumed_load_equals_one_uninterrupted_load(spark, month_files, scratch):
-    table = f"{scratch}/t"
+    table = fresh_database(spark)
     first = loading.resume_trip_load(spark, month_files, table, years=(2024,), months=(1, 2), max_files=1)
     assert first.count() == 1
-    # A stop while writing the next file leaves stray rows in its folder.
-    spark.createDataFrame([(7, 1.0)], "VendorID bigint, trip_distance double").write.mode("append").parquet(
-        f"{table}/rows/version=1/taxi_type=yellow/source_file=yellow_tripdata_2024-02.parquet")
+    # A stop while writing the next file leaves rows in a folder that no partition points to.
+    (spark.createDataFrame([(7, 1.0)], "VendorID bigint, trip_distance double")
+     .write.parquet(storage.new_version(spark, f"{table}.trips")))
     resumed = loading.resume_trip_load(spark, month_files, table, years=(2024,), months=(1, 2))
     full, _ = monthly.load_monthly_trips(spark, month_files, ("yellow", "green"), (2024,), (1, 2))
     assert sorted(map(str, resumed.collect())) == sorted(map(str, full.collect()))
@@ -214,12 +215,11 @@ def test_colour_without_trips_has_no_extremes_and_zero_totals(spark):
     assert len(comparison) == 12 and sum(r.green_total_kg for r in comparison) == 0.0
 
 
-def test_append_conformed_aligns_by_name(spark, scratch):
-    from cabcarbon.plans.storage import append_conformed, store_table
-    path = f"{scratch}/table"
-    store_table(spark.createDataFrame([(1, 2.0, "a")], "VendorID bigint, trip_distance double, flag string"), path)
+def test_append_conformed_aligns_by_name(spark):
+    table = f"{fresh_database(spark)}.flags"
+    storage.store_table(spark.createDataFrame([(1, 2.0, "a")], "VendorID bigint, trip_distance double, flag string"), table)
     batch = spark.createDataFrame([("b", 3.5, 2.0, "extra")], "FLAG string, Trip_Distance double, vendorid double, x string")
-    rows = sorted(append_conformed(batch, path).collect())
+    rows = sorted(storage.append_conformed(batch, table).collect())
     assert [tuple(r) for r in rows] == [(1, 2.0, "a"), (2, 3.5, "b")]
 
 
@@ -229,65 +229,113 @@ def test_register_views(spark, sf0001):
     assert spark.sql("SELECT count(*) FROM vehicle_emissions").first()[0] == 8
 
 
-def test_a_rewrite_that_stops_leaves_the_table_whole(spark, scratch):
-    from cabcarbon.plans.storage import read_stored, rewrite_table, store_table
-    path = f"{scratch}/t"
-    store_table(spark.range(1000).selectExpr("id % 500 AS n"), path)
+def test_a_rewrite_that_stops_leaves_the_table_whole(spark):
+    table = f"{fresh_database(spark)}.numbers"
+    storage.store_table(spark.range(1000).selectExpr("id % 500 AS n"), table)
     failing = F.when(F.col("n") == 499, F.raise_error(F.lit("stopped"))).otherwise(F.col("n"))
-    for replace in (lambda df: store_table(df, path), lambda df: rewrite_table(spark, path, lambda _: df)):
+    stopped = spark.table(table).select(failing.cast("bigint").alias("n"))
+    for replace in (storage.store_table, lambda df, t: storage.rewrite_table(spark, t, lambda _: df), storage.append_conformed):
         with pytest.raises(Exception, match="stopped"):
-            replace(read_stored(spark, path).select(failing.cast("bigint").alias("n")))
-        assert read_stored(spark, path).count() == 1000
-    assert rewrite_table(spark, path, lambda df: df.distinct()).count() == 500
-    assert read_stored(spark, path).count() == 500
+            replace(stopped, table)
+        assert spark.table(table).count() == 1000
+    before = spark.table(table)
+    assert storage.rewrite_table(spark, table, lambda df: df.distinct()).count() == 500
+    assert spark.table(table).count() == 500 and before.count() == 1000
+    # New columns make the table anew.
+    assert storage.rewrite_table(spark, table, lambda df: df.withColumn("m", F.col("n") + 1)).columns == ["n", "m"]
 
 
 def test_an_empty_redelivery_removes_the_old_rows(spark, month_files, scratch):
-    out = f"{scratch}/warehouse"
+    out = fresh_database(spark)
     loading.load_trip_months(spark, month_files, lookup_csv(spark, scratch, None), out, years=(2024,), months=(1, 2))
     name = "green_tripdata_2024-02.parquet"
     write_month(spark, f"{scratch}/redelivery", name, [], GREEN_LONG)
     file = monthly.monthly_grid(f"{scratch}/redelivery", ("green",), (2024,), (2,))[0]
-    before = loading.read_trip_table(spark, f"{out}/trips").filter(F.col("source_file") != name).count()
-    after = loading.replace_trip_file(spark, f"{out}/trips", file)
+    before = loading.read_trip_table(spark, out).filter(F.col("source_file") != name).count()
+    after = loading.replace_trip_file(spark, out, file)
     assert after.filter(F.col("source_file") == name).count() == 0 and after.count() == before > 0
 
 
-def test_cleaning_again_replaces_trips_and_counts(spark, sf0001, scratch):
+def test_cleaning_again_replaces_trips_and_counts(spark, sf0001):
     from cabcarbon import jobs
-    from cabcarbon.plans.storage import read_clean_trips, read_stored
-    first = jobs.clean_trips(spark, sf0001, f"{scratch}/clean").count()
-    jobs.clean_trips(spark, sf0001, f"{scratch}/clean")
-    assert read_clean_trips(spark, f"{scratch}/clean").count() == first
-    counts = read_stored(spark, f"{scratch}/clean/cleaning_summary").collect()
-    assert sum(r.rows_after for r in counts) == first
+    database = fresh_database(spark)
+    first = jobs.clean_trips(spark, sf0001, database).count()
+    jobs.clean_trips(spark, sf0001, database)
+    assert spark.table(f"{database}.cleaned_trips").columns == list(TRIP_COLUMNS)
+    assert spark.table(f"{database}.cleaned_trips").count() == first
+    assert sum(r.rows_after for r in spark.table(f"{database}.cleaning_summary").collect()) == first
 
 
 def test_nothing_to_load_still_gives_tables_and_exports(spark, scratch):
     from cabcarbon.plans.run import run_trips_to_report
-    from cabcarbon.plans.storage import read_stored
     csv = lookup_csv(spark, scratch, None)
-    out = f"{scratch}/run"
+    out = fresh_database(spark)
     report = run_trips_to_report(spark, f"{scratch}/no-files", csv, out)
     assert report.count() == 0
-    manifest = read_stored(spark, f"{out}/ingest_manifest").collect()
+    manifest = spark.table(f"{out}.ingest_manifest").collect()
     assert len(manifest) == 48 and all(r.status == "skipped" and r.rows == 0 for r in manifest)
-    assert exports.read_enriched_exports(spark, f"{out}/exports").count() == 0
-    comparison = read_stored(spark, f"{out}/monthly_comparison").collect()
+    assert exports.read_enriched_exports(spark, f"{storage.database_folder(spark, out)}/exports").count() == 0
+    comparison = spark.table(f"{out}.monthly_comparison").collect()
     assert len(comparison) == 12 and all(r.yellow_total_kg == 0.0 for r in comparison)
 
 
-def test_a_damaged_month_is_skipped_whole(spark, scratch):
-    root = f"{scratch}/damaged"
-    name = "green_tripdata_2024-01.parquet"
-    rows = [(i, None, None, i % 5, i * 0.37, None, 1) for i in range(8000)]
-    write_month(spark, root, name, rows, GREEN_LONG)
+def damage(root, name, drop_checksums):
+    """Overwrites part of a month's data, for the test.
+
+    With its checksums kept, the file system notices first and reports an input error.
+    """
     part = next(f for f in os.listdir(f"{root}/{name}") if f.startswith("part"))
-    with open(f"{root}/{name}/{part}", "r+b") as f:  # deliberately damaged for the test
+    with open(f"{root}/{name}/{part}", "r+b") as f:
         f.seek(200)
         f.write(b"\xff" * 3000)
     for file in os.listdir(f"{root}/{name}"):
-        if file.endswith(".crc"):
+        if drop_checksums and file.endswith(".crc"):
             os.remove(f"{root}/{name}/{file}")
-    trips, probed = monthly.load_monthly_trips(spark, root, ("green",), (2024,), (1,))
-    assert trips.count() == 0 and probed[0].status == "skipped"
+
+
+def many_green_trips(spark, root, name):
+    write_month(spark, root, name, [(i, None, None, i % 5, i * 0.37, None, 1) for i in range(8000)], GREEN_LONG)
+
+
+def test_a_damaged_month_is_skipped_whole(spark, scratch):
+    name = "green_tripdata_2024-01.parquet"
+    many_green_trips(spark, scratch, name)
+    damage(scratch, name, drop_checksums=True)
+    trips, loaded = monthly.load_monthly_trips(spark, scratch, ("green",), (2024,), (1,))
+    assert trips.count() == 0 and loaded[0].status == "skipped"
+
+
+def test_a_storage_fault_never_passes_for_a_damaged_month(spark, month_files, scratch):
+    database, csv, name = fresh_database(spark), lookup_csv(spark, scratch, None), "green_tripdata_2024-03.parquet"
+    many_green_trips(spark, month_files, name)
+    grid = {"years": (2024,), "months": (1, 2, 3), "tries": 3, "pause": 0}
+    before = loading.load_trip_months(spark, month_files, csv, database, **grid).trips.count()
+    damage(month_files, name, drop_checksums=False)
+    with pytest.raises(monthly.StorageFaultError, match=name):
+        loading.load_trip_months(spark, month_files, csv, database, **grid)
+    # The month keeps the rows that an earlier load found.
+    assert loading.read_trip_table(spark, database).count() == before == 8006
+    loaded = loading.load_trip_files(spark, monthly.monthly_grid(month_files, ("green",), (2024,), (2, 3, 4)), database,
+                                     tries=3, pause=0)
+    assert [(f.status, f.failed_tries) for f in loaded] == [("loaded", 0), ("failed", 3), ("skipped", 0)]
+    assert loading.stored_files(spark, database) == {("green", name), ("green", "green_tripdata_2024-02.parquet")}
+
+
+def test_a_passing_fault_is_tried_again_and_other_errors_are_raised(spark, month_files, scratch):
+    file, calls = monthly.monthly_grid(month_files, ("green",), (2024,), (1,))[0], []
+
+    def read(spark, file):
+        calls.append(file)
+        if len(calls) < 3:
+            raise ConnectionError("made-up fault")
+        return monthly.read_monthly_file(spark, file)
+
+    loaded = monthly.store_file(spark, file, f"{scratch}/tries", tries=5, pause=0, read=read)
+    assert (loaded.status, loaded.failed_tries, len(calls)) == ("loaded", 2, 3)
+    assert monthly.loaded_rows(spark, [loaded]).count() == 2
+
+    def broken(spark, file):
+        raise KeyError("a mistake in the program")
+
+    with pytest.raises(KeyError):
+        monthly.store_file(spark, file, f"{scratch}/tries", read=broken)

@@ -70,3 +70,13 @@ def test_only_tied_trips_are_sorted_for_the_largest(spark, sf0001):
             if "SortAggregate" in line and "partial_min(struct" in line:
                 assert any("BroadcastHashJoin" in below for below in lines[i + 1:i + 4])
         assert "SortAggregate" not in "".join(line for line in lines if "sum(" in line or "count(" in line)
+
+
+def test_the_largest_trip_takes_one_more_pass_over_the_trips(spark, sf0001):
+    df = jobs.emissions_report(spark, sf0001)
+    df.collect()
+    plan = plan_text(df).split("== Final Plan ==", 1)[1].split("== Initial Plan ==", 1)[0]
+    # Deduplicated trips are read for the statistics, then for the trips that reach the highest CO2.
+    cells = [line for line in plan.splitlines() if "Exchange hashpartitioning(taxi_type" in line and "hour_of_day" in line
+             and "ReusedExchange" not in line]
+    assert len(cells) == 1

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from cabcarbon.operators import cleaning
 from cabcarbon.operators.conform import conform_trips
-from cabcarbon.plans.run import run_trips_to_report
+from cabcarbon.plans.run import OutdatedStageError, run_trips_to_report
 from cabcarbon.sources.tables import read_table
 from cabcarbon.streaming.ingest import TripFileStream
-from tests.helpers import emission_frame
+from tests.helpers import emission_frame, fresh_database
 
 FILES = ["yellow_tripdata_2024-05.parquet", "green_tripdata_2024-05.parquet", "yellow_tripdata_2024-06.parquet"]
 
@@ -54,10 +54,10 @@ def test_run_resumes_after_a_stop_between_stages(spark, sf0001, scratch):
     read_table(spark, sf0001, "vehicle_emissions").coalesce(1).write.option("header", True).csv(csv)
     layout = "source_file={name}"
 
-    stopped = f"{scratch}/stopped"
+    stopped = fresh_database(spark)
     assert run_trips_to_report(spark, files, csv, stopped, layout=layout, stages=("load", "clean")) is None
     resumed = run_trips_to_report(spark, files, csv, stopped, layout=layout)
-    fresh = run_trips_to_report(spark, files, csv, f"{scratch}/fresh", layout=layout)
+    fresh = run_trips_to_report(spark, files, csv, fresh_database(spark), layout=layout)
     assert sorted(map(tuple, resumed.collect())) == sorted(map(tuple, fresh.collect()))
     assert resumed.count() == 18
     again = run_trips_to_report(spark, files, csv, stopped, layout=layout, resume=False)
@@ -66,3 +66,19 @@ def test_run_resumes_after_a_stop_between_stages(spark, sf0001, scratch):
     # Another month in the same folder gives that month's report, not the stored one.
     may = run_trips_to_report(spark, files, csv, stopped, months=(5,), layout=layout).collect()
     assert sorted(map(tuple, may)) != sorted(map(tuple, fresh.collect()))
+
+
+def test_no_stage_builds_on_an_outdated_one(spark, sf0001, scratch):
+    files, csv, database = f"{scratch}/files", f"{scratch}/lookup.csv", fresh_database(spark)
+    read_table(spark, sf0001, "vehicle_emissions").coalesce(1).write.option("header", True).csv(csv)
+    may = read_table(spark, sf0001, "yellow_trips").filter(F.col("source_file") == FILES[0]).drop("source_file")
+    may.limit(50).write.parquet(f"{files}/{FILES[0]}")
+    first = run_trips_to_report(spark, files, csv, database).collect()
+
+    may.write.mode("overwrite").parquet(f"{files}/{FILES[0]}")
+    for stage in ("clean", "export", "analyse"):
+        with pytest.raises(OutdatedStageError, match="load"):
+            run_trips_to_report(spark, files, csv, database, stages=(stage,))
+    assert run_trips_to_report(spark, files, csv, database, stages=()) is None
+    second = run_trips_to_report(spark, files, csv, database).collect()
+    assert sorted(map(tuple, first)) != sorted(map(tuple, second))

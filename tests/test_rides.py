@@ -8,7 +8,7 @@ from cabcarbon.operators import rides, totals
 from cabcarbon.operators.enrich import enrich_trips
 from cabcarbon.plans.load import preview_trip_file, read_trip_table, resume_trip_load
 from cabcarbon.sources.monthly import folder_inventory, monthly_grid
-from tests.helpers import conformed_frame, emission_frame, trip
+from tests.helpers import conformed_frame, emission_frame, fresh_database, trip
 
 MARCH = "yellow_tripdata_2024-03.parquet"
 
@@ -76,7 +76,7 @@ def test_inventory_and_preview_of_a_delivery(spark, tmp_path):
         (MARCH, 3, "planned", 2), ("yellow_tripdata_2024-04.parquet", 4, "missing", 0)]
     assert [(r.file_name, r.status, r.rows) for r in found if not r.month] == [("notes.txt", "outside_plan", 0)]
 
-    table = str(tmp_path / "table")
+    table = fresh_database(spark)
     resume_trip_load(spark, old, table, years=(2024,), months=(3,))
     file = monthly_grid(new, ("yellow",), (2024,), (3,))[0]
     [r] = preview_trip_file(spark, table, file, emission_frame(spark)).collect()

@@ -1,7 +1,10 @@
 """Reading numbers and timestamps from text cells, against plain Python."""
 
 import math
+import datetime as dt
 import re
+from functools import reduce
+from operator import add
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -45,9 +48,25 @@ def test_whole_numbers_and_timestamps(spark):
     assert got == ["2024-02-29 23:59:59", None, None, None, "2024-01-01 10:00:00.500000", None]
 
 
-def test_fixed_decimals_rounds_decimal_halves_up_whatever_the_noise(spark):
+def test_fixed_decimals_rounds_once_and_halves_up(spark):
     from cabcarbon.functions.numbers import fixed_decimals
     values = [1.5660425, 1.5660424999999998, 1.56604249, 0.0000005, -0.5, 37.2, 1e300, None]
     df = spark.createDataFrame([(v,) for v in values], "v double")
     got = [r[0] for r in df.select(fixed_decimals(F.col("v"))).collect()]
-    assert got == ["1.566043", "1.566043", "1.566042", "0.000001", "-0.500000", "37.200000", None, None]
+    assert got == ["1.566043", "1.566042", "1.566042", "0.000001", "-0.500000", "37.200000", None, None]
+
+
+def test_report_means_do_not_depend_on_the_order_of_sums(spark):
+    from cabcarbon.operators.report import emissions_report
+    # 11.000005 kg over ten trips; added up one by one, doubles come to a little less, whose tenth rounds down.
+    kilograms = [1.48, 0.57, 1.34, 1.44, 1.6, 0.73, 1.28, 0.67, 1.2, 0.690005]
+    assert reduce(add, kilograms) / 10 < 1.1000005
+    at = dt.datetime(2024, 5, 6, 7)
+    trips = spark.createDataFrame(
+        [("yellow", at, at, 1.0, 5, kg, 7, 1, 19, 5) for kg in kilograms],
+        "taxi_type string, pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz, trip_distance double, duration_minutes bigint, "
+        "trip_co2_kgs double, hour_of_day bigint, day_of_week bigint, week_of_year bigint, month_of_year bigint")
+    report = {r.metric: (r.bucket, r.value, r.value_text) for r in emissions_report(trips).collect()}
+    assert len(report) == 9
+    assert report["heaviest_weekday"] == ("Monday", 1.1000005, "1.100001")
+    assert report["largest_trip"] == ("2024-05-06 07:00:00", max(kilograms), f"{max(kilograms):.6f}")
