@@ -27,6 +27,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Characters of text, and pieces remembered, that one task holds at a time.
 BLOCK_CHARS = 4_000_000
+# The same where tokens are decoded as well, which keeps three forms of each text.
+ROUND_TRIP_CHARS = 500_000
 KNOWN_PIECES = 200_000
 
 
@@ -169,12 +171,12 @@ class ByteBpe:
         return b"".join(map(self.bytes.__getitem__, np.frombuffer(packed, "<i4").tolist())).decode("utf-8", "replace")
 
 
-def _blocks(texts: pa.Array) -> Iterator[list[str]]:
-    """Texts in lists of about ``BLOCK_CHARS`` characters; null as empty."""
+def _blocks(texts: pa.Array, most_chars: int = BLOCK_CHARS) -> Iterator[list[str]]:
+    """Texts in lists of about ``most_chars`` characters; null as empty."""
     block, chars = [], 0
     for value in texts:
         text = value.as_py() or ""
-        if block and chars + len(text) > BLOCK_CHARS:
+        if block and chars + len(text) > most_chars:
             yield block
             block, chars = [], 0
         block.append(text)
@@ -218,6 +220,26 @@ class SparkBpe:
 
         return decode(tokens)
 
+    def round_trip(self, text: Column) -> Column:
+        """A struct of ``tokens``, as by ``encode``, and ``decoded``, the text that they decode to.
+
+        One worker does both, so that each task holds the vocabulary once.
+        """
+        definition = self._definition
+
+        @F.arrow_udf("struct<tokens binary, decoded string>")
+        def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            bpe = ByteBpe(definition.value)
+            for texts in batches:
+                parts = []
+                for block in _blocks(texts, ROUND_TRIP_CHARS):
+                    tokens = bpe.encode(block)
+                    parts.append(pa.StructArray.from_arrays(
+                        [pa.array(tokens, pa.binary()), pa.array(map(bpe.decode, tokens), pa.string())], ["tokens", "decoded"]))
+                yield pa.concat_arrays(parts)
+
+        return both(text)
+
 
 def encode_documents(docs: DataFrame, path: str, text: str = "text") -> DataFrame:
     """``docs`` with tokens (packed ids, see ``SparkBpe.encode``) and n_tokens in place of their text.

@@ -56,11 +56,10 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """Token count of every document, with checksums of its tokens and of the text they decode to."""
-    bpe = SparkBpe(spark, tokenizer_path())
-    encoded = read_table(spark, tables, "documents").select("doc_id", bpe.encode(F.col("text")).alias("tokens"))
-    return encoded.select("doc_id", (F.length("tokens") / 4).cast("long").alias("n_tokens"),
-                          F.sha2("tokens", 256).alias("ids_sha256"),
-                          F.sha2(bpe.decode(F.col("tokens")), 256).alias("decoded_sha256"))
+    trip = SparkBpe(spark, tokenizer_path()).round_trip(F.col("text"))
+    done = read_table(spark, tables, "documents").select("doc_id", trip.alias("done")).select("doc_id", "done.*")
+    return done.select("doc_id", (F.length("tokens") / 4).cast("long").alias("n_tokens"), F.sha2("tokens", 256).alias("ids_sha256"),
+                       F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
@@ -79,11 +78,12 @@ def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
 def document_shards(spark: SparkSession, tables: str) -> DataFrame:
     """Shard and slot of every document; shards have nearly equal bytes.
 
-    The dimensions are length and language, which copies of a text share.
+    The dimensions are length and bytes for each character, which tells scripts and
+    accented languages apart.  Both follow from the text, so copies share them.
     """
     docs = read_table(spark, tables, "documents")
     dims = {"length": F.log2(F.coalesce(F.octet_length("text"), F.lit(0)) + 1) * 128,
-            "lang": F.pmod(F.crc32("lang"), F.lit(4096))}
+            "accents": F.log2(F.octet_length("text") / F.greatest(F.length("text"), F.lit(1))) * 2048}
     return kd_shards(docs, dims, SHARDS).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))

@@ -65,7 +65,7 @@ class Node:
 
 def _positions(dims: list[Column], text: str, row: Column) -> list[Column]:
     """Each dimension as one long, so that ties have an order."""
-    kept = F.pmod(F.xxhash64(text), F.lit(1 << TEXT_BITS))
+    kept = F.pmod(F.xxhash64(F.coalesce(text, F.lit(""))), F.lit(1 << TEXT_BITS))
     own = F.pmod(row, F.lit(1 << ROW_BITS))
     top = (1 << VALUE_BITS) - 1
     return [(F.greatest(F.lit(0), F.least(F.lit(top), F.coalesce(F.floor(d), F.lit(0)))).cast("long")
