@@ -29,6 +29,18 @@ def wall_minutes(ts) -> Column:
     return wall_hours(ts) * 60 + F.minute(ts)
 
 
+def wall_microseconds(ts) -> Column:
+    """Microseconds from 1970-01-01 00:00 to ``ts``."""
+    ts = _col(ts)
+    return wall_minutes(ts) * 60_000_000 + (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("bigint")
+
+
+def wall_time(hours: Column) -> Column:
+    """The ``timestamp_ntz`` that lies ``hours`` whole hours after 1970-01-01 00:00."""
+    day = F.date_from_unix_date(F.floor(hours / 24).cast("int")).cast("timestamp_ntz")
+    return day + F.make_dt_interval(hours=F.pmod(hours, F.lit(24)).cast("int"))
+
+
 def hour_boundaries(start, end) -> Column:
     """Signed number of hour boundaries crossed going from ``start`` to ``end``.
 

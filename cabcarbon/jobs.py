@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabcarbon.functions.names import month_name, weekday_name
-from cabcarbon.operators import audit, cleaning, enrich, export_analysis, report, rides, stats, totals
+from cabcarbon.operators import audit, cleaning, enrich, export_analysis, movements, report, rides, stats, totals
 from cabcarbon.operators.conform import conform_trips, union_all
 from cabcarbon.plans.storage import open_database, store_clean_trips, store_table
 from cabcarbon.session import fresh_folder
@@ -369,6 +369,26 @@ def co2_concentration(spark, tables_dir):
     return rides.co2_concentration(enriched_trips(spark, tables_dir)).orderBy("taxi_type", "tenth")
 
 
+def hourly_emission_inventory(spark, tables_dir):
+    """CO2 by the clock hour in which it was emitted, as input for air-quality models."""
+    return movements.hourly_emission_inventory(enriched_trips(spark, tables_dir))
+
+
+def peak_taxis_under_way(spark, tables_dir):
+    """The most trips of each colour under way at one moment of each day, to size a cleaner fleet."""
+    return movements.peak_taxis_under_way(enriched_trips(spark, tables_dir))
+
+
+def empty_taxi_arrivals(spark, tables_dir):
+    """Taxis that must have driven empty to each zone, a source of CO2 that trip records leave out."""
+    return movements.empty_taxi_arrivals(enriched_trips(spark, tables_dir))
+
+
+def late_delivery_revisions(spark, tables_dir):
+    """How each month's CO2 grew with every monthly file, to tell when its figures are final."""
+    return movements.late_delivery_revisions(conformed_trips(spark, tables_dir), emission_factors(spark, tables_dir))
+
+
 def emissions_report(spark, tables_dir):
     """The labelled answers per colour: largest trip and heaviest and lightest buckets."""
     return report.in_report_order(report.emissions_report(enriched_trips(spark, tables_dir)))

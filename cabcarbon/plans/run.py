@@ -100,7 +100,8 @@ def run_trips_to_report(spark: SparkSession, files_root: str, lookup_csv: str, d
         write_enriched_exports(enrich_trips(spark.table(f"{database}.{CLEANED_TRIPS}"), factors), exports)
 
     def analyse():
-        prepared = prepare_for_analysis(read_export_text(spark, exports, colours))
+        # Text cells are parsed once; the statistics read the trips twice.
+        prepared = store_table(prepare_for_analysis(read_export_text(spark, exports, colours)), f"{database}.prepared_trips")
         stats = store_table(co2_bucket_stats(prepared, with_largest=True).coalesce(1), f"{database}.bucket_stats")
         monthly = monthly_totals_from_stats(stats, colours)
         store_table(monthly_comparison(monthly), f"{database}.monthly_comparison")

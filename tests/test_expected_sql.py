@@ -9,6 +9,7 @@ from cabcarbon.operators import (
     conform_sql,
     enrich_sql,
     export_analysis_sql,
+    movements_sql,
     report_sql,
     rides_sql,
     stats_sql,
@@ -17,6 +18,10 @@ from cabcarbon.operators import (
 from tests.compare import compare_with_sql, duckdb_over
 
 CASES = {
+    "hourly_emission_inventory": (jobs.hourly_emission_inventory, movements_sql.HOURLY_EMISSION_INVENTORY_SQL),
+    "peak_taxis_under_way": (jobs.peak_taxis_under_way, movements_sql.PEAK_TAXIS_UNDER_WAY_SQL),
+    "empty_taxi_arrivals": (jobs.empty_taxi_arrivals, movements_sql.EMPTY_TAXI_ARRIVALS_SQL),
+    "late_delivery_revisions": (jobs.late_delivery_revisions, movements_sql.LATE_DELIVERY_REVISIONS_SQL),
     "conform_trip_schema": (jobs.conform_trip_schema, conform_sql.CONFORM_TRIP_SCHEMA_SQL),
     "dedupe_trips": (jobs.dedupe_trips, cleaning_sql.DEDUPE_TRIPS_SQL),
     "drop_empty_trips": (jobs.drop_empty_trips, cleaning_sql.DROP_EMPTY_TRIPS_SQL),
