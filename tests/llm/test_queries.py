@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -52,3 +53,33 @@ def test_removed_passages_leave_the_rest(spark, tables, texts):
     assert (got[307].n_removed, got[307].n_spans) == (70_000 - 1, 1)
     assert got[307].kept_sha256 == hashlib.sha256(b"a").hexdigest()
     assert (got[305].n_bytes, got[305].n_removed, got[305].n_spans) == (0, 0, 0)
+
+
+def test_copies_point_to_the_smallest_id(spark, tables, texts):
+    same = {}
+    for i, text in enumerate(texts):
+        same.setdefault(re.sub(r"[\x20\x09-\x0D]+", " ", text or ""), []).append(i)
+    expected = {i: (ids[0], len(ids), i == ids[0], hashlib.sha256(text.encode()).hexdigest())
+                for text, ids in same.items() for i in ids}
+    assert {r.doc_id: tuple(r)[1:] for r in queries.text_copies(spark, tables).collect()} == expected
+
+
+def test_mix_comes_near_its_targets(spark, tables, texts):
+    sizes, weights = {}, {"s0": 5, "s1": 2, "s2": 1}
+    for i, text in enumerate(texts):
+        sizes[f"s{i % 3}"] = sizes.get(f"s{i % 3}", 0) + len((text or "").split())
+    targets, left = {}, dict(sizes)
+    # Sources whose share exceeds three times their size get just that; the others share the rest.
+    while left:
+        rest = sum(sizes.values()) - sum(targets.values())
+        shares = {s: rest * weights[s] / sum(weights[o] for o in left) for s in left}
+        full = [s for s in left if shares[s] > 3 * sizes[s]]
+        targets |= {s: 3 * sizes[s] for s in full} or shares
+        left = {s: n for s, n in left.items() if s not in targets}
+    got = queries.source_mix(spark, tables).collect()
+    assert len(got) == len(texts)
+    for source, target in targets.items():
+        rows = [r for r in got if f"s{r.doc_id % 3}" == source]
+        assert all(r["size"] == len((texts[r.doc_id] or "").split()) and r.source_size == sizes[source] for r in rows)
+        assert all(r.target == pytest.approx(target) and r.taken <= 3 * r["size"] for r in rows)
+        assert abs(sum(r.taken for r in rows) - target) <= max(r["size"] for r in rows)
