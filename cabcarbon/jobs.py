@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabcarbon.functions.names import month_name, weekday_name
-from cabcarbon.operators import audit, cleaning, enrich, export_analysis, movements, report, rides, stats, totals
+from cabcarbon.operators import audit, cleaning, enrich, estimate, export_analysis, movements, report, rides, stats, totals
 from cabcarbon.operators.conform import conform_trips, union_all
 from cabcarbon.plans.storage import open_database, store_clean_trips, store_table
 from cabcarbon.session import fresh_folder
@@ -431,3 +431,17 @@ def analyze_trip_export(spark, tables_dir, database=DATABASE):
     stored = store_table(bucket_stats, f"{open_database(spark, database)}.export_bucket_stats")
     store_table(totals.monthly_comparison(totals.monthly_totals_from_stats(stored)), f"{database}.export_monthly_comparison")
     return report.in_report_order(report.report_from_stats(stored))
+
+
+# ---- estimates --------------------------------------------------------------
+
+# Trips from this day on are estimated from the earlier ones.
+ESTIMATED_FROM = "2024-10-01"
+
+
+def estimate_trip_co2(spark, tables_dir):
+    """CO2 of every trip since ``ESTIMATED_FROM`` as foreseen from its colour and zones, beside what it emitted."""
+    trips = enriched_trips(spark, tables_dir).select(
+        "taxi_type", "pickup_datetime", "dropoff_datetime", "PULocationID", "DOLocationID", "passenger_count", "trip_co2_kgs")
+    later = F.col("pickup_datetime") >= F.lit(ESTIMATED_FROM).cast("timestamp_ntz")
+    return estimate.estimate_trip_co2(trips.filter(later & F.col("trip_co2_kgs").isNotNull()), trips.filter(~later))
