@@ -65,6 +65,15 @@ def stored_files(spark: SparkSession, database: str) -> set[tuple[str, str]]:
     return {tuple(part.split("=", 1)[1] for part in name.split("/")) for name in names}
 
 
+def partition_folders(spark: SparkSession, database: str) -> dict[tuple[str, str], str]:
+    """The folder that holds each stored file's rows, by colour and file name."""
+    folders = {}
+    for name in stored_files(spark, database):
+        described = spark.sql(f"DESCRIBE EXTENDED {database}.{TRIPS} {_partition(*name)}")
+        folders[name] = described.filter("col_name = 'Location'").first().data_type
+    return folders
+
+
 def accept_files(spark: SparkSession, database: str, loaded: list[LoadedFile], only_these: bool = False) -> None:
     """Make the loaded files' rows those of the trip table.
 
