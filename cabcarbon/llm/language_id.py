@@ -26,6 +26,8 @@ TRAIN_DOCS = 2000
 # Times that a pass of the training visits a text at most.
 MOST_VISITS = 20
 UNKNOWN = "und"
+# Bytes of text times languages that are scored at a time.
+PIECE_CELLS = 1 << 21
 # Share of accepted predictions that should be right.
 PRECISION = 0.99
 
@@ -57,6 +59,23 @@ def grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return found.ravel(), offsets * len(GRAMS)
 
 
+def gram_pieces(data: np.ndarray, offsets: np.ndarray, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The buckets of ``grams`` for at most ``size`` bytes at a time.
+
+    Each piece has the number of its first text, its buckets, and where each of its texts
+    starts in them (and the end).  A long text is spread over pieces.
+    """
+    for start in range(0, len(data), size):
+        end = min(start + size, len(data))
+        first = int(np.searchsorted(offsets, start, side="right")) - 1
+        last = int(np.searchsorted(offsets, end))
+        # N-grams that begin in the piece may end beyond it.
+        borders = np.clip(offsets[first:last + 1], start, end + max(GRAMS) - 1) - start
+        buckets, _ = grams(data[start:start + borders[-1]], borders)
+        own = np.minimum(borders, end - start) * len(GRAMS)
+        yield first, buckets[:own[-1]], own
+
+
 @dataclass
 class LanguageModel:
     """``table`` holds each bucket's share of the scores, that is embeddings times output weights."""
@@ -68,13 +87,12 @@ class LanguageModel:
     threshold: float = 0.0
 
     def probabilities(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        buckets, first = grams(data, offsets)
-        scores = np.zeros((len(offsets) - 1, len(self.languages)))
-        full = np.flatnonzero(np.diff(first))
-        if len(full):
-            sums = np.add.reduceat(self.table[buckets], first[full], axis=0, dtype=np.float64)
-            used = np.add.reduceat(buckets > 0, first[full], dtype=np.int64)
-            scores[full] = sums / np.maximum(used, 1)[:, None]
+        scores, used = np.zeros((len(offsets) - 1, len(self.languages))), np.zeros(len(offsets) - 1)
+        for first, buckets, starts in gram_pieces(data, offsets, max(1024, PIECE_CELLS // max(1, len(self.languages)))):
+            full = np.flatnonzero(np.diff(starts))
+            scores[first + full] += np.add.reduceat(self.table[buckets], starts[full], axis=0, dtype=np.float64)
+            used[first + full] += np.add.reduceat(buckets > 0, starts[full], dtype=np.int64)
+        scores /= np.maximum(used, 1)[:, None]
         return softmax((scores + self.base) / self.temperature)
 
 
@@ -185,9 +203,13 @@ def fit_language_id(docs: DataFrame, text: str = "text", lang: str = "lang", key
         for texts in batches:
             rows = []
             for data, offsets in text_blocks(texts):
-                buckets, first = grams(data, offsets)
-                for a, b in zip(first, first[1:]):
-                    ids, counts = np.unique(buckets[a:b][buckets[a:b] > 0], return_counts=True)
+                for a, b in zip(offsets, offsets[1:]):
+                    met = np.zeros(BUCKETS, np.int64)
+                    for _, buckets, _ in gram_pieces(data[a:b], np.array([0, b - a]), PIECE_CELLS):
+                        met += np.bincount(buckets, minlength=BUCKETS)
+                    met[0] = 0
+                    ids = np.flatnonzero(met)
+                    counts = met[ids]
                     rows.append((ids.astype(np.int32).tobytes(), (counts / max(1, counts.sum())).astype(np.float32).tobytes()))
             yield pa.StructArray.from_arrays([pa.array([r[i] for r in rows], pa.binary()) for i in (0, 1)],
                                              ["buckets", "shares"])

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabcarbon.llm.common import store
+from cabcarbon.llm.common import broadcast_if_small, store
 
 BLOCK_VECTORS = 8192
 GROUP_QUERIES = 4096
@@ -94,21 +94,21 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, key: str = "vec_
 
     The score is the cosine in double precision.  Ties go to the smaller id, a
     query never finds its own id, and repeated rows count once.  Vectors that
-    are null, zero or not finite take no part; nor do those with another number
-    of components than most.
+    are null, zero or not finite take no part.  Vectors are compared with those
+    of as many components, in blocks of their own.
     """
     rows = store(usable(vectors, key, vector), "vectors")
     asked = store(usable(queries, key, vector), "query-vectors")
-    sizes = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    count = sizes["count"] if sizes else 0
-    blocks, groups = -(-count // BLOCK_VECTORS) or 1, -(-asked.count() // GROUP_QUERIES) or 1
-    of_size = F.size("vector") == F.lit(sizes["size"] if sizes else 0)
-    turn = F.xxhash64("id")
-    every_block, every_group = (F.explode(F.sequence(F.lit(0), F.lit(n - 1))) for n in (blocks, groups))
-    index = rows.filter(of_size).select("id", "vector", F.pmod(turn, F.lit(blocks)).cast("int").alias("block"),
-                                        every_group.alias("group"))
-    visits = asked.filter(of_size).select("id", "vector", every_block.alias("block"),
-                                          F.pmod(turn, F.lit(groups)).cast("int").alias("group"))
+    size, turn = F.size("vector").alias("size"), F.xxhash64("id")
+    # One row for each number of components that queries have.
+    deal = asked.groupBy(size).agg(F.ceil(F.count("*") / GROUP_QUERIES).alias("groups")).join(
+        rows.groupBy(size).agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias("blocks")), "size")
+    deal = broadcast_if_small(store(deal, "vector-blocks"))
+    every_block, every_group = (F.explode(F.sequence(F.lit(0), F.col(n) - 1)) for n in ("blocks", "groups"))
+    index = rows.withColumn("size", size).join(deal, "size").select(
+        "id", "vector", "size", F.pmod(turn, F.col("blocks")).alias("block"), every_group.alias("group"))
+    visits = asked.withColumn("size", size).join(deal, "size").select(
+        "id", "vector", "size", every_block.alias("block"), F.pmod(turn, F.col("groups")).alias("group"))
 
     def search(index: pa.Table, visits: pa.Table) -> pa.Table:
         found = []
@@ -138,7 +138,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, key: str = "vec_
         return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()))],
                         names=["query_id", "vec_id", "score"])
 
-    local = index.groupBy("block", "group").cogroup(visits.groupBy("block", "group")).applyInArrow(
+    local = index.groupBy("size", "block", "group").cogroup(visits.groupBy("size", "block", "group")).applyInArrow(
         search, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return local.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

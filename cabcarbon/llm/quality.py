@@ -20,11 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabcarbon.llm.common import text_blocks
+from cabcarbon.llm.common import store, text_blocks
 
-# Documents that training collects, and the lines that each may have.
+# Documents that training collects, and the lines of all of them, about 100 bytes each.
 TRAIN_DOCS = 3000
-TRAIN_LINES = 2000
+TRAIN_LINES = 2_000_000
+# Training cuts longer documents into chains of so many lines, as its steps take turns along a chain.
+CHAIN_LINES = 2000
 
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _UPPER = (np.arange(256) >= 65) & (np.arange(256) <= 90)
@@ -164,10 +166,12 @@ def _ascend(values: list[np.ndarray], gradient, steps: int, rate: float) -> list
 def fit_line_model(lines: Lines, labels: np.ndarray, rounds: int = 3, steps: int = 120) -> LineModel:
     """Fits the chain to lines whose documents have ``labels`` (1 good, 0 bad)."""
     model = LineModel(np.zeros(FEATURES), np.zeros((2, 2)))
+    starts = [np.arange(a, b, CHAIN_LINES) for a, b in zip(lines.first, lines.first[1:])]
+    chains = Lines(lines.features, lines.lengths, np.append(np.concatenate(starts), lines.first[-1]))
     owner = np.repeat(np.arange(len(labels)), np.diff(lines.first))
     truth = labels[owner].astype(float)
     inner = np.ones(len(owner), bool)
-    inner[lines.first[:-1]] = False
+    inner[chains.first[:-1]] = False
     at = np.flatnonzero(inner)
 
     for _ in range(rounds):
@@ -175,12 +179,12 @@ def fit_line_model(lines: Lines, labels: np.ndarray, rounds: int = 3, steps: int
         np.add.at(seen, (truth[at - 1].astype(int), truth[at].astype(int)), 1)
 
         def gradient(values: list[np.ndarray]) -> list[np.ndarray]:
-            good, moved = LineModel(*values).chains(lines)
+            good, moved = LineModel(*values).chains(chains)
             return [((truth - good) @ lines.features) / len(truth) - 1e-4 * values[0],
                     (seen - moved) / len(truth) - 1e-4 * values[1]]
 
         model = LineModel(*_ascend([model.weights, model.moves], gradient, steps, 0.15))
-        good, _ = model.chains(lines)
+        good, _ = model.chains(chains)
         worst = good <= np.minimum.reduceat(good, lines.first[:-1])[owner]
         truth = np.where((labels[owner] == 1) | ((good > 0.5) & ~worst), 1.0, 0.0)
 
@@ -235,20 +239,26 @@ class QualityClassifier:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
-                label: str = "quality", sample: int = TRAIN_DOCS) -> QualityClassifier:
+                label: str = "quality", sample: int = TRAIN_DOCS, sample_lines: int = TRAIN_LINES) -> QualityClassifier:
     """Fits the classifier on labelled documents.
 
     ``labels`` has ``key`` and ``label`` (1 good, 0 bad).  At most ``sample``
-    documents are used, chosen by a hash of the key, each with at most
-    ``TRAIN_LINES`` lines; nulls and further labels of a key are ignored.
+    documents are used, chosen by a hash of the key, with at most ``sample_lines``
+    lines in all; beyond that the longest are left out.  Nulls and further labels of a key are ignored.
     Unless both labels occur there is nothing to tell apart, and every text
     scores the smoothed share of good documents: 0.5 without labels.
     """
     known = labels.filter(F.col(key).isNotNull() & F.col(label).isNotNull()).groupBy(key).agg(
         F.max(label).alias("__label"))
     chosen = known.orderBy(F.xxhash64(key), key).limit(sample)
-    short = F.length(F.regexp_replace(F.coalesce(F.col(text), F.lit("")), r"[^\n]+", "")) < TRAIN_LINES
-    lines, truth = collect_lines(docs.select(key, text).filter(short).join(F.broadcast(chosen), key), text, "__label")
+    count = F.length(F.regexp_replace(F.coalesce(F.col(text), F.lit("")), r"[^\n]+", "")) + 1
+    rows = store(docs.select(key, text).join(F.broadcast(chosen), key).select(
+        F.col(text).alias("text"), "__label", count.alias("lines")), "labelled-texts")
+    # At most one sum for each length; the longest documents that still fit set the limit.
+    lengths = rows.groupBy("lines").agg(F.sum("lines").alias("sum")).orderBy("lines").limit(sample).collect()
+    fits = np.cumsum([r["sum"] for r in lengths]) <= sample_lines
+    longest = max((r.lines for r, fit in zip(lengths, fits) if fit), default=0)
+    lines, truth = collect_lines(rows.filter(F.col("lines") <= longest), "text", "__label")
     if len(set(truth.tolist())) < 2:
         odds = (truth.sum() + 1) / (len(truth) - truth.sum() + 1)
         return QualityClassifier(docs, LineModel(np.zeros(FEATURES), np.zeros((2, 2)), slope=0.0, base=float(np.log(odds))))
