@@ -18,8 +18,8 @@ from cabcarbon.session import fresh_folder
 SPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 
-# Rows of a few fixed-width columns; about 100 MB once broadcast.
-BROADCAST_ROWS = 1_000_000
+# Rows of a few fixed-width columns; about 10 MB once broadcast, of which Spark's driver holds up to three copies.
+BROADCAST_ROWS = 100_000
 
 # Parts into which each group's hash order is cut for running totals.
 CELLS = 1024
@@ -41,9 +41,10 @@ def store(frame: DataFrame, purpose: str) -> DataFrame:
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """``stored`` with a broadcast hint if it has at most ``BROADCAST_ROWS`` rows.
 
-    Beyond that the join shuffles, with the same result.
+    Beyond that the join shuffles, with the same result.  The hint keeps Spark from
+    broadcasting it after all because its compressed files are small.
     """
-    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored.hint("merge")
 
 
 def same(left: DataFrame, right: DataFrame, columns: dict[str, str]) -> Column:
