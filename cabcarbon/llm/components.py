@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabcarbon.llm.common import store
+from cabcarbon.llm.common import broadcast_if_small, store
 
 
 def _flattened(parents: DataFrame) -> DataFrame:
     """(node, parent) with every parent replaced by the root above it."""
     while True:
         above = parents.select(F.col("node").alias("parent"), F.col("parent").alias("above"))
-        higher = store(parents.join(above, "parent").select("node", F.col("above").alias("parent"),
+        higher = store(parents.join(broadcast_if_small(above), "parent").select("node", F.col("above").alias("parent"),
                                                             (F.col("above") != F.col("parent")).alias("moved")),
                        "component-parents")
         parents = higher.select("node", "parent")
@@ -36,9 +36,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         both = links.union(links.select("b", "a"))
         parents = _flattened(store(both.groupBy(F.col("a").alias("node"))
                                    .agg(F.least("a", F.min("b")).alias("parent")), "component-parents"))
-        labels = store(labels.join(parents.withColumnRenamed("node", "component"), "component", "left")
+        labels = store(labels.join(broadcast_if_small(parents.withColumnRenamed("node", "component")), "component", "left")
                        .select("node", F.coalesce("parent", "component").alias("component")), "components")
-        roots = [parents.select(F.col("node").alias(x), F.col("parent").alias(f"root_{x}")) for x in ("a", "b")]
+        roots = [broadcast_if_small(parents.select(F.col("node").alias(x), F.col("parent").alias(f"root_{x}"))) for x in ("a", "b")]
         links = store(links.join(roots[0], "a").join(roots[1], "b")
                       .select(F.col("root_a").alias("a"), F.col("root_b").alias("b")).filter("a != b").distinct(),
                       "component-links")

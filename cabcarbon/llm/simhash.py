@@ -93,13 +93,13 @@ def fingerprint_components(prints: DataFrame, most_bits: int = MOST_BITS) -> Dat
     hubs = store(keyed.groupBy(F.col("key").alias("hub_key")).agg(F.max_by("print", heaviest).alias("hub"),
                                                                   F.count("*").alias("prints"))
                  .filter("prints > 1"), "print-hubs")
-    to_hub = keyed.join(hubs, (F.col("key") == F.col("hub_key")) & (F.col("print") != F.col("hub"))
+    to_hub = keyed.join(broadcast_if_small(hubs), (F.col("key") == F.col("hub_key")) & (F.col("print") != F.col("hub"))
                         & _near("print", "hub", most_bits))
     first = connected_components(to_hub.select(F.col("hub").alias("a"), F.col("print").alias("b")))
 
-    placed = store(prints.join(first.withColumnRenamed("node", "print"), "print", "left")
+    placed = store(prints.join(broadcast_if_small(first.withColumnRenamed("node", "print")), "print", "left")
                    .select("print", F.coalesce("component", "print").alias("component")), "placed-prints")
-    crowded = hubs.filter("prints > 2").join(placed.withColumnRenamed("component", "hub_component"),
+    crowded = hubs.filter("prints > 2").join(broadcast_if_small(placed.withColumnRenamed("component", "hub_component")),
                                              F.col("hub") == F.col("print")).select("hub_key", "hub_component")
     crowded = store(crowded, "crowded-keys")
     keyed = placed.select("print", "component", _segment_keys().alias("key"))
@@ -109,8 +109,8 @@ def fingerprint_components(prints: DataFrame, most_bits: int = MOST_BITS) -> Dat
     pairs = keyed.join(broadcast_if_small(apart), (F.col("key") == F.col("hub_key"))
                        & (F.col("component") != F.col("beside")) & _near("print", "other", most_bits))
     second = connected_components(pairs.select(F.col("component").alias("a"), F.col("beside").alias("b")))
-    return (placed.join(second.select(F.col("node").alias("component"), F.col("component").alias("merged")),
-                        "component", "left").select("print", F.coalesce("merged", "component").alias("component")))
+    merged = broadcast_if_small(second.select(F.col("node").alias("component"), F.col("component").alias("merged")))
+    return (placed.join(merged, "component", "left").select("print", F.coalesce("merged", "component").alias("component")))
 
 
 def near_duplicates(docs: DataFrame, words: int = 4, most_bits: int = MOST_BITS, key: str = "doc_id",
@@ -128,8 +128,8 @@ def near_duplicates(docs: DataFrame, words: int = 4, most_bits: int = MOST_BITS,
     first = F.min(F.struct(F.col(key).isNull().alias("missing"), F.col(key).alias("id"), "text_key"))
     prints = store(marked.groupBy(F.col("fingerprint").alias("print"))
                    .agg(first.alias("first"), F.count("*").alias("docs")), "prints")
-    placed = store(prints.join(fingerprint_components(prints, most_bits), "print"), "print-groups")
-    smallest = placed.groupBy("component").agg(F.min("first").alias("smallest"))
+    placed = store(prints.join(fingerprint_components(prints, most_bits).hint("merge"), "print"), "print-groups")
+    smallest = placed.groupBy("component").agg(F.min("first").alias("smallest")).hint("merge")
     named = store(placed.join(smallest, "component").select("print", "smallest"), "print-ids")
     stays = F.col(key).eqNullSafe(F.col("smallest.id")) & (F.col("text_key") == F.col("smallest.text_key"))
     return (marked.join(broadcast_if_small(named), marked["fingerprint"] == named["print"])
