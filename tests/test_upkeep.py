@@ -1,5 +1,7 @@
 """Keeping stored tables in shape: merged files, and a summary that follows re-delivered months."""
 
+import uuid
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,6 +10,8 @@ from cabcarbon.operators.enrich import enrich_trips
 from cabcarbon.operators.report import emissions_report
 from cabcarbon.plans import compact, summary
 from cabcarbon.plans import load as loading
+from cabcarbon.plans.storage import open_database
+from cabcarbon.session import unsorted_writes
 from cabcarbon.sources import monthly
 from tests.helpers import emission_frame, fresh_database, ts
 
@@ -121,3 +125,14 @@ def test_a_merge_that_stops_loses_nothing(spark, monkeypatch):
             compact.compact_table(spark, table)
     assert sorted(spark.table(table).collect()) == rows
     assert compact.compact_table(spark, table).filter("files_after > 1").isEmpty() and sorted(spark.table(table).collect()) == rows
+
+
+def test_partitioned_writes_need_no_sort(spark):
+    """A sort would hold all rows of a task, however many they are."""
+    table = f"{open_database(spark, 'unsorted_' + uuid.uuid4().hex)}.rows"
+    spark.sql(f"CREATE TABLE {table} (id bigint, part string) USING parquet PARTITIONED BY (part)")
+    explain = f"EXPLAIN INSERT INTO {table} SELECT id, string(id % 2) FROM range(10)"
+    assert "Sort" in spark.sql(explain).first()[0]
+    with unsorted_writes(spark):
+        assert "Sort" not in spark.sql(explain).first()[0]
+    assert "Sort" in spark.sql(explain).first()[0]
