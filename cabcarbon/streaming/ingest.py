@@ -6,13 +6,12 @@ micro-batch.  Every micro-batch, in ``foreachBatch``:
 1. reads its files as the monthly load does, so changed column types are
    conformed, and files that cannot be read are skipped and listed in
    ``files``; then applies the row cleaning rules;
-2. collapses repeated trips within the batch with ``distinct`` (a map-side
-   combined aggregation, so a trip repeated across a third of the batch sends
-   one row per task);
-3. drops trips already stored by earlier batches with a null-safe anti-join
-   against the cleaned table, read only for the pickup months the batch
+2. reads the cleaned trips of earlier batches for the pickup months the batch
    touches (the table is partitioned by batch and pickup month, so the rest
    is pruned);
+3. collapses repeated trips and drops those already stored with one grouping of
+   both (combined on the map side, so a trip repeated across a third of the
+   batch sends one row per task);
 4. writes the new trips into its own ``batch_id`` partitions with a dynamic
    overwrite, gathered by pickup month so that few files are written.
 
@@ -28,9 +27,6 @@ summed.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,7 +43,7 @@ from cabcarbon.schema import (
     TRIP_FIELDS,
     struct_type,
 )
-from cabcarbon.session import fresh_folder
+from cabcarbon.session import fresh_folder, unsorted_writes
 from cabcarbon.sources.monthly import LoadedFile, loaded_rows, monthly_file, require_read, store_files
 from cabcarbon.sources.tables import path_missing
 
@@ -117,8 +113,9 @@ class TripFileStream:
         return kept.select(*[_zero_normalised(n, t) for n, t in TRIP_FIELDS])
 
     def _write_partition(self, df: DataFrame, table: str, *partitions: str) -> None:
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id", *partitions).parquet(self._path(table)))
+        with unsorted_writes(self.spark):
+            (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch_id", *partitions).parquet(self._path(table)))
 
     def _earlier_trips(self, batch_id: int, months: list) -> DataFrame | None:
         """Cleaned trips of earlier batches in the given pickup months, or None."""
@@ -135,20 +132,14 @@ class TripFileStream:
         return stored.filter((F.col("batch_id") < batch_id) & wanted)
 
     def _store_new_trips(self, batch: DataFrame, batch_id: int) -> None:
-        rows = (batch.distinct()
-                .withColumn("pickup_month", F.substring(F.col("pickup_datetime").cast("string"), 1, 7))
-                .persist(StorageLevel.MEMORY_AND_DISK))
-        try:
-            months = [r[0] for r in rows.select("pickup_month").distinct().collect()]
-            earlier = self._earlier_trips(batch_id, months)
-            if earlier is not None:
-                same = reduce(lambda a, b: a & b, [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}"))
-                                                   for c in (*TRIP_COLUMNS, "pickup_month")])
-                rows = rows.alias("new").join(earlier.alias("old"), same, "left_anti")
-            gathered = rows.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", F.col("pickup_month"))
-            self._write_partition(gathered, "clean", "pickup_month")
-        finally:
-            rows.unpersist()
+        month = F.substring(F.col("pickup_datetime").cast("string"), 1, 7).alias("pickup_month")
+        earlier = self._earlier_trips(batch_id, [r[0] for r in batch.select(month).distinct().collect()])
+        rows = batch.withColumn("known", F.lit(False))
+        if earlier is not None:
+            rows = rows.unionByName(earlier.select(*TRIP_COLUMNS, F.lit(True).alias("known")))
+        new = rows.groupBy(*TRIP_COLUMNS).agg(F.max("known").alias("known")).filter("NOT known")
+        gathered = new.select(*TRIP_COLUMNS, month, F.lit(batch_id).alias("batch_id")).hint("rebalance", F.col("pickup_month"))
+        self._write_partition(gathered, "clean", "pickup_month")
 
     def _store_derived(self, batch_id: int) -> None:
         new_rows = (self.spark.read.schema(CLEAN_TABLE_SCHEMA).parquet(self._path("clean"))
