@@ -60,7 +60,7 @@ def read_summary(spark: SparkSession, database: str) -> DataFrame:
 def _changed_months(spark: SparkSession, before: dict, now: dict) -> list[str]:
     """Months of pickup in which the replaced files gained or lost a trip."""
     sides = []
-    for files, other, side in ((before, now, "before"), (now, before, "now")):
+    for files, other, side in ((before, now, False), (now, before, True)):
         for (colour, name), folder in files.items():
             if other.get((colour, name)) != folder:
                 rows = spark.read.schema(struct_type(CONFORMED_FIELDS)).parquet(folder)
