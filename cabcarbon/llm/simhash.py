@@ -1,9 +1,10 @@
-"""Near-duplicate detection by SimHash fingerprints and deletion variants.
+"""Near-duplicate detection by SimHash fingerprints and their shared segments.
 
-Two 64-bit fingerprints with at most 4 differing bits have at most one
-differing bit in one of 3 segments.  Each fingerprint is indexed under every
-variant of every segment with one bit left out, so such pairs share a key; they
-are found by equality joins and verified by their distance.
+Two 64-bit fingerprints with at most 4 differing bits agree in at least 3 of 7
+segments.  Each fingerprint is indexed under every 3 of its segments, so such
+pairs share a key; they are found by equality joins and verified by their
+distance.  A key covers 27 or 28 bits, so that few fingerprints share one by
+chance, up to about 10^8 of them.
 
 A group of many near copies shares keys in every combination.  It is first
 joined through one hub of each key, the fingerprint with the most documents,
@@ -16,6 +17,7 @@ between different components is missed.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +31,10 @@ from cabcarbon.llm.components import connected_components
 SEED = 42
 BITS = 64
 # First bit of each segment, and the end.
-SEGMENTS = (0, 22, 43, BITS)
+SEGMENTS = (0, 9, 18, 27, 36, 45, 54, BITS)
 MOST_BITS = 4
+# Segments that agree between two fingerprints with that many differing bits.
+AGREEING = len(SEGMENTS) - 1 - MOST_BITS
 _BLOCK = 65_536
 
 
@@ -67,13 +71,12 @@ def add_fingerprints(docs: DataFrame, words: int, text: str = "text") -> DataFra
     return docs.withColumn("fingerprint", fingerprints(F.col(text)))
 
 
-def _segment_keys() -> F.Column:
-    """Every segment variant of ``print`` with one bit left out, as distinct integers."""
-    keys = []
-    for low, high in zip(SEGMENTS, SEGMENTS[1:]):
-        segment = F.shiftrightunsigned("print", low).bitwiseAND(F.lit((1 << (high - low)) - 1))
-        keys += [segment.bitwiseAND(F.lit(~(1 << (bit - low)))) + (bit << 22) for bit in range(low, high)]
-    return F.explode(F.array(*[k.cast("int") for k in keys]))
+def segment_keys() -> F.Column:
+    """One integer for every choice of ``AGREEING`` segments of ``print``."""
+    segments = [(1 << high) - (1 << low) for low, high in zip(SEGMENTS, SEGMENTS[1:])]
+    masks = [sum(chosen) for chosen in combinations(segments, AGREEING)]
+    signed = [mask - (1 << BITS) if mask >> (BITS - 1) else mask for mask in masks]
+    return F.explode(F.array(*[F.hash(F.lit(i), F.col("print").bitwiseAND(F.lit(mask))) for i, mask in enumerate(signed)]))
 
 
 def _near(a: str, b: str, most_bits: int) -> F.Column:
@@ -88,7 +91,7 @@ def fingerprint_components(prints: DataFrame, most_bits: int = MOST_BITS) -> Dat
     """
     if not 0 <= most_bits <= MOST_BITS:
         raise ValueError(f"segments find up to {MOST_BITS} differing bits, not {most_bits}")
-    keyed = prints.select("print", "docs", _segment_keys().alias("key"))
+    keyed = prints.select("print", "docs", segment_keys().alias("key"))
     heaviest = F.least("docs", F.lit(1 << 30)) * (1 << 32) + F.hash("print")
     hubs = store(keyed.groupBy(F.col("key").alias("hub_key")).agg(F.max_by("print", heaviest).alias("hub"),
                                                                   F.count("*").alias("prints"))
@@ -102,7 +105,7 @@ def fingerprint_components(prints: DataFrame, most_bits: int = MOST_BITS) -> Dat
     crowded = hubs.filter("prints > 2").join(broadcast_if_small(placed.withColumnRenamed("component", "hub_component")),
                                              F.col("hub") == F.col("print")).select("hub_key", "hub_component")
     crowded = store(crowded, "crowded-keys")
-    keyed = placed.select("print", "component", _segment_keys().alias("key"))
+    keyed = placed.select("print", "component", segment_keys().alias("key"))
     apart = store(keyed.join(broadcast_if_small(crowded), (F.col("key") == F.col("hub_key"))
                              & (F.col("component") != F.col("hub_component")))
                   .select("hub_key", F.col("print").alias("other"), F.col("component").alias("beside")), "apart-prints")
