@@ -106,15 +106,27 @@ def mix_sources(docs: DataFrame, weights: DataFrame, max_repeats: int = 3, share
     stay once.
     """
     plan = mix_plan(docs, weights, max_repeats, share, key, text, source)
-    places = store(plan.groupBy(F.col(key).alias("__key"), F.col("text_key").alias("__text_key"),
-                                F.col("source").alias("__source"))
-                   .agg(F.max(F.when(F.col("size") > 0, F.col("copies")).otherwise(1)).alias("__copies"),
-                        F.min("times").alias("__times"))
-                   .filter("__copies > 0"), "mix-places")
-    marked = docs.withColumn("__hash", F.xxhash64(text))
-    placed = marked.join(broadcast_if_small(places),
-                         same(marked, places, {key: "__key", "__hash": "__text_key", source: "__source"}))
+    places = (plan.groupBy(F.col(key).alias("__key"), F.col("text_key").alias("__text_key"), F.col("source").alias("__source"))
+              .agg(F.max(F.when(F.col("size") > 0, F.col("copies")).otherwise(1)).alias("__copies"),
+                   F.min("times").alias("__times"), (F.max("size") == 0).alias("__empty"))
+              .filter("__copies > 0"))
     times = F.when(F.col("__times").isNull(), F.array(F.lit(0.0))).otherwise(
         F.slice("__times", F.lit(1), F.col("__copies")))
-    return (placed.select(*[F.col(f"`{c}`") for c in docs.columns], F.explode(times).alias("__time"))
-            .orderBy("__time").drop("__time"))
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Only these short rows are ordered by a sort of the whole; texts then go straight to their part.
+    moments = store(places.select("__key", "__text_key", "__source", "__empty", F.posexplode(times).alias("__repeat", "__time"))
+                    .repartitionByRange(parts, "__time").withColumn("__part", F.spark_partition_id()), "mix-moments")
+    turn = F.xxhash64(F.lit(SEED), "__key", "__text_key")
+    stretches = store(moments.groupBy(F.col("__source").alias("__of"), F.col("__empty").alias("__wordless"),
+                                      F.col("__repeat").alias("__round"), F.col("__part").alias("__to"))
+                      .agg(F.min(turn).alias("__first"), F.max(turn).alias("__last")), "mix-stretches")
+    marked = docs.withColumn("__hash", F.xxhash64(text)).withColumns({
+        "__turn": F.xxhash64(F.lit(SEED), key, "__hash"), "__no_words": ~F.coalesce(F.col(text).rlike(WORD), F.lit(False))})
+    # A source's queue is in order of turns, so each part takes one stretch of them for each repeat.
+    sent = marked.join(broadcast_if_small(stretches),
+                       same(marked, stretches, {source: "__of", "__no_words": "__wordless"})
+                       & marked["__turn"].between(stretches["__first"], stretches["__last"]))
+    sent, moments = sent.repartitionById(parts, F.col("__to")), moments.repartitionById(parts, F.col("__part"))
+    exact = same(sent, moments, {key: "__key", "__hash": "__text_key", source: "__source", "__round": "__repeat"})
+    return (sent.join(moments.hint("merge"), (sent["__to"] == moments["__part"]) & exact)
+            .sortWithinPartitions("__time").select(*[F.col(f"`{c}`") for c in docs.columns]))
