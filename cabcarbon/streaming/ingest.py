@@ -6,9 +6,9 @@ micro-batch.  Every micro-batch, in ``foreachBatch``:
 1. reads its files as the monthly load does, so changed column types are
    conformed, and files that cannot be read are skipped and listed in
    ``files``; then applies the row cleaning rules;
-2. reads the cleaned trips of earlier batches for the pickup months the batch
-   touches (the table is partitioned by batch and pickup month, so the rest
-   is pruned);
+2. reads the cleaned trips of earlier batches for the pickup days of each colour that
+   the batch touches (the table is partitioned by batch and pickup month, so other
+   months are pruned);
 3. collapses repeated trips and drops those already stored with one grouping of
    both (combined on the map side, so a trip repeated across a third of the
    batch sends one row per task);
@@ -54,6 +54,14 @@ ARRIVING_FILE = "path string, modificationTime timestamp, length bigint, content
 FILE_STATUS = "batch_id bigint, path string, status string"
 
 
+def _pickup_month():
+    return F.substring(F.col("pickup_datetime").cast("string"), 1, 7).alias("pickup_month")
+
+
+def _pickup_day():
+    return F.unix_date(F.col("pickup_datetime").cast("date"))
+
+
 def _zero_normalised(name: str, sql_type: str):
     # -0.0 and 0.0 are one trip; store the canonical 0.0.
     c = F.col(name)
@@ -105,40 +113,44 @@ class TripFileStream:
         return loaded
 
     def _read_batch(self, paths: DataFrame, batch_id: int) -> DataFrame:
-        """Rows of the batch's files that pass every row cleaning rule, -0.0 read as 0.0."""
+        """Conformed rows of the batch's files, whose statuses are stored."""
         loaded = self._load_batch(paths)
         status = self.spark.createDataFrame([(batch_id, f.file.path, f.status) for f in loaded], FILE_STATUS)
         self._write_partition(status.coalesce(1), "files")
-        kept = loaded_rows(self.spark, loaded).filter(keeps_all(self.rules))
-        return kept.select(*[_zero_normalised(n, t) for n, t in TRIP_FIELDS])
+        return loaded_rows(self.spark, loaded)
 
     def _write_partition(self, df: DataFrame, table: str, *partitions: str) -> None:
         with unsorted_writes(self.spark):
             (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("batch_id", *partitions).parquet(self._path(table)))
 
-    def _earlier_trips(self, batch_id: int, months: list) -> DataFrame | None:
-        """Cleaned trips of earlier batches in the given pickup months, or None."""
+    def _earlier_trips(self, batch: DataFrame, batch_id: int) -> DataFrame | None:
+        """Cleaned trips of earlier batches from the colours' pickup days that ``batch`` touches, or None."""
         try:
             stored = self.spark.read.schema(CLEAN_TABLE_SCHEMA).parquet(self._path("clean"))
         except AnalysisException as error:
             if path_missing(error):  # no batch has been written yet
                 return None
             raise
+        # One row per colour and calendar day.  A file's few stray trips touch whole months, but few days of them.
+        touched = batch.select("taxi_type", _pickup_month(), _pickup_day().alias("pickup_day")).distinct().collect()
+        months = {r.pickup_month for r in touched}
         month = F.col("pickup_month")
         wanted = month.isin([m for m in months if m is not None])
         if None in months:
             wanted = wanted | month.isNull()
-        return stored.filter((F.col("batch_id") < batch_id) & wanted)
+        days = self.spark.createDataFrame([(r.taxi_type, r.pickup_day) for r in touched], "colour string, day int")
+        return (stored.filter((F.col("batch_id") < batch_id) & wanted)
+                .join(F.broadcast(days), (F.col("taxi_type") == F.col("colour")) & _pickup_day().eqNullSafe(F.col("day")), "leftsemi"))
 
     def _store_new_trips(self, batch: DataFrame, batch_id: int) -> None:
-        month = F.substring(F.col("pickup_datetime").cast("string"), 1, 7).alias("pickup_month")
-        earlier = self._earlier_trips(batch_id, [r[0] for r in batch.select(month).distinct().collect()])
-        rows = batch.withColumn("known", F.lit(False))
+        earlier = self._earlier_trips(batch, batch_id)
+        kept = batch.filter(keeps_all(self.rules)).select(*[_zero_normalised(n, t) for n, t in TRIP_FIELDS])
+        rows = kept.withColumn("known", F.lit(False))
         if earlier is not None:
             rows = rows.unionByName(earlier.select(*TRIP_COLUMNS, F.lit(True).alias("known")))
         new = rows.groupBy(*TRIP_COLUMNS).agg(F.max("known").alias("known")).filter("NOT known")
-        gathered = new.select(*TRIP_COLUMNS, month, F.lit(batch_id).alias("batch_id")).hint("rebalance", F.col("pickup_month"))
+        gathered = new.select(*TRIP_COLUMNS, _pickup_month(), F.lit(batch_id).alias("batch_id")).hint("rebalance", F.col("pickup_month"))
         self._write_partition(gathered, "clean", "pickup_month")
 
     def _store_derived(self, batch_id: int) -> None:

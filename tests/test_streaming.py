@@ -7,7 +7,7 @@ from cabcarbon.operators import cleaning, enrich, totals
 from cabcarbon.schema import TRIP_COLUMNS
 from cabcarbon.sources.tables import read_table
 from cabcarbon.streaming.ingest import TripFileStream
-from tests.helpers import emission_frame
+from tests.helpers import conformed_frame, emission_frame, trip
 
 FILES = ["yellow_tripdata_2023-03.parquet", "green_tripdata_2023-03.parquet",
          "yellow_tripdata_2023-04.parquet", "green_tripdata_2023-04.parquet",
@@ -70,6 +70,18 @@ def test_a_trip_seen_before_is_not_added_again(spark, sf0001, scratch):
     assert stream.cleaned_trips().select(*TRIP_COLUMNS).distinct().count() == before
 
 
+def test_a_batch_is_compared_with_stored_trips_of_its_days_only(spark, scratch):
+    # Made-up trips: only the first two share their colour and day of pickup with the later batch.
+    stored = [trip(pickup="2024-01-05 09:00:00", distance=2), trip(distance=3), trip(pickup="2024-01-06 09:00:00", distance=4),
+              trip("green", pickup="2024-01-05 09:00:00", distance=5)]
+    stream = TripFileStream(spark, f"{scratch}/watch", f"{scratch}/out")
+    stream._store_new_trips(conformed_frame(spark, stored), 0)
+    later = conformed_frame(spark, [trip(pickup="2024-01-05 23:00:00", distance=2), trip(distance=3)])
+    assert {r.trip_distance for r in stream._earlier_trips(later, 1).collect()} == {2.0, 3.0}
+    stream._store_new_trips(later, 1)
+    assert sorted(r.trip_distance for r in stream.cleaned_trips().collect()) == [2.0, 2.0, 3.0, 4.0, 5.0]
+
+
 def test_drifted_and_unreadable_files_do_not_stop_the_stream(spark, sf0001, scratch):
     watch = f"{scratch}/watch"
     arrive(spark, sf0001, watch, FILES[1:2])
